@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optionally signed decimal integer, digits only.
-_SIGNED_INT = r"^[+-]?[0-9]+$"
+# An optionally signed decimal integer, digits only (\z: nothing may follow,
+# not even a line end).
+SIGNED_INT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -19,14 +20,14 @@ def _col(c: Column | str) -> Column:
 
 def strip_trailing_cr(c: Column | str) -> Column:
     """Remove one trailing carriage return, as left by CRLF line ends."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), "\r\\z", "")
 
 
 def int_text_is_valid(c: Column | str, null_tokens: tuple[str, ...] = ("NA",)) -> Column:
     """True when text parses under :func:`parse_int32` (NULL, blank and tokens included)."""
     t = F.trim(_col(c))
     return (t.isNull() | (t == "") | t.isin(*null_tokens)
-            | (t.rlike(_SIGNED_INT) & F.regexp_replace(t, r"^\+", "").try_cast("int").isNotNull()))
+            | (t.rlike(SIGNED_INT) & F.regexp_replace(t, r"^\+", "").try_cast("int").isNotNull()))
 
 
 def parse_int32(c: Column | str, null_tokens: tuple[str, ...] = ("NA",)) -> Column:
@@ -38,7 +39,7 @@ def parse_int32(c: Column | str, null_tokens: tuple[str, ...] = ("NA",)) -> Colu
     use :func:`int_text_is_valid` to tell a bad value from a missing one.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(_SIGNED_INT), F.regexp_replace(t, r"^\+", "").try_cast("int"))
+    return F.when(t.rlike(SIGNED_INT), F.regexp_replace(t, r"^\+", "").try_cast("int"))
 
 
 def text_to_int(c: Column | str) -> Column:
@@ -64,11 +65,13 @@ def delay_slot(c: Column | str, width: int = 10) -> Column:
 def char_pad(c: Column | str, width: int) -> Column:
     """Right-pad text with spaces to ``width`` characters, as a CHAR(width) column does.
 
-    Trailing spaces already present count toward the width.  A longer value
-    fails the job instead of being cut.
+    Trailing spaces already present count toward the width; trailing spaces
+    beyond it are dropped, as CHAR columns do.  A value whose text without
+    trailing spaces is longer than ``width`` fails the job instead of being
+    cut.
     """
     v = _col(c)
-    return (F.when(F.char_length(v) > width,
+    return (F.when(F.char_length(F.rtrim(v)) > width,
                    F.raise_error(F.concat(F.lit(f"value longer than CHAR({width}): "), v)))
             .otherwise(F.rpad(v, width, " ")))
 

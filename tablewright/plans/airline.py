@@ -139,3 +139,94 @@ def day_bucket_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = store_table(spark, flights(spark, tables_dir), fresh_table("flights_by_day"),
                        options={"PARTITION_BY": "day_of_month", "BUCKETS": str(DAY_BUCKETS)})
     return bucket_stats(spark, name)
+
+
+# Reference SQL (DuckDB dialect, over a view per input table) stating what each job returns.
+
+# Every flight record, unchanged.
+FLIGHTS_SQL = "SELECT * FROM flight_ontime"
+
+# Origin and destination of every flight.
+ROUTES_SQL = "SELECT origin, dest FROM flight_ontime"
+
+# Flights of aircraft that had a diverted flight.
+DIVERTED_AIRCRAFT_SQL = """
+SELECT * FROM flight_ontime WHERE tail_num IN (SELECT tail_num FROM flight_ontime WHERE diverted = 1)
+"""
+
+# Number of flights.
+FLIGHT_COUNT_SQL = "SELECT count(*) AS row_count FROM flight_ontime"
+
+# Late arrivals, all flights, and the share.
+LATE_ARRIVALS_SQL = """
+SELECT count(*) FILTER (WHERE arr_delay > 0) AS matching, count(*) AS total,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE arr_delay > 0) AS DOUBLE) / count(*) END AS share
+FROM flight_ontime
+"""
+
+# Carrier codes padded to six characters.
+PADDED_CARRIERS_SQL = "SELECT unique_carrier, rpad(unique_carrier, 6, ' ') AS carrier6 FROM flight_ontime"
+
+# Arrival delay bands of width ten.
+DELAY_BANDS_SQL = """
+SELECT arr_delay, CAST(abs(CAST(coalesce(arr_delay, 0) AS BIGINT)) // 10 AS INTEGER) AS arr_delay_slot
+FROM flight_ontime
+"""
+
+# Flight numbers as text and back.
+FLIGHT_NUMBER_TEXT_SQL = """
+SELECT flight_num, CAST(flight_num AS VARCHAR) AS flight_num_text, flight_num AS flight_num_back FROM flight_ontime
+"""
+
+# Flights per carrier and delay band.
+DELAY_BAND_HISTOGRAM_SQL = """
+SELECT rtrim(unique_carrier, ' ') AS carrier,
+       CAST(abs(CAST(coalesce(arr_delay, 0) AS BIGINT)) // 10 AS INTEGER) AS arr_delay_slot,
+       count(*) AS flights
+FROM flight_ontime GROUP BY ALL
+"""
+
+
+def _ontime_text_sql(rejected: bool) -> str:
+    """SQL for the text load: accepted typed rows, or rejected lines with the reason."""
+    from tablewright.sources.airline import ONTIME_FIELDS
+
+    def raw(i: int) -> str:
+        return f"f[{i + 1}]"
+
+    def value(i: int, kind: str) -> str:
+        if kind != "int":
+            return raw(i)
+        t = f"trim({raw(i)}, ' ')"
+        return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') "
+                f"THEN TRY_CAST(regexp_replace({t}, '^\\+', '') AS INTEGER) END")
+
+    def bad(i: int, kind: str) -> str:
+        t = f"trim({raw(i)}, ' ')"
+        return f"({raw(i)} IS NOT NULL AND {t} <> '' AND {t} <> 'NA' AND ({value(i, kind)}) IS NULL)"
+
+    checks = [f"WHEN len(f) > {len(ONTIME_FIELDS)} THEN 'more than {len(ONTIME_FIELDS)} fields'"]
+    checks += [f"WHEN {bad(i, k)} THEN 'bad integer in {n}: ' || {raw(i)}"
+               for i, (n, k) in enumerate(ONTIME_FIELDS) if k == "int"]
+    checks += [f"WHEN ({value(i, k)}) IS NULL THEN 'missing required {n}'"
+               for i, (n, k) in enumerate(ONTIME_FIELDS[:4])]
+    reason = "CASE " + " ".join(checks) + " END"
+    body = f"""
+WITH l AS (SELECT source_file, line_no, line, regexp_replace(line, '\\r$', '') AS t FROM flight_lines),
+p AS (SELECT source_file, line_no, line, string_split(t, ',') AS f FROM l
+      WHERE trim(t, ' ') <> '' AND string_split(t, ',')[1] IS DISTINCT FROM 'Year'),
+j AS (SELECT *, {reason} AS reason FROM p)
+"""
+    if rejected:
+        return body + "SELECT source_file, line_no, line, reason FROM j WHERE reason IS NOT NULL"
+    cols = ", ".join(f"{value(i, k)} AS {n}" for i, (n, k) in enumerate(ONTIME_FIELDS))
+    slot = ("CAST(abs(CAST(coalesce(" + value(14, "int") + ", 0) AS BIGINT)) // 10 AS INTEGER) AS arr_delay_slot")
+    return body + f"SELECT source_file, line_no, {cols}, {slot} FROM j WHERE reason IS NULL"
+
+
+# Accepted landed lines as typed rows with the delay band.
+ONTIME_TEXT_LOAD_SQL = _ontime_text_sql(rejected=False)
+
+# Rejected landed lines with the reason.
+ONTIME_TEXT_REJECTS_SQL = _ontime_text_sql(rejected=True)

@@ -40,12 +40,11 @@ def row_table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = keyed(spark, tables_dir)
     name = fresh_table("keyed_row")
     create_table(spark, name, src.schema, kind="row", store=job_store(spark))
-    before = count_rows(scan_table(spark, name), "rows_before")
+    # The empty count is taken now: evaluated later it would see the load too.
+    before = count_rows(scan_table(spark, name), "rows_before").first()["rows_before"]
     append(spark, src, name)
     after = count_rows(scan_table(spark, name), "rows_after")
-    # Both counts are computed now; the second would otherwise see the load too.
-    before_n = before.first()["rows_before"]
-    return after.select(F.lit(before_n).cast("bigint").alias("rows_before"), "rows_after")
+    return after.select(F.lit(before).cast("bigint").alias("rows_before"), "rows_after")
 
 
 def drop_and_reload_subset(spark: SparkSession, tables_dir: str, key: int = 1) -> DataFrame:
@@ -112,3 +111,31 @@ def csv_header_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     export_csv(keyed(spark, tables_dir), path, header=True)
     name = declare_csv_table(spark, fresh_table("keyed_csv"), path, header=True)
     return scan_table(spark, name)
+
+
+# Reference SQL (DuckDB dialect, over a view per input table) stating what each job returns.
+
+# Every keyed row.
+KEYED_ROWS_SQL = "SELECT * FROM keyed_values"
+
+# Counts of a new row table before and after loading.
+ROW_TABLE_COUNTS_SQL = "SELECT CAST(0 AS BIGINT) AS rows_before, count(*) AS rows_after FROM keyed_values"
+
+# The rows of key 1.
+KEY_ONE_SQL = "SELECT * FROM keyed_values WHERE key1 = 1"
+
+# All rows, then the rows of key 1 again.
+APPEND_TWICE_SQL = "SELECT * FROM keyed_values UNION ALL SELECT * FROM keyed_values WHERE key1 = 1"
+
+# Rows under the table's own column names.
+POSITIONAL_SQL = "SELECT key1 AS Key_1, value AS val, other1 AS note1, other2 AS note2 FROM keyed_values"
+
+# Whether a NULL key1 or other2 rejects the load, and the rows left.
+REQUIRED_COLUMNS_SQL = """
+SELECT count(*) FILTER (WHERE key1 IS NULL OR other2 IS NULL) > 0 AS rejected,
+       CASE WHEN count(*) FILTER (WHERE key1 IS NULL OR other2 IS NULL) > 0 THEN 0 ELSE count(*) END AS rows_after
+FROM keyed_values
+"""
+
+# Every row as text, as read back from CSV.
+CSV_HEADER_ROUND_TRIP_SQL = "SELECT CAST(key1 AS VARCHAR) AS key1, value, other1, other2 FROM keyed_values"

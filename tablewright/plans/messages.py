@@ -26,3 +26,7 @@ def messages_keyless_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = store_table(spark, messages(spark, tables_dir), fresh_table("messages_keyless"),
                        options={"BUCKETS": str(KEYLESS_BUCKETS)})
     return scan_table(spark, name)
+
+
+# Reference SQL (DuckDB dialect, over a view per input table): every message, unchanged.
+MESSAGES_SQL = "SELECT * FROM status_messages"

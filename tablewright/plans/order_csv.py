@@ -20,3 +20,7 @@ def lines_default_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     create_table_ddl(spark, name, "source_file STRING, line_no BIGINT, line STRING", store=job_store(spark))
     append(spark, read_input(spark, tables_dir, "order_csv_lines"), name)
     return scan_table(spark, name)
+
+
+# Reference SQL (DuckDB dialect, over a view per input table): every landed line, unchanged.
+ORDER_LINES_SQL = "SELECT * FROM order_csv_lines"

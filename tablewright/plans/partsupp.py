@@ -102,3 +102,15 @@ def remote_part_lookup(spark: SparkSession, tables_dir: str, part: int = 2) -> D
     detach_table(spark, name)
     reader = spark.newSession()
     return read_attached(reader, name.upper(), store, "ps_partkey", part).rows
+
+
+# Reference SQL (DuckDB dialect, over a view per input table) stating what each job returns.
+
+# Every offer, unchanged.
+OFFERS_SQL = "SELECT * FROM partsupp"
+
+# Every offer preceded by the constant tag.
+TAGGED_OFFERS_SQL = "SELECT 'partsupp_offer' AS srcfl, * FROM partsupp"
+
+# Offers of part 2.
+PART_TWO_SQL = "SELECT * FROM partsupp WHERE ps_partkey = 2"

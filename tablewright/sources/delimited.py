@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import parse_int32, strip_trailing_cr
+from tablewright.functions.columns import SIGNED_INT, parse_int32, strip_trailing_cr
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class LineLayout:
 def _int_text_ok(t: Column, null_tokens: tuple[str, ...]) -> Column:
     v = F.trim(t)
     return (v.isNull() | (v == "") | v.isin(*null_tokens)
-            | (v.rlike(r"^[+-]?[0-9]+$") & F.regexp_replace(v, r"^\+", "").try_cast("int").isNotNull()))
+            | (v.rlike(SIGNED_INT) & F.regexp_replace(v, r"^\+", "").try_cast("int").isNotNull()))
 
 
 def _missing(t: Column, kind: str, null_tokens: tuple[str, ...]) -> Column:

@@ -37,11 +37,16 @@ def path_table(spark: SparkSession, ddl: str, path: str, name: str | None = None
     return spark.table(name)
 
 
+def _source_options(max_files_per_batch: int | None) -> dict[str, str]:
+    return {"maxFilesPerTrigger": str(int(max_files_per_batch))} if max_files_per_batch else {}
+
+
 def declare_status_stream(streams: StreamTables, name: str, landing_dir: str,
                           converter: Converter = status_rows, schema: str | None = STATUS_ROW_DDL,
-                          where=None) -> DataFrame:
+                          where=None, max_files_per_batch: int | None = None) -> DataFrame:
     """Declare a stream table of status messages landing as Parquet files in ``landing_dir``."""
-    return streams.create(name, landing_dir, STATUS_MESSAGE_DDL, converter, schema=schema, where=where)
+    return streams.create(name, landing_dir, STATUS_MESSAGE_DDL, converter, schema=schema, where=where,
+                          options=_source_options(max_files_per_batch))
 
 
 def run_to_end(streams: StreamTables, drop: list[str] = ()) -> None:
@@ -76,7 +81,7 @@ def ingest_statuses(spark: SparkSession, landing_dir: str, interval_seconds: flo
 
 
 def latest_statuses(spark: SparkSession, landing_dir: str, table: str | None = None,
-                    checkpoint: str | None = None) -> DataFrame:
+                    checkpoint: str | None = None, max_files_per_batch: int | None = None) -> DataFrame:
     """Keep one current row per message id while re-deliveries stream in.
 
     Each micro-batch is merged into a table bucketed on ``id``: a delivery
@@ -88,7 +93,8 @@ def latest_statuses(spark: SparkSession, landing_dir: str, table: str | None = N
                  options={"PARTITION_BY": "id", "BUCKETS": str(MERGE_BUCKETS)}, if_not_exists=True)
     streams = StreamTables(spark)
     name = unique_name("status_versions")
-    declare_status_stream(streams, name, landing_dir, latest_status_rows, LATEST_STATUS_DDL)
+    declare_status_stream(streams, name, landing_dir, latest_status_rows, LATEST_STATUS_DDL,
+                          max_files_per_batch=max_files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_into(spark, table, batch, batch_id, ["id"], ["received_at", "retweets"])
@@ -115,7 +121,7 @@ def hashtag_hours(messages: DataFrame, lateness: str = HASHTAG_LATENESS) -> Data
 
 
 def hashtag_hour_counts(spark: SparkSession, landing_dir: str, table: str | None = None,
-                        checkpoint: str | None = None) -> DataFrame:
+                        checkpoint: str | None = None, max_files_per_batch: int | None = None) -> DataFrame:
     """Hourly distinct-message counts per hashtag, kept in a table keyed by (hour, tag).
 
     The streaming aggregate runs in update mode: every micro-batch emits the
@@ -128,7 +134,8 @@ def hashtag_hour_counts(spark: SparkSession, landing_dir: str, table: str | None
                  if_not_exists=True)
     streams = StreamTables(spark)
     name = unique_name("status_hashtags")
-    streams.create(name, landing_dir, STATUS_MESSAGE_DDL, lambda df: df)
+    streams.create(name, landing_dir, STATUS_MESSAGE_DDL, lambda df: df,
+                   options=_source_options(max_files_per_batch))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_into(spark, table, batch, batch_id, ["window_start", "tag"])

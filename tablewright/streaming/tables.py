@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright import fs
 from tablewright.streaming.converters import Converter
 
 
@@ -67,6 +68,8 @@ class StreamTables:
         """
         if name in self._defs:
             raise ValueError(f"stream table {name} already exists")
+        # Nothing may have landed yet; the stream starts from an empty folder.
+        fs.mkdirs(self.spark, source_dir)
         reader = self.spark.readStream.format(source_format).schema(source_schema)
         for key, value in (options or {}).items():
             reader = reader.option(key, value)

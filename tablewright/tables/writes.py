@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.functions.columns import parse_int32
 from tablewright.tables.catalog import create_table, resolve_name, table_exists, table_spec
 from tablewright.tables.spec import TableSpec
 
@@ -153,3 +154,55 @@ def write_version(spark: SparkSession, spec: TableSpec, df: DataFrame, version:
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
     return location
+
+
+def split_castable(df: DataFrame, target: T.StructType,
+                   parsers: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split rows by whether every value converts to the table's type (matched by position).
+
+    Text going into an integer column is parsed strictly (see
+    :func:`tablewright.functions.columns.parse_int32`): spaces are trimmed,
+    NULL or blank text is NULL, and only an optionally signed decimal
+    integer within range is a value.  Other conversions use ``try_cast``.
+    Returns ``(good, bad)``: ``good`` has the table's column names and types;
+    ``bad`` has the input rows and a ``reason``.
+    """
+    if len(df.columns) != len(target.fields):
+        raise ValueError(f"the table has {len(target.fields)} columns but the input has {len(df.columns)}")
+    converted, checks = [], []
+    for src, dst in zip(df.schema.fields, target.fields):
+        c = F.col(_q(src.name))
+        if src.dataType == dst.dataType:
+            v = c
+        elif parsers and dst.name in parsers:
+            v = parsers[dst.name](c)
+        elif isinstance(src.dataType, T.StringType) and isinstance(dst.dataType, T.IntegerType):
+            # Blank text is NULL; anything else must be a 32-bit integer.
+            v = F.when(F.trim(c) != "", parse_int32(c, ()))
+            checks.append(F.when((F.trim(c) != "") & v.isNull(),
+                                 F.concat(F.lit(f"{dst.name}: not an integer: "), c)))
+        else:
+            v = c.try_cast(dst.dataType)
+            checks.append(F.when(c.isNotNull() & v.isNull(),
+                                 F.concat(F.lit(f"{dst.name}: does not convert: "), c.cast("string"))))
+        converted.append(v.alias(dst.name))
+    reason = F.coalesce(*checks) if checks else F.lit(None).cast("string")
+    judged = df.select(*[F.col(_q(c)) for c in df.columns], reason.alias("__reason"), *[
+        v.alias(f"__v{i}") for i, v in enumerate(converted)])
+    good = judged.filter(F.col("__reason").isNull()).select(
+        *[F.col(f"__v{i}").alias(f.name) for i, f in enumerate(target.fields)])
+    bad = judged.filter(F.col("__reason").isNotNull()).select(
+        *[F.col(_q(c)) for c in df.columns], F.col("__reason").alias("reason"))
+    return good, bad
+
+
+def append_with_quarantine(spark: SparkSession, df: DataFrame, name: str, quarantine: str) -> None:
+    """Append rows that convert to the table's types; send the others to a quarantine table.
+
+    The quarantine table (created on first use) holds the input columns and
+    the reason.  Both writes are all-or-nothing loads of the write path.
+    """
+    spec = table_spec(spark, name)
+    good, bad = split_castable(df, spark.table(spec.quoted).schema)
+    append(spark, good, name)
+    append(spark, bad, quarantine, create=True, kind="row")
