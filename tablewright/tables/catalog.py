@@ -38,7 +38,7 @@ def resolve_name(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     db, table = resolve_name(spark, name)
-    return bool(spark.catalog.tableExists(table, db))
+    return bool(spark.catalog.tableExists(f"{db}.{table}"))
 
 
 def _ensure_database(spark: SparkSession, db: str) -> None:
@@ -78,7 +78,7 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType | str,
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     db, table = resolve_name(spark, name)
-    if spark.catalog.tableExists(table, db):
+    if spark.catalog.tableExists(f"{db}.{table}"):
         if if_not_exists:
             return table_spec(spark, f"{db}.{table}")
         raise ValueError(f"table {db}.{table} already exists")
@@ -120,7 +120,7 @@ def drop_table(spark: SparkSession, name: str, if_exists: bool = False) -> None:
     marked as dropped so the table cannot be attached again by mistake.
     """
     db, table = resolve_name(spark, name)
-    if not spark.catalog.tableExists(table, db):
+    if not spark.catalog.tableExists(f"{db}.{table}"):
         if if_exists:
             return
         raise ValueError(f"table {db}.{table} does not exist")
@@ -138,7 +138,7 @@ def drop_table(spark: SparkSession, name: str, if_exists: bool = False) -> None:
 def detach_table(spark: SparkSession, name: str) -> None:
     """Remove a table from this application's catalog, keeping it attachable."""
     db, table = resolve_name(spark, name)
-    if spark.catalog.tableExists(table, db):
+    if spark.catalog.tableExists(f"{db}.{table}"):
         spark.sql(f"DROP TABLE `{db}`.`{table}`")
 
 
@@ -153,7 +153,7 @@ def reattach_table(spark: SparkSession, name: str, store: str | None = None) ->
     spec = TableSpec.from_json(fs.read_text(spark, f"{root}/_table.json"))
     if spec.dropped:
         raise ValueError(f"table {db}.{table} was dropped")
-    if not spark.catalog.tableExists(table, db):
+    if not spark.catalog.tableExists(f"{db}.{table}"):
         _ensure_database(spark, db)
         spark.sql(spec.create_ddl(if_not_exists=True))
     return spec

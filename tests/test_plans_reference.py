@@ -1,0 +1,94 @@
+"""Every job with reference SQL, against DuckDB over the same tables (small and odd)."""
+
+import pytest
+
+from tablewright.plans import airline, keyed, messages, order_csv, orders, partsupp
+from tests.helpers import assert_matches_sql
+
+CASES = [
+    (orders.order_chain_report, orders.ORDER_CHAIN_SQL),
+    (orders.events_since, orders.EVENTS_SINCE_SQL),
+    (orders.events_since_from_source, orders.EVENTS_SINCE_FROM_SOURCE_SQL),
+    (orders.numbered_events, orders.NUMBERED_EVENTS_SQL),
+    (orders.first_events, orders.FIRST_EVENTS_SQL),
+    (orders.root_summary, orders.ROOT_SUMMARY_SQL),
+    (orders.typed_order_load, orders.TYPED_ORDER_LOAD_SQL),
+    (airline.load_ontime_table, airline.FLIGHTS_SQL),
+    (airline.load_ontime_text, airline.ONTIME_TEXT_LOAD_SQL),
+    (airline.ontime_text_rejects, airline.ONTIME_TEXT_REJECTS_SQL),
+    (airline.routes, airline.ROUTES_SQL),
+    (airline.flights_of_diverted_aircraft, airline.DIVERTED_AIRCRAFT_SQL),
+    (airline.flight_count, airline.FLIGHT_COUNT_SQL),
+    (airline.late_arrivals, airline.LATE_ARRIVALS_SQL),
+    (airline.padded_carriers, airline.PADDED_CARRIERS_SQL),
+    (airline.delay_bands, airline.DELAY_BANDS_SQL),
+    (airline.flight_number_text, airline.FLIGHT_NUMBER_TEXT_SQL),
+    (airline.delay_band_histogram, airline.DELAY_BAND_HISTOGRAM_SQL),
+    (airline.scan_by_any_name, airline.FLIGHTS_SQL),
+    (airline.parquet_flights, airline.FLIGHTS_SQL),
+    (airline.flights_by_origin, airline.FLIGHTS_SQL),
+    (airline.flights_with_file_cap, airline.FLIGHTS_SQL),
+    (keyed.create_from_schema_and_load, keyed.KEYED_ROWS_SQL),
+    (keyed.row_table_counts, keyed.ROW_TABLE_COUNTS_SQL),
+    (keyed.drop_and_reload_subset, keyed.KEY_ONE_SQL),
+    (keyed.append_twice, keyed.APPEND_TWICE_SQL),
+    (keyed.append_by_position, keyed.POSITIONAL_SQL),
+    (keyed.key_lookup, keyed.KEY_ONE_SQL),
+    (keyed.required_columns_load, keyed.REQUIRED_COLUMNS_SQL),
+    (keyed.csv_header_round_trip, keyed.CSV_HEADER_ROUND_TRIP_SQL),
+    (partsupp.tagged_offers, partsupp.TAGGED_OFFERS_SQL),
+    (partsupp.create_if_not_exists_twice, partsupp.OFFERS_SQL),
+    (partsupp.offers_by_part_and_supplier, partsupp.OFFERS_SQL),
+    (partsupp.offers_row_table, partsupp.OFFERS_SQL),
+    (partsupp.csv_round_trip, partsupp.OFFERS_SQL),
+    (partsupp.reopened_offers, partsupp.OFFERS_SQL),
+    (partsupp.remote_part_lookup, partsupp.PART_TWO_SQL),
+    (messages.append_creates_table, messages.MESSAGES_SQL),
+    (messages.messages_keyless_buckets, messages.MESSAGES_SQL),
+    (order_csv.lines_default_table, order_csv.ORDER_LINES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_job_matches_reference(spark, request, which, job, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, tables_dir), sql, tables_dir)
+
+
+def test_table_schema_lists_columns_in_order(spark, sf_small):
+    rows = orders.order_table_schema(spark, sf_small).collect()
+    src = spark.read.parquet(f"{sf_small}/order_details.parquet").schema
+    assert [(r.position, r.column_name, r.data_type) for r in rows] == [
+        (i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(src.fields)]
+
+
+def test_wide_order_table_has_194_typed_columns(spark, sf_small):
+    df = orders.wide_order_load(spark, sf_small)
+    assert len(df.columns) == 194
+    src = spark.read.parquet(f"{sf_small}/order_details.parquet")
+    assert df.count() == src.count()
+    assert df.select(*src.columns).exceptAll(src).count() == 0
+    types = [f.dataType.simpleString() for f in df.schema.fields]
+    assert sum(t.startswith("decimal") for t in types) == 30 and types.count("timestamp") == 14
+
+
+def test_bucket_stats_reconcile(spark, sf_small):
+    stats = airline.day_bucket_stats(spark, sf_small).collect()
+    flights = spark.read.parquet(f"{sf_small}/flight_ontime.parquet")
+    assert sorted(r.bucket for r in stats) == list(range(7))
+    assert sum(r.row_count for r in stats) == flights.count()
+    assert sum(r.key_count for r in stats) == flights.select("day_of_month").distinct().count()
+
+
+def test_late_share_estimate_is_exact_on_small_tables(spark, sf_small):
+    r = airline.late_share_estimate(spark, sf_small).first()
+    flights = spark.read.parquet(f"{sf_small}/flight_ontime.parquet")
+    n = flights.count()
+    assert r.sampled_rows == n
+    assert abs(r.estimate - flights.filter("arr_delay > 0").count() / n) < 1e-12
+
+
+def test_typed_orders_one_row_per_order(spark, odd_dir):
+    df = order_csv.typed_orders(spark, odd_dir)
+    assert df.count() == df.select("order_id").distinct().count()
