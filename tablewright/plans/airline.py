@@ -207,7 +207,7 @@ def _ontime_text_sql(rejected: bool) -> str:
         return f"({raw(i)} IS NOT NULL AND {t} <> '' AND {t} <> 'NA' AND ({value(i, kind)}) IS NULL)"
 
     checks = [f"WHEN len(f) > {len(ONTIME_FIELDS)} THEN 'more than {len(ONTIME_FIELDS)} fields'"]
-    checks += [f"WHEN {bad(i, k)} THEN 'bad integer in {n}: ' || {raw(i)}"
+    checks += [f"WHEN {bad(i, k)} THEN 'bad integer in {n}: ' || trim({raw(i)}, ' ')"
                for i, (n, k) in enumerate(ONTIME_FIELDS) if k == "int"]
     checks += [f"WHEN ({value(i, k)}) IS NULL THEN 'missing required {n}'"
                for i, (n, k) in enumerate(ONTIME_FIELDS[:4])]

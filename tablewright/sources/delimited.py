@@ -10,13 +10,14 @@ and scales with the number of input partitions.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import SIGNED_INT, parse_int32, strip_trailing_cr
+from tablewright.functions.columns import parse_int32, strip_trailing_cr
 
 
 @dataclass(frozen=True)
@@ -40,65 +41,51 @@ class LineLayout:
     null_tokens: tuple[str, ...] = ("NA",)
 
 
-def _int_text_ok(t: Column, null_tokens: tuple[str, ...]) -> Column:
-    v = F.trim(t)
-    return (v.isNull() | (v == "") | v.isin(*null_tokens)
-            | (v.rlike(SIGNED_INT) & F.regexp_replace(v, r"^\+", "").try_cast("int").isNotNull()))
-
-
-def _missing(t: Column, kind: str, null_tokens: tuple[str, ...]) -> Column:
-    if kind != "int":
-        return t.isNull()
-    v = F.trim(t)
-    return v.isNull() | (v == "") | v.isin(*null_tokens)
-
-
-def line_verdict(parts: Column, layout: LineLayout) -> Column:
-    """Why a split line is rejected, or NULL when it is accepted.
-
-    The checks run as higher-order functions over the field positions, so
-    the expression stays the same small size whatever the number of fields
-    (it may be pushed into a scan filter as a whole).
-    """
-    n = len(layout.fields)
-    names = F.array(*[F.lit(f.name) for f in layout.fields])
-    int_idx = [i for i, f in enumerate(layout.fields) if f.kind == "int"]
-    bad = F.filter(F.array(*[F.lit(i) for i in int_idx]),
-                   lambda i: ~_int_text_ok(F.get(parts, i), layout.null_tokens))
-    req_kinds = {f.kind for f in layout.fields[:layout.required]}
-    missing = F.array().cast("array<int>")
-    if layout.required:
-        kind = req_kinds.pop() if len(req_kinds) == 1 else "string"
-        missing = F.filter(F.array(*[F.lit(i) for i in range(layout.required)]),
-                           lambda i: _missing(F.get(parts, i), kind, layout.null_tokens))
-    return (F.when(F.size(parts) > n, F.lit(f"more than {n} fields"))
-            .when(F.size(bad) > 0, F.concat(F.lit("bad integer in "), F.get(names, F.get(bad, 0)),
-                                            F.lit(": "), F.get(parts, F.get(bad, 0))))
-            .when(F.size(missing) > 0, F.concat(F.lit("missing required "), F.get(names, F.get(missing, 0)))))
-
-
 def parse_lines(lines: DataFrame, layout: LineLayout, line_col: str = "line") -> DataFrame:
     """Classify and parse lines.
 
-    Returns the input columns plus ``reason`` (NULL when accepted),
-    ``status`` (``accepted`` or ``rejected``) and one typed column per layout
-    field.  Blank and header lines are left out.
+    Returns the input columns plus ``reason`` (NULL when accepted), one
+    typed column per layout field and ``status`` (``accepted`` or
+    ``rejected``).  Blank and header lines are left out.
+
+    The work is staged: split, then trimmed field text, then typed values,
+    then the verdict, which only compares a field's text with its typed
+    value.  Outcome counts are observed on the result (visible in the
+    query's observed metrics); the observation also keeps a later filter on
+    ``status`` above the verdict, so the verdict is computed once per line
+    instead of being inlined into the scan's filter.
     """
-    if len({f.kind for f in layout.fields[:layout.required]}) > 1:
-        raise ValueError("required leading fields must share one kind")
+    n = len(layout.fields)
     keep = [F.col(f"`{c}`") for c in lines.columns]
     parts = F.split(strip_trailing_cr(F.col(line_col)), _regex_literal(layout.separator), -1)
     split = lines.select(*keep, parts.alias("__parts"))
     split = split.filter(~((F.trim(F.array_join(F.col("__parts"), layout.separator)) == "")
                            | (F.get(F.col("__parts"), 0) == F.lit(layout.header_token))))
-    judged = split.select(*keep, "__parts", line_verdict(F.col("__parts"), layout).alias("reason"))
-    typed = []
+    raw = []
+    for i, f in enumerate(layout.fields):
+        piece = F.get(F.col("__parts"), i)
+        raw.append((F.trim(piece) if f.kind == "int" else piece).alias(f"__raw{i}"))
+    texts = split.select(*keep, F.size("__parts").alias("__n"), *raw)
+    typed_cols = []
+    for i, f in enumerate(layout.fields):
+        r = F.col(f"__raw{i}")
+        typed_cols.append((parse_int32(r, layout.null_tokens) if f.kind == "int" else r).alias(f.name))
+    typed = texts.select("*", *typed_cols)
+    checks: list[Column] = [F.when(F.col("__n") > n, F.lit(f"more than {n} fields"))]
     for i, f in enumerate(layout.fields):
-        raw = F.get(F.col("__parts"), i)
-        typed.append((parse_int32(raw, layout.null_tokens) if f.kind == "int" else raw).alias(f.name))
-    return judged.select(*keep, "reason", *typed,
-                         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-                         .alias("status"))
+        if f.kind == "int":
+            r = F.col(f"__raw{i}")
+            present = r.isNotNull() & ~r.isin("", *layout.null_tokens)
+            checks.append(F.when(present & F.col(f.name).isNull(),
+                                 F.concat(F.lit(f"bad integer in {f.name}: "), r)))
+    for f in layout.fields[:layout.required]:
+        checks.append(F.when(F.col(f.name).isNull(), F.lit(f"missing required {f.name}")))
+    judged = typed.select(*keep, F.coalesce(*checks).alias("reason"), *[F.col(f.name) for f in layout.fields])
+    judged = judged.withColumn("status", F.when(F.col("reason").isNull(), F.lit("accepted"))
+                               .otherwise(F.lit("rejected")))
+    return judged.observe(f"line_outcomes_{uuid.uuid4().hex[:8]}",
+                          F.count_if(F.col("status") == "accepted").alias("accepted"),
+                          F.count_if(F.col("status") == "rejected").alias("rejected"))
 
 
 def accepted_rows(parsed: DataFrame, keys: Sequence[str], layout: LineLayout) -> DataFrame:
