@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.tables.catalog import resolve_name
+from tablewright.tables.catalog import resolve_name, table_spec
+from tablewright.tables.maintenance import BUCKET_IN_FILE_NAME
 
 # Largest number of distinct keys sent to every task as a broadcast set in a
 # semi-join; above it the join shuffles both sides on the key instead.
@@ -37,13 +38,28 @@ def on_or_after_from(df: DataFrame, date_column: str, bound: str, source_column:
 def lookup_by_key(spark: SparkSession, table: str, key: str, value) -> DataFrame:
     """All rows of a table whose key equals ``value``, bound as a parameter.
 
-    On a table bucketed on ``key`` only the bucket holding the value is read
-    (with ``spark.sql.sources.bucketing.autoBucketedScan.enabled=false``), and
-    the equality is pushed to the Parquet reader either way.
+    The equality is pushed to the Parquet reader.  On a table of this package
+    bucketed on ``key`` alone, the files of other buckets are skipped too:
+    the bucket of the value (Spark's hash of it, modulo the bucket count) is
+    compared with the bucket number in each file's name, a filter Spark
+    applies while listing files, whatever the session's bucketed-scan
+    settings.
     """
     db, name = resolve_name(spark, table)
-    return spark.sql(f"SELECT * FROM `{db}`.`{name}` WHERE `{key}` = :key_value",
-                     args={"key_value": value})
+    sql = f"SELECT * FROM `{db}`.`{name}` WHERE `{key}` = :key_value"
+    spec = _bucket_spec(spark, f"{db}.{name}")
+    if spec is not None and [c.lower() for c in spec.bucket_columns] == [key.lower()]:
+        key_type = next(c.type for c in spec.columns if c.name.lower() == key.lower())
+        sql += (f" AND CAST(regexp_extract(_metadata.file_name, '{BUCKET_IN_FILE_NAME}', 1) AS INT)"
+                f" = pmod(hash(CAST(:key_value AS {key_type})), {int(spec.buckets)})")
+    return spark.sql(sql, args={"key_value": value})
+
+
+def _bucket_spec(spark: SparkSession, table: str):
+    try:
+        return table_spec(spark, table)
+    except ValueError:
+        return None
 
 
 def semi_join(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None,

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import char_pad, delay_slot, int_to_text, text_to_int
 from tablewright.operators.aggregate import count_matching, count_rows, delay_histogram, sampled_share
 from tablewright.operators.select import project_columns, semi_join
-from tablewright.plans.common import fresh_table, job_store, read_input, store_table
+from tablewright.plans.common import fresh_table, job_store, read_input, spread, store_table
 from tablewright.sources.airline import ONTIME_DDL, ontime_quarantine, ontime_rows, parse_ontime_lines
 from tablewright.sources.files import read_parquet
 from tablewright.tables import append, create_table_ddl, scan_table, table_spec
@@ -40,24 +41,29 @@ def load_ontime_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_ontime_lines(read_input(spark, tables_dir, "flight_lines"))
+    return parse_ontime_lines(spread(read_input(spark, tables_dir, "flight_lines")))
 
 
 def load_ontime_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse landed airline lines, append accepted rows to the airline table, quarantine the rest.
 
-    Returns a scan of the airline table: one typed row per accepted line,
-    keyed by file and line, with the arrival-delay band.
+    Lines are parsed once: the parsed outcome is persisted (recomputed from
+    the input if an executor holding part of it is lost) and both loads read
+    it.  Returns a scan of the airline table: one typed row per accepted
+    line, keyed by file and line, with the arrival-delay band.
     """
-    parsed = _parsed_lines(spark, tables_dir)
-    store = job_store(spark)
-    rows, bad = ontime_rows(parsed), ontime_quarantine(parsed)
-    table = fresh_table("flight_text")
-    quarantine = fresh_table("flight_text_quarantine")
-    create_table(spark, table, rows.schema, kind="column", store=store)
-    create_table(spark, quarantine, bad.schema, kind="row", store=store)
-    append(spark, rows, table)
-    append(spark, bad, quarantine)
+    parsed = _parsed_lines(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store = job_store(spark)
+        rows, bad = ontime_rows(parsed), ontime_quarantine(parsed)
+        table = fresh_table("flight_text")
+        quarantine = fresh_table("flight_text_quarantine")
+        create_table(spark, table, rows.schema, kind="column", store=store)
+        create_table(spark, quarantine, bad.schema, kind="row", store=store)
+        append(spark, rows, table)
+        append(spark, bad, quarantine)
+    finally:
+        parsed.unpersist()
     return scan_table(spark, table)
 
 

@@ -13,6 +13,17 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    Large inputs already arrive as many partitions and are left alone; a
+    small one (say a single file) would otherwise run a CPU-heavy parse as
+    one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def job_store(spark: SparkSession) -> str:
     """A fresh table store for one job run."""
     return fresh_dir(spark, "store")

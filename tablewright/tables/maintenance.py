@@ -9,7 +9,7 @@ from tablewright.tables.catalog import switch_version, table_spec
 from tablewright.tables.writes import write_version
 
 # Spark names bucketed files part-<task>-<job uuid>_<bucket, five digits>.c<n>...
-_BUCKET_IN_FILE_NAME = r"_(\d{5})(\.c\d+)?(\.[A-Za-z0-9]+)*$"
+BUCKET_IN_FILE_NAME = r"_([0-9]{5})[.]c[0-9]+[.]"
 
 
 def compact(spark: SparkSession, name: str) -> int:
@@ -33,7 +33,7 @@ def stored_files(spark: SparkSession, name: str) -> DataFrame:
     """One row per stored data file of a table: file_name, bucket and rows."""
     spec = table_spec(spark, name)
     df = spark.table(spec.quoted).select(F.col("_metadata.file_name").alias("file_name"))
-    bucket = F.regexp_extract("file_name", _BUCKET_IN_FILE_NAME, 1)
+    bucket = F.regexp_extract("file_name", BUCKET_IN_FILE_NAME, 1)
     return (df.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
             .withColumn("bucket", F.when(bucket != "", bucket.cast("int"))))
 
@@ -52,7 +52,7 @@ def bucket_stats(spark: SparkSession, name: str) -> DataFrame:
         raise ValueError(f"{spec.name} has no bucket columns")
     keys = [F.col(f"`{k}`") for k in spec.bucket_columns]
     stored = spark.table(spec.quoted).select(
-        F.regexp_extract(F.col("_metadata.file_name"), _BUCKET_IN_FILE_NAME, 1).cast("int").alias("bucket"),
+        F.regexp_extract(F.col("_metadata.file_name"), BUCKET_IN_FILE_NAME, 1).cast("int").alias("bucket"),
         F.struct(*keys).alias("key"))
     per_key = stored.groupBy("bucket", "key").agg(F.count(F.lit(1)).alias("rows"))
     per_bucket = per_key.groupBy("bucket").agg(

@@ -81,9 +81,14 @@ def test_key_lookup_reads_one_bucket(spark, scratch):
     create_table(spark, t, "k INT, v STRING", options={"PARTITION_BY": "k", "BUCKETS": "8"}, store=scratch)
     append(spark, spark.createDataFrame([(i % 50, str(i)) for i in range(400)], "k int, v string"), t)
     df = lookup_by_key(spark, t, "k", 3)
-    assert df.count() == 8
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "SelectedBucketsCount: 1 out of 8" in plan
+    assert sorted(r.v for r in df.collect()) == sorted(str(i) for i in range(400) if i % 50 == 3)
+    files_read = []
+    it = df._jdf.queryExecution().executedPlan().collectLeaves().iterator()
+    while it.hasNext():
+        leaf = it.next()
+        if leaf.metrics().contains("numFiles"):
+            files_read.append(leaf.metrics().apply("numFiles").value())
+    assert files_read == [1]
 
 
 def test_keyless_buckets_cap_files_per_load(spark, scratch):
