@@ -19,7 +19,7 @@ from tablewright.sources.airline import LINE_KEYS, ONTIME_FIELDS, parse_ontime_l
 from tablewright.streaming.converters import (
     STATUS_MESSAGE_DDL, STATUS_ROW_DDL, Converter, latest_status_rows, status_rows,
 )
-from tablewright.streaming.merge import merge_into
+from tablewright.streaming.merge import merge_nonempty
 from tablewright.streaming.tables import StreamTables
 from tablewright.tables import create_table, scan_table
 
@@ -97,36 +97,43 @@ def latest_statuses(spark: SparkSession, landing_dir: str, table: str | None = N
                           max_files_per_batch=max_files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, table, batch, batch_id, ["id"], ["received_at", "retweets"])
+        merge_nonempty(spark, table, batch, batch_id, ["id"], ["received_at", "retweets"])
 
     streams.drain_with(f"{name}_merge", name, merge, checkpoint or fresh_dir(spark, "checkpoint"))
     run_to_end(streams, [name])
     return scan_table(spark, table)
 
 
-def hashtag_hours(messages: DataFrame, lateness: str = HASHTAG_LATENESS) -> DataFrame:
-    """Distinct messages per hashtag per hour of creation (UTC hours), as a streaming aggregate.
+def hour_start(ts) -> "F.Column":
+    """Start of the UTC hour holding a timestamp (independent of the session time zone)."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
-    The watermark on ``created_at`` bounds the state: an hour's counts are
-    final, and its state dropped, once the watermark passes its end.
-    Re-deliveries and a tag listed twice in one message count once.
+
+def hashtag_firsts(messages: DataFrame, lateness: str = HASHTAG_LATENESS) -> DataFrame:
+    """The first sighting of each (message, hashtag, creation hour) in a stream of messages.
+
+    Re-deliveries and a tag listed twice in one message are dropped here.
+    The de-duplication state is keyed by message, tag and hour, so it spreads
+    over all tasks by hash however popular a tag is, and the watermark on
+    ``created_at`` bounds it: entries older than ``lateness`` are evicted.
     """
     tags = (messages.withWatermark("created_at", lateness)
             .select("id", "created_at", F.explode(F.col("entities.hashtags")).alias("h"))
-            .select("id", "created_at", F.col("h.text").alias("tag"))
+            .select("id", "created_at", hour_start(F.col("created_at")).alias("window_start"),
+                    F.col("h.text").alias("tag"))
             .filter(F.col("tag").isNotNull()))
-    counts = tags.groupBy(F.window("created_at", "1 hour"), "tag").agg(
-        F.size(F.collect_set("id")).cast("bigint").alias("messages"))
-    return counts.select(F.col("window.start").alias("window_start"), "tag", "messages")
+    return tags.dropDuplicatesWithinWatermark(["id", "tag", "window_start"])
 
 
 def hashtag_hour_counts(spark: SparkSession, landing_dir: str, table: str | None = None,
                         checkpoint: str | None = None, max_files_per_batch: int | None = None) -> DataFrame:
-    """Hourly distinct-message counts per hashtag, kept in a table keyed by (hour, tag).
+    """Distinct messages per hashtag per UTC hour of creation, kept in a table keyed by (hour, tag).
 
-    The streaming aggregate runs in update mode: every micro-batch emits the
-    hours and tags whose counts changed, and the batch is merged into the
-    table, newest count winning.
+    Each micro-batch holds only first sightings (see :func:`hashtag_firsts`);
+    they are counted per hour and tag -- a decomposable count, combined
+    map-side -- and the counts are added to the stored ones.  The id of the
+    last merged batch is kept with the table, so a replayed batch adds
+    nothing.
     """
     table = table or f"default.{unique_name('hashtag_hours')}"
     create_table(spark, table, HASHTAG_HOUR_DDL, kind="column",
@@ -138,10 +145,11 @@ def hashtag_hour_counts(spark: SparkSession, landing_dir: str, table: str | None
                    options=_source_options(max_files_per_batch))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, table, batch, batch_id, ["window_start", "tag"])
+        counts = batch.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("messages"))
+        merge_nonempty(spark, table, counts, batch_id, ["window_start", "tag"], add=["messages"])
 
     streams.drain_with(f"{name}_merge", name, merge, checkpoint or fresh_dir(spark, "checkpoint"),
-                       query=lambda: hashtag_hours(streams.table(name)), output_mode="update")
+                       query=lambda: hashtag_firsts(streams.table(name)), output_mode="append")
     run_to_end(streams, [name])
     return scan_table(spark, table)
 

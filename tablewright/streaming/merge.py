@@ -30,18 +30,28 @@ def pick_one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def merge_into(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, keys: Sequence[str],
-               order: Sequence[str] = ()) -> bool:
+               order: Sequence[str] = (), add: Sequence[str] = ()) -> bool:
     """Merge a batch into a keyed table; returns False when the batch was merged before.
 
-    A row of the batch replaces the stored row of its key when it is larger
-    on ``order``; with equal ``order`` values the stored row stays.  Without
-    ``order`` the batch's row always wins.
+    With ``add``, those columns are summed per key (stored plus batch), for
+    counts kept up to date batch by batch.  Otherwise a row of the batch
+    replaces the stored row of its key when it is larger on ``order``; with
+    equal ``order`` values the stored row stays, and without ``order`` the
+    batch's row always wins.
     """
     spec = table_spec(spark, table)
     if batch_id <= spec.last_batch:
         return False
     current = spark.table(spec.quoted)
     cols = current.columns
+    if add:
+        sums = [F.sum(F.col(f"`{c}`")).cast(current.schema[c].dataType).alias(c) for c in add]
+        merged = (current.select(*cols).unionByName(batch.select(*cols))
+                  .groupBy(*keys).agg(*sums).select(*cols))
+        new_version = spec.version + 1
+        write_version(spark, spec, merged, new_version)
+        switch_version(spark, spec, new_version, last_batch=batch_id)
+        return True
     combined = (current.select(*cols, F.lit(1).alias("__new_loses"))
                 .unionByName(batch.select(*cols, F.lit(0).alias("__new_loses"))))
     if order:
@@ -54,3 +64,20 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, batch_id: int,
     write_version(spark, spec, merged, new_version)
     switch_version(spark, spec, new_version, last_batch=batch_id)
     return True
+
+
+def merge_nonempty(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, keys: Sequence[str],
+                   order: Sequence[str] = (), add: Sequence[str] = ()) -> bool:
+    """:func:`merge_into` for a micro-batch, skipping batches with no rows.
+
+    Streams with a watermark run batches without data to move the
+    watermark on; those change nothing, so the table is not rewritten.  The
+    batch is persisted while it is used, so the stream's plan runs once.
+    """
+    batch = batch.persist()
+    try:
+        if batch.isEmpty():
+            return False
+        return merge_into(spark, table, batch, batch_id, keys, order, add)
+    finally:
+        batch.unpersist()
