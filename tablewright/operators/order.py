@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.select import literal_star, on_or_after, semi_join
+from tablewright.session import shared_root
 
 
 def order_chain(events: DataFrame, cutoff: str, source: str, tag: str, tag_column: str = "srcfl",
@@ -35,13 +36,20 @@ def numbered_sort(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | N
     offset (a running total over one count per partition) plus its place in
     the partition.  Only the per-partition counts -- as many rows as
     partitions -- meet in one place, so no task ever holds all rows.
+
+    The partitioned rows are checkpointed (to the session's checkpoint
+    folder) before they are counted and numbered, so both uses see the very
+    same partitions, and a lost executor costs a re-read, not a re-sort.
     """
     cols = list(columns) if columns is not None else list(df.columns)
     order = [F.col(k).asc_nulls_first() for k in keys]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_root(spark)  # makes sure a checkpoint folder is set
     ranged = (df.select(*cols).repartitionByRange(n, *order).sortWithinPartitions(*order)
               .select("*", F.spark_partition_id().alias("__pid"),
-                      F.monotonically_increasing_id().alias("__mid")))
+                      F.monotonically_increasing_id().alias("__mid"))
+              .checkpoint(eager=True))
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(
         Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
