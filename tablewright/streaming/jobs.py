@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import delay_slot
@@ -25,8 +25,7 @@ from tablewright.tables import create_table, scan_table
 
 LATEST_STATUS_DDL = ("id BIGINT, received_at TIMESTAMP, text STRING, fullName STRING, country STRING, "
                      "retweets INT, hashtag STRING")
-HASHTAG_HOUR_DDL = "window_start TIMESTAMP, tag STRING, messages BIGINT"
-MERGE_BUCKETS = 8
+MERGE_SLICES = 16
 HASHTAG_LATENESS = "12 hours"
 
 
@@ -84,13 +83,13 @@ def latest_statuses(spark: SparkSession, landing_dir: str, table: str | None = N
                     checkpoint: str | None = None, max_files_per_batch: int | None = None) -> DataFrame:
     """Keep one current row per message id while re-deliveries stream in.
 
-    Each micro-batch is merged into a table bucketed on ``id``: a delivery
-    replaces the stored row when it was received later, or at the same time
-    with a larger retweet count.
+    Each micro-batch is merged into a table sliced on ``id``, rewriting only
+    the slices the batch touches: a delivery replaces the stored row when it
+    was received later, or at the same time with a larger retweet count.
     """
     table = table or f"default.{unique_name('status_latest')}"
     create_table(spark, table, LATEST_STATUS_DDL, kind="column",
-                 options={"PARTITION_BY": "id", "BUCKETS": str(MERGE_BUCKETS)}, if_not_exists=True)
+                 options={"SLICE_BY": "id", "SLICES": str(MERGE_SLICES)}, if_not_exists=True)
     streams = StreamTables(spark)
     name = unique_name("status_versions")
     declare_status_stream(streams, name, landing_dir, latest_status_rows, LATEST_STATUS_DDL,
@@ -104,7 +103,7 @@ def latest_statuses(spark: SparkSession, landing_dir: str, table: str | None = N
     return scan_table(spark, table)
 
 
-def hour_start(ts) -> "F.Column":
+def hour_start(ts: Column) -> Column:
     """Start of the UTC hour holding a timestamp (independent of the session time zone)."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
@@ -125,33 +124,33 @@ def hashtag_firsts(messages: DataFrame, lateness: str = HASHTAG_LATENESS) -> Dat
     return tags.dropDuplicatesWithinWatermark(["id", "tag", "window_start"])
 
 
-def hashtag_hour_counts(spark: SparkSession, landing_dir: str, table: str | None = None,
-                        checkpoint: str | None = None, max_files_per_batch: int | None = None) -> DataFrame:
-    """Distinct messages per hashtag per UTC hour of creation, kept in a table keyed by (hour, tag).
+HASHTAG_SIGHTING_DDL = "id BIGINT, created_at TIMESTAMP, window_start TIMESTAMP, tag STRING"
+
+
+def count_hashtag_hours(sightings: DataFrame) -> DataFrame:
+    """Messages per (hour, tag) from first sightings: a decomposable count, combined map-side."""
+    return sightings.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("messages"))
 
-    Each micro-batch holds only first sightings (see :func:`hashtag_firsts`);
-    they are counted per hour and tag -- a decomposable count, combined
-    map-side -- and the counts are added to the stored ones.  The id of the
-    last merged batch is kept with the table, so a replayed batch adds
-    nothing.
+
+def hashtag_hour_counts(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
+                        checkpoint: str | None = None, max_files_per_batch: int | None = None) -> DataFrame:
+    """Distinct messages per hashtag per UTC hour of creation.
+
+    The stream keeps only first sightings of (message, tag, hour) -- see
+    :func:`hashtag_firsts` -- and drains them through the Parquet file sink,
+    whose commit log stores each micro-batch exactly once, also across
+    restarts.  The counts are an aggregate over the stored sightings; an
+    hour's count is final once the watermark has passed it.  No state or
+    table holds a per-tag set of ids.
     """
-    table = table or f"default.{unique_name('hashtag_hours')}"
-    create_table(spark, table, HASHTAG_HOUR_DDL, kind="column",
-                 options={"PARTITION_BY": "window_start, tag", "BUCKETS": str(MERGE_BUCKETS)},
-                 if_not_exists=True)
+    out_dir = out_dir or fresh_dir(spark, "hashtag_sightings")
     streams = StreamTables(spark)
     name = unique_name("status_hashtags")
-    streams.create(name, landing_dir, STATUS_MESSAGE_DDL, lambda df: df,
+    streams.create(name, landing_dir, STATUS_MESSAGE_DDL, hashtag_firsts,
                    options=_source_options(max_files_per_batch))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("messages"))
-        merge_nonempty(spark, table, counts, batch_id, ["window_start", "tag"], add=["messages"])
-
-    streams.drain_with(f"{name}_merge", name, merge, checkpoint or fresh_dir(spark, "checkpoint"),
-                       query=lambda: hashtag_firsts(streams.table(name)), output_mode="append")
+    streams.drain_to_path(name, out_dir, checkpoint or fresh_dir(spark, "checkpoint"))
     run_to_end(streams, [name])
-    return scan_table(spark, table)
+    return count_hashtag_hours(spark.read.schema(HASHTAG_SIGHTING_DDL).parquet(out_dir))
 
 
 # ---------------------------------------------------------------------------

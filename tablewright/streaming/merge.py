@@ -1,8 +1,16 @@
 """Merging micro-batches into a keyed table.
 
-Each batch is merged copy-on-write: the current version and the batch are
-combined, one row per key wins, and the result is written as a new data
-version of the (bucketed) table, after which the table is switched to it.
+Two table layouts are supported:
+
+* A sliced table (options ``SLICE_BY`` and ``SLICES``) keeps its rows in
+  hash slices of the key, one folder per slice.  A batch rewrites only the
+  slices its keys fall in: the stored rows of those slices and the batch are
+  combined, one row per key wins, and the result replaces just those slice
+  folders (dynamic partition overwrite).  The cost of a batch follows the
+  slices it touches, not the size of the table.
+* Any other table is merged copy-on-write: a whole new data version is
+  written and the table is switched to it.
+
 The id of the last merged batch is stored with the table, so a batch that is
 replayed after a failure changes nothing.
 """
@@ -14,8 +22,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.tables.catalog import switch_version, table_spec
-from tablewright.tables.writes import write_version
+from tablewright.session import shared_root
+from tablewright.tables.catalog import _save_spec, switch_version, table_spec
+from tablewright.tables.spec import SLICE_COLUMN, TableSpec
+from tablewright.tables.writes import slice_id, write_version
 
 
 def pick_one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,43 +39,75 @@ def pick_one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return rows.groupBy(*keys).agg(winner.alias("__w")).select("__w.*")
 
 
+def combine(current: DataFrame, batch: DataFrame, cols: Sequence[str], keys: Sequence[str],
+            order: Sequence[str] = (), add: Sequence[str] = ()) -> DataFrame:
+    """Stored rows and batch rows, one row per key, by the merge rule of :func:`merge_into`."""
+    if add:
+        sums = [F.sum(F.col(f"`{c}`")).cast(current.schema[c].dataType).alias(c) for c in add]
+        return (current.select(*cols).unionByName(batch.select(*cols))
+                .groupBy(*keys).agg(*sums).select(*cols))
+    both = (current.select(*cols, F.lit(1).alias("__new_loses"))
+            .unionByName(batch.select(*cols, F.lit(0).alias("__new_loses"))))
+    if order:
+        ranking = [*order, "__new_loses"]
+    else:
+        both = both.withColumn("__new_wins", 1 - F.col("__new_loses"))
+        ranking = ["__new_wins"]
+    return pick_one_per_key(both, keys, ranking).select(*cols)
+
+
 def merge_into(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, keys: Sequence[str],
                order: Sequence[str] = (), add: Sequence[str] = ()) -> bool:
     """Merge a batch into a keyed table; returns False when the batch was merged before.
 
-    With ``add``, those columns are summed per key (stored plus batch), for
-    counts kept up to date batch by batch.  Otherwise a row of the batch
-    replaces the stored row of its key when it is larger on ``order``; with
-    equal ``order`` values the stored row stays, and without ``order`` the
-    batch's row always wins.
+    With ``add``, those columns are summed per key (stored plus batch).
+    Otherwise a row of the batch replaces the stored row of its key when it
+    is larger on ``order``; with equal ``order`` values the stored row stays,
+    and without ``order`` the batch's row always wins.
     """
     spec = table_spec(spark, table)
     if batch_id <= spec.last_batch:
         return False
+    if spec.slices:
+        return _merge_slices(spark, spec, batch, batch_id, keys, order, add)
     current = spark.table(spec.quoted)
-    cols = current.columns
-    if add:
-        sums = [F.sum(F.col(f"`{c}`")).cast(current.schema[c].dataType).alias(c) for c in add]
-        merged = (current.select(*cols).unionByName(batch.select(*cols))
-                  .groupBy(*keys).agg(*sums).select(*cols))
-        new_version = spec.version + 1
-        write_version(spark, spec, merged, new_version)
-        switch_version(spark, spec, new_version, last_batch=batch_id)
-        return True
-    combined = (current.select(*cols, F.lit(1).alias("__new_loses"))
-                .unionByName(batch.select(*cols, F.lit(0).alias("__new_loses"))))
-    if order:
-        ranking = [*order, "__new_loses"]
-    else:
-        combined = combined.withColumn("__new_wins", 1 - F.col("__new_loses"))
-        ranking = ["__new_wins"]
-    merged = pick_one_per_key(combined, keys, ranking).select(*cols)
+    merged = combine(current, batch, current.columns, keys, order, add)
     new_version = spec.version + 1
     write_version(spark, spec, merged, new_version)
     switch_version(spark, spec, new_version, last_batch=batch_id)
     return True
 
 
+def _merge_slices(spark: SparkSession, spec: TableSpec, batch: DataFrame, batch_id: int,
+                  keys: Sequence[str], order: Sequence[str], add: Sequence[str]) -> bool:
+    stored = spark.table(spec.quoted)
+    visible = [c for c in stored.columns if c != SLICE_COLUMN]
+    batch = batch.select(*visible).withColumn(SLICE_COLUMN, slice_id(spec))
+    # At most SLICES values: the slice numbers this batch touches.
+    touched = [r[0] for r in batch.select(SLICE_COLUMN).distinct().collect()]
+    if not touched:
+        return False
+    current = stored.filter(F.col(SLICE_COLUMN).isin(touched))
+    merged = combine(current, batch, [*visible, SLICE_COLUMN], [*keys, SLICE_COLUMN], order, add)
+    # Spark will not overwrite a table in a job that also reads it; the
+    # checkpoint (in the shared checkpoint folder) ends the read first.
+    shared_root(spark)
+    merged = merged.repartition(F.col(SLICE_COLUMN)).checkpoint(eager=True)
+    # insertInto takes the overwrite mode from the session, not from writer
+    # options; it is set for this one (eager) write and then put back.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        merged.write.insertInto(spec.quoted, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
+    spark.catalog.refreshTable(spec.name)
+    spec.last_batch = batch_id
+    _save_spec(spark, spec)
+    return True
+
+
 def merge_nonempty(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, keys: Sequence[str],
                    order: Sequence[str] = (), add: Sequence[str] = ()) -> bool:
     """:func:`merge_into` for a micro-batch, skipping batches with no rows.
@@ -76,7 +118,7 @@ def merge_nonempty(spark: SparkSession, table: str, batch: DataFrame, batch_id:
     """
     batch = batch.persist()
     try:
-        if batch.isEmpty():
+        if not table_spec(spark, table).slices and batch.isEmpty():
             return False
         return merge_into(spark, table, batch, batch_id, keys, order, add)
     finally:

@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 
 from tablewright import fs
 from tablewright.session import shared_root
-from tablewright.tables.spec import KINDS, DEFAULT_KIND, Column, TableSpec, columns_from_schema, parse_options
+from tablewright.tables.spec import (
+    DEFAULT_KIND, KINDS, SLICE_COLUMN, Column, TableSpec, columns_from_schema, parse_options,
+)
 
 
 def default_store(spark: SparkSession) -> str:
@@ -160,15 +162,19 @@ def reattach_table(spark: SparkSession, name: str, store: str | None = None) ->
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """All rows of a table, by plain or schema-qualified name in any case."""
+    """All rows of a table, by plain or schema-qualified name in any case.
+
+    The hidden slice column of a sliced table is left out.
+    """
     db, table = resolve_name(spark, name)
-    return spark.table(f"`{db}`.`{table}`")
+    df = spark.table(f"`{db}`.`{table}`")
+    return df.drop(SLICE_COLUMN) if SLICE_COLUMN in df.columns else df
 
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """One row per column: position, column_name, data_type, nullable."""
     db, table = resolve_name(spark, name)
-    schema = spark.table(f"`{db}`.`{table}`").schema
+    schema = scan_table(spark, f"{db}.{table}").schema
     rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(schema.fields)]
     out = T.StructType([T.StructField("position", T.IntegerType(), False),
                         T.StructField("column_name", T.StringType(), False),

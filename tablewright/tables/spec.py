@@ -18,6 +18,9 @@ KINDS = ("column", "row")
 DEFAULT_KIND = "row"
 DEFAULT_BUCKETS = 8
 
+# Hidden partition column of a sliced table: the hash slice of its key.
+SLICE_COLUMN = "__slice"
+
 # Options that only describe the original store's in-memory layout.  They are
 # kept with the table for reference and change nothing about the stored rows.
 RECORDED_ONLY = ("COLUMN_BATCH_SIZE", "COLUMN_MAX_DELTA_ROWS", "REDUNDANCY", "PERSISTENT")
@@ -40,6 +43,8 @@ class TableSpec:
     buckets: int | None = None
     max_rows_per_file: int | None = None
     write_partitions: int | None = None
+    slice_columns: list[str] = field(default_factory=list)
+    slices: int | None = None
     options: dict[str, str] = field(default_factory=dict)
     root: str = ""
     version: int = 0
@@ -70,6 +75,8 @@ class TableSpec:
         parts = []
         for c in self.columns:
             parts.append(f"`{c.name}` {c.type}{'' if c.nullable else ' NOT NULL'}")
+        if self.slices:
+            parts.append(f"`{SLICE_COLUMN}` INT")
         return ", ".join(parts)
 
     def create_ddl(self, name: str | None = None, location: str | None = None,
@@ -79,6 +86,8 @@ class TableSpec:
                "USING parquet"]
         if self.max_rows_per_file:
             ddl.append(f"OPTIONS ('maxRecordsPerFile' '{int(self.max_rows_per_file)}')")
+        if self.slices:
+            ddl.append(f"PARTITIONED BY (`{SLICE_COLUMN}`)")
         if self.bucket_columns:
             keys = ", ".join(f"`{k}`" for k in self.bucket_columns)
             ddl.append(f"CLUSTERED BY ({keys}) INTO {int(self.buckets)} BUCKETS")
@@ -135,12 +144,14 @@ def parse_options(options: dict[str, str] | None, columns: list[Column]) -> dict
     ``BUCKETS`` is the bucket count, or without a key the number of files
     written per load; ``MAX_ROWS_PER_FILE`` caps the rows of a stored file;
     ``WRITE_PARTITIONS`` spreads a bucketed load over more writer tasks so a
-    hot bucket is written by several tasks.
+    hot bucket is written by several tasks.  ``SLICE_BY`` and ``SLICES``
+    store the table in hash slices of a key, one folder per slice, so a merge
+    can rewrite only the slices it touches.
     """
     opts = {str(k).strip().upper(): str(v).strip() for k, v in (options or {}).items()}
     by_lower = {c.name.lower(): c.name for c in columns}
     out: dict = {"bucket_columns": [], "buckets": None, "max_rows_per_file": None,
-                 "write_partitions": None, "options": opts}
+                 "write_partitions": None, "slice_columns": [], "slices": None, "options": opts}
     if opts.get("PARTITION_BY"):
         keys = []
         for part in opts["PARTITION_BY"].split(","):
@@ -151,6 +162,16 @@ def parse_options(options: dict[str, str] | None, columns: list[Column]) -> dict
                 raise ValueError(f"PARTITION_BY names unknown column {part.strip()!r}")
             keys.append(by_lower[key])
         out["bucket_columns"] = keys
+    if opts.get("SLICE_BY"):
+        keys = []
+        for part in opts["SLICE_BY"].split(","):
+            key = part.strip().lower()
+            if key and key not in by_lower:
+                raise ValueError(f"SLICE_BY names unknown column {part.strip()!r}")
+            if key:
+                keys.append(by_lower[key])
+        out["slice_columns"] = keys
+        out["slices"] = int(opts.get("SLICES", DEFAULT_BUCKETS))
     if opts.get("BUCKETS"):
         n = int(opts["BUCKETS"])
         if n < 1:

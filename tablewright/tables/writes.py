@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions.columns import parse_int32
 from tablewright.tables.catalog import create_table, resolve_name, table_exists, table_spec
-from tablewright.tables.spec import TableSpec
+from tablewright.tables.spec import SLICE_COLUMN, TableSpec
 
 # Rows of a hot bucket are spread over this many salt values when a load is
 # written by more tasks than there are buckets.
@@ -80,8 +80,23 @@ def distribute(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df
 
 
+def slice_id(spec: TableSpec) -> SparkColumn:
+    """The hash slice of a row of a sliced table."""
+    return F.pmod(F.hash(*[F.col(_q(k)) for k in spec.slice_columns]), F.lit(spec.slices))
+
+
+def with_slice(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the hidden slice column to rows shaped like the table's visible columns."""
+    if not spec.slices or SLICE_COLUMN in df.columns:
+        return df
+    return df.withColumn(SLICE_COLUMN, slice_id(spec)).repartition(F.col(SLICE_COLUMN))
+
+
 def prepare(spark: SparkSession, df: DataFrame, spec: TableSpec) -> DataFrame:
     target = spark.table(spec.quoted).schema
+    if spec.slices:
+        visible = T.StructType([f for f in target.fields if f.name != SLICE_COLUMN])
+        return with_slice(align(df, visible, spec), spec)
     return distribute(align(df, target, spec), spec)
 
 

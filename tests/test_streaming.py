@@ -124,6 +124,27 @@ def test_latest_version_merge_and_replay(spark):
     assert sorted(tuple(r) for r in scan_table(spark, table).collect()) == [(1, 1), (2, 5)]
 
 
+def test_sliced_merge_rewrites_only_touched_slices(spark):
+    table = f"default.{unique_name('sliced')}"
+    create_table(spark, table, "id BIGINT, v INT", options={"SLICE_BY": "id", "SLICES": "8"})
+    first = spark.range(200).selectExpr("id", "CAST(id % 7 AS INT) AS v")
+    assert merge_into(spark, table, first, 0, ["id"], ["v"])
+    files_before = {r.f for r in spark.table(table).select(F.input_file_name().alias("f")).collect()}
+    update = spark.createDataFrame([(3, 100), (4, -1), (500, 1)], "id bigint, v int")
+    assert merge_into(spark, table, update, 1, ["id"], ["v"])
+    assert not merge_into(spark, table, update.selectExpr("id", "v + 1000 AS v"), 1, ["id"], ["v"])
+    got = {r.id: r.v for r in scan_table(spark, table).collect()}
+    want = {i: i % 7 for i in range(200)}
+    want.update({3: 100, 500: 1})
+    assert got == want
+    assert scan_table(spark, table).columns == ["id", "v"]
+    files_after = {r.f for r in spark.table(table).select(F.input_file_name().alias("f")).collect()}
+    touched = {r[0] for r in spark.createDataFrame([(3,), (4,), (500,)], "id bigint")
+               .selectExpr("pmod(hash(id), 8)").collect()}
+    kept = {f for f in files_before if not any(f"__slice={s}/" in f for s in touched)}
+    assert kept and kept <= files_after
+
+
 def test_hashtag_hours_match_brute_force(spark):
     landing = fresh_dir(spark, "landing")
     rows = sorted(messages(1, 40), key=lambda r: r[2])
