@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import char_pad, delay_slot, int_to_text, text_to_int
 from tablewright.operators.aggregate import count_matching, count_rows, delay_histogram, sampled_share
-from tablewright.operators.select import project_columns, semi_join
+from tablewright.operators.select import lookup_by_key, project_columns, semi_join
 from tablewright.plans.common import fresh_table, job_store, read_input, spread, store_table
 from tablewright.sources.airline import ONTIME_DDL, ontime_quarantine, ontime_rows, parse_ontime_lines
 from tablewright.sources.files import read_parquet
@@ -140,6 +140,39 @@ def flights_with_file_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_table(spark, name)
 
 
+def busiest_origin(flights_df: DataFrame) -> str | None:
+    """The origin with the most flights (ties: the first in text order)."""
+    top = (flights_df.groupBy("origin").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.desc("n"), F.asc_nulls_last("origin")).limit(1).collect())
+    return top[0]["origin"] if top else None
+
+
+def origin_flights(spark: SparkSession, tables_dir: str, origin: str | None = None) -> DataFrame:
+    """Flights from one origin, looked up in the origin-bucketed table (one bucket's file read).
+
+    Without ``origin`` the busiest origin is used: the hub whose bucket holds
+    the most rows, the case where reading one bucket instead of all matters.
+    """
+    name = store_table(spark, flights(spark, tables_dir), fresh_table("flights_by_origin"),
+                       options={"PARTITION_BY": "origin", "BUCKETS": str(ORIGIN_BUCKETS)})
+    if origin is None:
+        origin = busiest_origin(scan_table(spark, name))
+    return lookup_by_key(spark, name, "origin", origin)
+
+
+def day_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights per day of month and arrival-delay band, from the day-bucketed table.
+
+    Grouping on the bucket column lets Spark aggregate each bucket where it
+    is stored: the plan has no shuffle.
+    """
+    name = store_table(spark, flights(spark, tables_dir), fresh_table("flights_by_day"),
+                       options={"PARTITION_BY": "day_of_month", "BUCKETS": str(DAY_BUCKETS)})
+    return (scan_table(spark, name)
+            .groupBy("day_of_month", delay_slot("arr_delay").alias("arr_delay_slot"))
+            .agg(F.count(F.lit(1)).alias("flights")))
+
+
 def day_bucket_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and distinct days stored in each of the 7 day-of-month buckets."""
     name = store_table(spark, flights(spark, tables_dir), fresh_table("flights_by_day"),
@@ -171,6 +204,19 @@ SELECT count(*) FILTER (WHERE arr_delay > 0) AS matching, count(*) AS total,
 FROM flight_ontime
 """
 
+# Flights from the busiest origin (ties: first origin in text order).
+ORIGIN_FLIGHTS_SQL = """
+SELECT * FROM flight_ontime
+WHERE origin = (SELECT origin FROM flight_ontime GROUP BY origin ORDER BY count(*) DESC, origin LIMIT 1)
+"""
+
+# Flights per day of month and delay band.
+DAY_DELAY_PROFILE_SQL = """
+SELECT day_of_month, CAST(abs(CAST(coalesce(arr_delay, 0) AS BIGINT)) // 10 AS INTEGER) AS arr_delay_slot,
+       count(*) AS flights
+FROM flight_ontime GROUP BY ALL
+"""
+
 # Carrier codes padded to six characters.
 PADDED_CARRIERS_SQL = "SELECT unique_carrier, rpad(unique_carrier, 6, ' ') AS carrier6 FROM flight_ontime"
 

@@ -28,6 +28,8 @@ CASES = [
     (airline.parquet_flights, airline.FLIGHTS_SQL),
     (airline.flights_by_origin, airline.FLIGHTS_SQL),
     (airline.flights_with_file_cap, airline.FLIGHTS_SQL),
+    (airline.origin_flights, airline.ORIGIN_FLIGHTS_SQL),
+    (airline.day_delay_profile, airline.DAY_DELAY_PROFILE_SQL),
     (keyed.create_from_schema_and_load, keyed.KEYED_ROWS_SQL),
     (keyed.row_table_counts, keyed.ROW_TABLE_COUNTS_SQL),
     (keyed.drop_and_reload_subset, keyed.KEY_ONE_SQL),
@@ -92,3 +94,20 @@ def test_late_share_estimate_is_exact_on_small_tables(spark, sf_small):
 def test_typed_orders_one_row_per_order(spark, odd_dir):
     df = order_csv.typed_orders(spark, odd_dir)
     assert df.count() == df.select("order_id").distinct().count()
+
+
+def test_day_profile_aggregates_buckets_in_place(spark, sf_small):
+    plan = airline.day_delay_profile(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_origin_lookup_reads_one_file(spark, sf_small):
+    df = airline.origin_flights(spark, sf_small)
+    df.collect()
+    files = []
+    it = df._jdf.queryExecution().executedPlan().collectLeaves().iterator()
+    while it.hasNext():
+        leaf = it.next()
+        if leaf.metrics().contains("numFiles"):
+            files.append(leaf.metrics().apply("numFiles").value())
+    assert files == [1]
