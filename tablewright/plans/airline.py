@@ -180,7 +180,7 @@ def day_bucket_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bucket_stats(spark, name)
 
 
-# Reference SQL (DuckDB dialect, over a view per input table) stating what each job returns.
+# Expected-result SQL (DuckDB dialect, over a view per input table) stating what each job returns.
 
 # Every flight record, unchanged.
 FLIGHTS_SQL = "SELECT * FROM flight_ontime"

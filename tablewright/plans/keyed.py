@@ -113,7 +113,7 @@ def csv_header_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_table(spark, name)
 
 
-# Reference SQL (DuckDB dialect, over a view per input table) stating what each job returns.
+# Expected-result SQL (DuckDB dialect, over a view per input table) stating what each job returns.
 
 # Every keyed row.
 KEYED_ROWS_SQL = "SELECT * FROM keyed_values"

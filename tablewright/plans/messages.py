@@ -28,5 +28,5 @@ def messages_keyless_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_table(spark, name)
 
 
-# Reference SQL (DuckDB dialect, over a view per input table): every message, unchanged.
+# Expected-result SQL (DuckDB dialect, over a view per input table): every message, unchanged.
 MESSAGES_SQL = "SELECT * FROM status_messages"

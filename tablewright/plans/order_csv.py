@@ -22,5 +22,5 @@ def lines_default_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_table(spark, name)
 
 
-# Reference SQL (DuckDB dialect, over a view per input table): every landed line, unchanged.
+# Expected-result SQL (DuckDB dialect, over a view per input table): every landed line, unchanged.
 ORDER_LINES_SQL = "SELECT * FROM order_csv_lines"

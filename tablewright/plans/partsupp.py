@@ -104,7 +104,7 @@ def remote_part_lookup(spark: SparkSession, tables_dir: str, part: int = 2) -> D
     return read_attached(reader, name.upper(), store, "ps_partkey", part).rows
 
 
-# Reference SQL (DuckDB dialect, over a view per input table) stating what each job returns.
+# Expected-result SQL (DuckDB dialect, over a view per input table) stating what each job returns.
 
 # Every offer, unchanged.
 OFFERS_SQL = "SELECT * FROM partsupp"

@@ -1,4 +1,4 @@
-"""Every job with reference SQL, against DuckDB over the same tables (small and odd)."""
+"""Every job with expected-result SQL, against DuckDB over the same tables (small and odd)."""
 
 import pytest
 
@@ -53,7 +53,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_job_matches_reference(spark, request, which, job, sql):
+def test_job_matches_expected_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_matches_sql(job(spark, tables_dir), sql, tables_dir)
 
