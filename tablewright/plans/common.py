@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import fresh_dir, unique_name
-from tablewright.tables import append, create_table, drop_table, scan_table
+from tablewright.tables import append, create_table, drop_table
 
 
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,5 +46,3 @@ def fresh_table(prefix: str, database: str = "default") -> str:
     return f"{database}.{unique_name(prefix)}"
 
 
-def stored_scan(spark: SparkSession, name: str) -> DataFrame:
-    return scan_table(spark, name)

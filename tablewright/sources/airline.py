@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.functions.columns import delay_slot
 from tablewright.sources.delimited import Field, LineLayout, accepted_rows, parse_lines, rejected_lines

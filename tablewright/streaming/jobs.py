@@ -8,7 +8,6 @@ checkpoint lets a later run continue where the last one ended.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

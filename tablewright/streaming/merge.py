@@ -3,11 +3,12 @@
 Two table layouts are supported:
 
 * A sliced table (options ``SLICE_BY`` and ``SLICES``) keeps its rows in
-  hash slices of the key, one folder per slice.  A batch rewrites only the
+  hash slices of the key, one partition per slice.  A batch rewrites only the
   slices its keys fall in: the stored rows of those slices and the batch are
-  combined, one row per key wins, and the result replaces just those slice
-  folders (dynamic partition overwrite).  The cost of a batch follows the
-  slices it touches, not the size of the table.
+  combined, one row per key wins, the result is written to new folders, and
+  just those partitions are pointed at them.  The cost of a batch follows the
+  slices it touches, not the size of the table; each slice switches
+  atomically and no file is deleted, so running readers keep working.
 * Any other table is merged copy-on-write: a whole new data version is
   written and the table is switched to it.
 
@@ -17,13 +18,13 @@ replayed after a failure changes nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.session import shared_root
-from tablewright.tables.catalog import _save_spec, switch_version, table_spec
+from tablewright.tables.catalog import _save_spec, point_slice, switch_version, table_slices, table_spec
 from tablewright.tables.spec import SLICE_COLUMN, TableSpec
 from tablewright.tables.writes import slice_id, write_version
 
@@ -84,24 +85,20 @@ def _merge_slices(spark: SparkSession, spec: TableSpec, batch: DataFrame, batch_
     visible = [c for c in stored.columns if c != SLICE_COLUMN]
     batch = batch.select(*visible).withColumn(SLICE_COLUMN, slice_id(spec))
     # At most SLICES values: the slice numbers this batch touches.
-    touched = [r[0] for r in batch.select(SLICE_COLUMN).distinct().collect()]
+    touched = sorted(r[0] for r in batch.select(SLICE_COLUMN).distinct().collect())
     if not touched:
         return False
     current = stored.filter(F.col(SLICE_COLUMN).isin(touched))
     merged = combine(current, batch, [*visible, SLICE_COLUMN], [*keys, SLICE_COLUMN], order, add)
-    # Spark will not overwrite a table in a job that also reads it; the
-    # checkpoint (in the shared checkpoint folder) ends the read first.
-    shared_root(spark)
-    merged = merged.repartition(F.col(SLICE_COLUMN)).checkpoint(eager=True)
-    # insertInto takes the overwrite mode from the session, not from writer
-    # options; it is set for this one (eager) write and then put back.
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        merged.write.insertInto(spec.quoted, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
+    # The touched slices are written afresh beside the table and the table's
+    # partitions are pointed at them; earlier files stay for running readers.
+    out = f"{spec.root}/slices/b{batch_id:09d}-{uuid.uuid4().hex[:8]}"
+    merged.repartition(F.col(SLICE_COLUMN)).write.partitionBy(SLICE_COLUMN).parquet(out)
+    existing = table_slices(spark, spec)
+    for k in touched:
+        location = f"{out}/{SLICE_COLUMN}={k}"
+        point_slice(spark, spec, k, location, existing)
+        spec.slice_locations[str(k)] = location
     spark.catalog.refreshTable(spec.name)
     spec.last_batch = batch_id
     _save_spec(spark, spec)

@@ -158,9 +158,30 @@ def reattach_table(spark: SparkSession, name: str, store: str | None = None) ->
     if not spark.catalog.tableExists(f"{db}.{table}"):
         _ensure_database(spark, db)
         spark.sql(spec.create_ddl(if_not_exists=True))
+        if spec.slices:
+            spark.sql(f"ALTER TABLE {spec.quoted} RECOVER PARTITIONS")
+            for k, location in spec.slice_locations.items():
+                point_slice(spark, spec, int(k), location)
     return spec
 
 
+def table_slices(spark: SparkSession, spec: TableSpec) -> set[int]:
+    """Slice numbers the catalog holds a partition for."""
+    rows = spark.sql(f"SHOW PARTITIONS {spec.quoted}").collect()
+    return {int(r[0].split("=", 1)[1]) for r in rows}
+
+
+def point_slice(spark: SparkSession, spec: TableSpec, slice_no: int, location: str,
+                existing: set[int] | None = None) -> None:
+    """Make one slice of a sliced table read from ``location`` (adding it if new)."""
+    existing = table_slices(spark, spec) if existing is None else existing
+    part = f"PARTITION (`{SLICE_COLUMN}` = {int(slice_no)})"
+    if slice_no in existing:
+        spark.sql(f"ALTER TABLE {spec.quoted} {part} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"ALTER TABLE {spec.quoted} ADD {part} LOCATION '{location}'")
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """All rows of a table, by plain or schema-qualified name in any case.
 

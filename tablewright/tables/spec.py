@@ -45,6 +45,7 @@ class TableSpec:
     write_partitions: int | None = None
     slice_columns: list[str] = field(default_factory=list)
     slices: int | None = None
+    slice_locations: dict[str, str] = field(default_factory=dict)
     options: dict[str, str] = field(default_factory=dict)
     root: str = ""
     version: int = 0

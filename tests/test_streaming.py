@@ -12,7 +12,7 @@ from tablewright.streaming.jobs import (
 )
 from tablewright.streaming.merge import merge_into
 from tablewright.streaming.tables import StreamTables
-from tablewright.tables import create_table, scan_table
+from tablewright.tables import create_table, detach_table, reattach_table, scan_table, table_spec
 from tests.helpers import as_multiset
 
 T0 = dt.datetime(2017, 11, 3, 10, 15)
@@ -143,6 +143,10 @@ def test_sliced_merge_rewrites_only_touched_slices(spark):
                .selectExpr("pmod(hash(id), 8)").collect()}
     kept = {f for f in files_before if not any(f"__slice={s}/" in f for s in touched)}
     assert kept and kept <= files_after
+    spec = table_spec(spark, table)
+    detach_table(spark, table)
+    reattach_table(spark, table, store=spec.root.rsplit("/", 2)[0])
+    assert {r.id: r.v for r in scan_table(spark, table).collect()} == want
 
 
 def test_hashtag_hours_match_brute_force(spark):
