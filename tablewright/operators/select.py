@@ -11,8 +11,9 @@ from tablewright.tables.catalog import resolve_name, table_spec
 from tablewright.tables.maintenance import BUCKET_IN_FILE_NAME
 
 # Largest number of distinct keys sent to every task as a broadcast set in a
-# semi-join; above it the join shuffles both sides on the key instead.
-BROADCAST_KEYS_MAX = 2_000_000
+# semi-join (about 64 MB for 64-character keys); above it the join shuffles
+# both sides on the key instead.
+BROADCAST_KEYS_MAX = 1_000_000
 
 
 def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -191,6 +191,11 @@ class OntimeTextStream:
     is read whole, split into numbered lines, parsed and stored with its
     outcome, partitioned by status.  The file source's log makes a file that
     was processed before a stop not be read again after a restart.
+
+    Reading a file whole is what gives exact line numbers and keeps carriage
+    returns; it also means one task holds one file, so landed files should
+    stay well below the 2 GB a single text value can hold (split larger
+    exports upstream).  Many files are read in parallel.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,

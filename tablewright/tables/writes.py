@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,8 +217,14 @@ def append_with_quarantine(spark: SparkSession, df: DataFrame, name: str, quaran
 
     The quarantine table (created on first use) holds the input columns and
     the reason.  Both writes are all-or-nothing loads of the write path.
+    The input is persisted while both loads read it, so it is read and
+    judged once (and recomputed only for the parts of a lost executor).
     """
     spec = table_spec(spark, name)
-    good, bad = split_castable(df, spark.table(spec.quoted).schema)
-    append(spark, good, name)
-    append(spark, bad, quarantine, create=True, kind="row")
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = split_castable(df, spark.table(spec.quoted).schema)
+        append(spark, good, name)
+        append(spark, bad, quarantine, create=True, kind="row")
+    finally:
+        df.unpersist()
