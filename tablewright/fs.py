@@ -74,3 +74,13 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
         if status.isFile() and not name.startswith((".", "_")) and name.endswith(suffix):
             out.append(str(status.getPath().toString()))
     return sorted(out)
+
+
+def total_size(spark: SparkSession, paths: list[str]) -> int:
+    """Bytes stored under the given files or folders (a listing, no data read)."""
+    total = 0
+    for path in paths:
+        fs, hpath = _path(spark, path)
+        if fs.exists(hpath):
+            total += int(fs.getContentSummary(hpath).getLength())
+    return total

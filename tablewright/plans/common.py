@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright import fs
 from tablewright.session import fresh_dir, unique_name
 from tablewright.tables import append, create_table, drop_table
 
@@ -24,6 +25,21 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def buckets_for(df: DataFrame, bytes_per_bucket: int = 1 << 30, minimum: int = 8,
+                maximum: int = 32_768) -> int:
+    """A bucket count for storing ``df``: about ``bytes_per_bucket`` of input per bucket.
+
+    The size is the input files' size on disk (a listing, no data read); the
+    count is rounded up to a power of two and kept between ``minimum`` and
+    ``maximum``.  Small inputs get the minimum; 100 TB gets the maximum, so
+    a load writes tens of thousands of files of a few GB each (and
+    ``WRITE_PARTITIONS`` splits a hot bucket over more writers).
+    """
+    size = fs.total_size(df.sparkSession, list(df.inputFiles()))
+    n = min(maximum, max(minimum, -(-size // bytes_per_bucket)))
+    return 1 << (int(n) - 1).bit_length()
+
+
 def job_store(spark: SparkSession) -> str:
     """A fresh table store for one job run."""
     return fresh_dir(spark, "store")
