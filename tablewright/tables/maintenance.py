@@ -24,7 +24,7 @@ def compact(spark: SparkSession, name: str) -> int:
     spec = table_spec(spark, name)
     current = spark.read.schema(spark.table(spec.quoted).schema).parquet(spec.location)
     new_version = spec.version + 1
-    write_version(spark, spec, current, new_version)
+    write_version(spark, spec, current, new_version, one_file_per_bucket=True)
     switch_version(spark, spec, new_version)
     return new_version
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright import fs
 from tablewright.functions.columns import parse_int32
 from tablewright.tables.catalog import create_table, resolve_name, table_exists, table_spec
 from tablewright.tables.spec import SLICE_COLUMN, TableSpec
@@ -26,6 +27,10 @@ from tablewright.tables.spec import SLICE_COLUMN, TableSpec
 # written by more tasks than there are buckets.
 _SALT_RANGE = 1024
 
+# Input bytes per writer task above which a bucketed load is spread over
+# more tasks than buckets.
+WRITE_BYTES_PER_TASK = 512 * 1024 * 1024
+
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -59,21 +64,30 @@ def bucket_id(spec: TableSpec) -> SparkColumn:
     return F.pmod(F.hash(*[F.col(_q(k)) for k in spec.bucket_columns]), F.lit(spec.buckets))
 
 
+def auto_write_partitions(df: DataFrame, bytes_per_task: int | None = None) -> int:
+    """Writer tasks for a load: its input files' size over ``bytes_per_task`` (a listing only)."""
+    size = fs.total_size(df.sparkSession, list(df.inputFiles()))
+    return int(-(-size // (bytes_per_task or WRITE_BYTES_PER_TASK)))
+
+
 def distribute(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Lay rows out so that each writer task writes few, large files.
 
     A keyed table is hash-partitioned on its bucket columns into as many
-    tasks as buckets, so each load writes one file per bucket.  With
-    ``WRITE_PARTITIONS`` above the bucket count, rows are range-partitioned on
-    (bucket, salt) instead: a hot bucket is then split across several writer
-    tasks while a quiet one still lands in one or two files.  A keyless table
-    with ``BUCKETS n`` is spread evenly over n tasks.
+    tasks as buckets, so a load writes one file per bucket.  When there are
+    more writer tasks than buckets -- ``WRITE_PARTITIONS``, or, without it, a
+    load whose input is larger than ``WRITE_BYTES_PER_TASK`` per bucket --
+    rows are range-partitioned on (bucket, salt) instead: a hot bucket (even
+    a single key holding a third of the rows) is split across several
+    writer tasks while a quiet one still lands in one or two files.  A
+    keyless table with ``BUCKETS n`` is spread evenly over n tasks.
     """
     if spec.bucket_columns:
-        if spec.write_partitions and spec.write_partitions > spec.buckets:
+        tasks = spec.write_partitions or auto_write_partitions(df)
+        if tasks > spec.buckets:
             salt = F.pmod(F.xxhash64(*[F.col(_q(c)) for c in df.columns]), F.lit(_SALT_RANGE))
             return (df.withColumn("__bucket", bucket_id(spec)).withColumn("__salt", salt)
-                    .repartitionByRange(spec.write_partitions, "__bucket", "__salt")
+                    .repartitionByRange(tasks, "__bucket", "__salt")
                     .drop("__bucket", "__salt"))
         return df.repartition(spec.buckets, *[F.col(_q(k)) for k in spec.bucket_columns])
     if spec.buckets:
@@ -154,11 +168,13 @@ def insert_values(spark: SparkSession, name: str, values_sql: str,
     append(spark, given.select(*cols), name)
 
 
-def write_version(spark: SparkSession, spec: TableSpec, df: DataFrame, version: int) -> str:
+def write_version(spark: SparkSession, spec: TableSpec, df: DataFrame, version: int,
+                  one_file_per_bucket: bool = False) -> str:
     """Write rows as a new data version of a table, bucketed like the table.
 
     The rows go through a staging table that has the same definition and the
-    new version's location; the table itself is not touched.
+    new version's location; the table itself is not touched.  With
+    ``one_file_per_bucket`` each bucket is written by exactly one task.
     """
     db, _ = resolve_name(spark, spec.name)
     staging = f"`{db}`.`{spec.table}__v{version:05d}_{uuid.uuid4().hex[:6]}`"
@@ -166,7 +182,12 @@ def write_version(spark: SparkSession, spec: TableSpec, df: DataFrame, version:
     spark.sql(spec.create_ddl(name=staging, location=location))
     try:
         target = spark.table(spec.quoted).schema
-        distribute(align(df, target, spec), spec).write.insertInto(staging)
+        aligned = align(df, target, spec)
+        if one_file_per_bucket and spec.bucket_columns:
+            laid_out = aligned.repartition(spec.buckets, *[F.col(_q(k)) for k in spec.bucket_columns])
+        else:
+            laid_out = distribute(aligned, spec)
+        laid_out.write.insertInto(staging)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
     return location

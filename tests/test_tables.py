@@ -258,3 +258,18 @@ def test_cast_split_quarantines_bad_text(spark, scratch):
     assert sorted(r.key1 for r in bad.collect()) == [5, 6, 7]
     append_with_quarantine(spark, src, t, q)
     assert scan_table(spark, t).count() == 5 and scan_table(spark, q).count() == 3
+
+
+def test_large_loads_spread_hot_buckets_automatically(spark, scratch, monkeypatch):
+    from tablewright.tables import writes
+    t = name()
+    create_table(spark, t, "k INT, v INT", options={"PARTITION_BY": "k", "BUCKETS": "2"}, store=scratch)
+    src = f"{scratch}/src"
+    spark.range(6000).selectExpr("CAST(CASE WHEN id % 3 = 0 THEN id ELSE 1 END AS INT) AS k",
+                                 "CAST(id AS INT) AS v").write.parquet(src)
+    monkeypatch.setattr(writes, "WRITE_BYTES_PER_TASK", 1024)
+    append(spark, spark.read.parquet(src), t)
+    files = stored_files(spark, t).collect()
+    assert len(files) > 2 and sum(f.rows for f in files) == 6000
+    hot = spark.createDataFrame([(1,)], "k int").selectExpr("pmod(hash(k), 2)").first()[0]
+    assert sum(1 for f in files if f.bucket == hot) > 1
