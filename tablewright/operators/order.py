@@ -12,19 +12,26 @@ from tablewright.session import shared_root
 
 
 def order_chain(events: DataFrame, cutoff: str, source: str, tag: str, tag_column: str = "srcfl",
-                root: str = "glb_root_order_id", date: str = "trd_date", source_column: str = "src_sys") -> DataFrame:
+                root: str = "glb_root_order_id", date: str = "trd_date", source_column: str = "src_sys",
+                tiebreak: str | None = None) -> DataFrame:
     """Every event, on or after ``cutoff``, of each root order that has an event from ``source`` then.
 
     This is ``SELECT tag, * FROM e WHERE date >= cutoff AND root IN (SELECT
     root FROM e WHERE date >= cutoff AND source = source) ORDER BY root,
     date``.  Comparisons are exact text.  Output rows keep the input's
     multiplicity; a root that qualifies many times does not multiply them.
+
+    ``tiebreak`` (say, an event id) is sorted on last: the order stays by
+    root and date, and the range partitioning of the sort can then split a
+    hot root's events of one date over several tasks.
     """
     period = on_or_after(events, date, cutoff)
     roots = period.filter(F.col(source_column) == F.lit(source)).select(root)
     chain = semi_join(period, roots, root)
-    return literal_star(chain, tag_column, tag).orderBy(F.col(root).asc_nulls_first(),
-                                                        F.col(date).asc_nulls_first())
+    order = [F.col(root).asc_nulls_first(), F.col(date).asc_nulls_first()]
+    if tiebreak:
+        order.append(F.col(tiebreak).asc_nulls_first())
+    return literal_star(chain, tag_column, tag).orderBy(*order)
 
 
 def numbered_sort(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None,
