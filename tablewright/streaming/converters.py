@@ -8,10 +8,12 @@ DataFrames and keep the work in the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import udtf
 
 from tablewright.functions.columns import hashtags_joined
 
@@ -65,3 +67,28 @@ def hashtag_rows(messages: DataFrame) -> DataFrame:
         F.posexplode(F.col("entities.hashtags")).alias("pos", "h"))
     return exploded.select("id", (F.col("pos") + 1).cast("int").alias("position"),
                            F.col("h.text").alias("tag"), "lang")
+
+
+def python_converter(spark, handler: type, arguments: Sequence[str], return_type: str,
+                     use_arrow: bool = True) -> Converter:
+    """A converter from user Python code: a class whose ``eval(self, *values)`` yields rows.
+
+    Each message's ``arguments`` (column expressions) are passed to
+    ``eval``, which may yield zero, one or many tuples shaped like
+    ``return_type``.  The class runs as a Python table function joined
+    laterally to the messages, so it works on batch and streaming DataFrames
+    alike; rows move to Python in Arrow batches.  Converters written with
+    Spark's functions (like :func:`status_rows`) stay in the JVM and are the
+    faster choice wherever they can express the conversion.
+    """
+    function = udtf(handler, returnType=return_type, useArrow=use_arrow)
+    name = f"convert_{uuid.uuid4().hex[:10]}"
+    spark.udtf.register(name, function)
+
+    def convert(messages: DataFrame) -> DataFrame:
+        view = f"messages_{uuid.uuid4().hex[:10]}"
+        messages.createOrReplaceTempView(view)
+        return messages.sparkSession.sql(
+            f"SELECT c.* FROM {view}, LATERAL {name}({', '.join(arguments)}) AS c")
+
+    return convert

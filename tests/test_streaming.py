@@ -183,3 +183,24 @@ def test_landed_text_stream_equals_batch_load(spark, sf_small):
     want = ontime_rows(parse_ontime_lines(lines))
     assert as_multiset(stream.accepted().collect()) == as_multiset(want.collect())
     assert stream.rejected().count() == parse_ontime_lines(lines).filter("status = 'rejected'").count()
+
+
+class HashtagSplitter:
+    """User code for the test: one row per hashtag, positions from 1."""
+
+    def eval(self, id_, lang, tags):
+        for i, tag in enumerate(tags or []):
+            yield id_, i + 1, None if tag is None else tag["text"], lang
+
+
+def test_python_converter_on_a_stream(spark):
+    from tablewright.streaming.converters import python_converter
+    landing = fresh_dir(spark, "landing")
+    rows = messages()
+    land(spark, landing, rows)
+    converter = python_converter(spark, HashtagSplitter, ["id", "user.lang", "entities.hashtags"],
+                                 "id BIGINT, position INT, tag STRING, lang STRING")
+    got = ingest_statuses(spark, landing, converter=converter,
+                          schema="id BIGINT, position INT, tag STRING, lang STRING")
+    want = hashtag_rows(spark.createDataFrame(rows, STATUS_MESSAGE_DDL)).collect()
+    assert as_multiset(got.collect()) == as_multiset(want)
