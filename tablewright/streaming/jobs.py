@@ -60,26 +60,28 @@ def run_to_end(streams: StreamTables, drop: list[str] = ()) -> None:
 
 def ingest_statuses(spark: SparkSession, landing_dir: str, interval_seconds: float | None = None,
                     where=None, converter: Converter = status_rows, schema: str = STATUS_ROW_DDL,
-                    sql: str | None = None, sql_schema: str | None = None) -> DataFrame:
+                    sql: str | None = None, sql_schema: str | None = None,
+                    state_partitions: int | None = None) -> DataFrame:
     """Convert landed status messages through a stream table and drain them into a stored table.
 
     With ``sql`` (which may name the stream table as ``{table}``) the drained
     stream is that query over the stream table instead of the table itself.
     """
-    streams = StreamTables(spark)
+    streams = StreamTables(spark, state_partitions)
     if interval_seconds:
         streams.init(interval_seconds)
     name = unique_name("status_stream")
     declare_status_stream(streams, name, landing_dir, converter, schema, where)
     out = fresh_dir(spark, "status_rows")
-    query = (lambda: spark.sql(sql.format(table=name))) if sql else None
+    query = (lambda: streams.spark.sql(sql.format(table=name))) if sql else None
     streams.drain_to_path(name, out, fresh_dir(spark, "checkpoint"), query=query)
     run_to_end(streams, [name])
     return path_table(spark, sql_schema or schema, out)
 
 
 def latest_statuses(spark: SparkSession, landing_dir: str, table: str | None = None,
-                    checkpoint: str | None = None, max_files_per_batch: int | None = None) -> DataFrame:
+                    checkpoint: str | None = None, max_files_per_batch: int | None = None,
+                    state_partitions: int | None = None) -> DataFrame:
     """Keep one current row per message id while re-deliveries stream in.
 
     Each micro-batch is merged into a table sliced on ``id``, rewriting only
@@ -89,7 +91,7 @@ def latest_statuses(spark: SparkSession, landing_dir: str, table: str | None = N
     table = table or f"default.{unique_name('status_latest')}"
     create_table(spark, table, LATEST_STATUS_DDL, kind="column",
                  options={"SLICE_BY": "id", "SLICES": str(MERGE_SLICES)}, if_not_exists=True)
-    streams = StreamTables(spark)
+    streams = StreamTables(spark, state_partitions)
     name = unique_name("status_versions")
     declare_status_stream(streams, name, landing_dir, latest_status_rows, LATEST_STATUS_DDL,
                           max_files_per_batch=max_files_per_batch)
@@ -132,7 +134,8 @@ def count_hashtag_hours(sightings: DataFrame) -> DataFrame:
 
 
 def hashtag_hour_counts(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
-                        checkpoint: str | None = None, max_files_per_batch: int | None = None) -> DataFrame:
+                        checkpoint: str | None = None, max_files_per_batch: int | None = None,
+                        state_partitions: int | None = None) -> DataFrame:
     """Distinct messages per hashtag per UTC hour of creation.
 
     The stream keeps only first sightings of (message, tag, hour) -- see
@@ -143,7 +146,7 @@ def hashtag_hour_counts(spark: SparkSession, landing_dir: str, out_dir: str | No
     table holds a per-tag set of ids.
     """
     out_dir = out_dir or fresh_dir(spark, "hashtag_sightings")
-    streams = StreamTables(spark)
+    streams = StreamTables(spark, state_partitions)
     name = unique_name("status_hashtags")
     streams.create(name, landing_dir, STATUS_MESSAGE_DDL, hashtag_firsts,
                    options=_source_options(max_files_per_batch))
@@ -199,10 +202,10 @@ class OntimeTextStream:
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                 interval_seconds: float | None = None):
+                 interval_seconds: float | None = None, state_partitions: int | None = None):
         self.spark = spark
         self.out_dir = out_dir
-        self.streams = StreamTables(spark)
+        self.streams = StreamTables(spark, state_partitions)
         if interval_seconds:
             self.streams.init(interval_seconds)
         self.name = unique_name("ontime_text")

@@ -41,9 +41,19 @@ class Drain:
 
 
 class StreamTables:
-    """Stream tables of one session, with a shared micro-batch interval."""
-
-    def __init__(self, spark: SparkSession):
+    """Stream tables of one session, with a shared micro-batch interval.
+
+    ``state_partitions`` fixes the number of partitions of stateful stream
+    operators (de-duplication, aggregation).  A checkpoint keeps that number
+    for good, so it is worth choosing for the cluster: the streams then run
+    in a child session with that setting, leaving the caller's session as it
+    is (temporary views of stream tables live in :attr:`spark`).
+    """
+
+    def __init__(self, spark: SparkSession, state_partitions: int | None = None):
+        if state_partitions:
+            spark = spark.newSession()
+            spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
         self.spark = spark
         self.interval_seconds: float | None = None
         self._defs: dict[str, DataFrame] = {}
