@@ -22,6 +22,9 @@ def compact(spark: SparkSession, name: str) -> int:
     the new version number.
     """
     spec = table_spec(spark, name)
+    if spec.slices:
+        raise ValueError(f"{spec.name} is sliced: merges rewrite each touched slice as one "
+                         "file per slice, so there is nothing to compact")
     current = spark.read.schema(spark.table(spec.quoted).schema).parquet(spec.location)
     new_version = spec.version + 1
     write_version(spark, spec, current, new_version, one_file_per_bucket=True)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tablewright.session import fresh_dir, unique_name
@@ -13,6 +15,7 @@ from tablewright.streaming.jobs import (
 from tablewright.streaming.merge import merge_into
 from tablewright.streaming.tables import StreamTables
 from tablewright.tables import create_table, detach_table, reattach_table, scan_table, table_spec
+from tablewright.tables.maintenance import compact
 from tests.helpers import as_multiset
 
 T0 = dt.datetime(2017, 11, 3, 10, 15)
@@ -144,6 +147,8 @@ def test_sliced_merge_rewrites_only_touched_slices(spark):
     kept = {f for f in files_before if not any(f"__slice={s}/" in f for s in touched)}
     assert kept and kept <= files_after
     spec = table_spec(spark, table)
+    with pytest.raises(ValueError, match="sliced"):
+        compact(spark, table)
     detach_table(spark, table)
     reattach_table(spark, table, store=spec.root.rsplit("/", 2)[0])
     assert {r.id: r.v for r in scan_table(spark, table).collect()} == want
