@@ -273,3 +273,15 @@ def test_large_loads_spread_hot_buckets_automatically(spark, scratch, monkeypatc
     assert len(files) > 2 and sum(f.rows for f in files) == 6000
     hot = spark.createDataFrame([(1,)], "k int").selectExpr("pmod(hash(k), 2)").first()[0]
     assert sum(1 for f in files if f.bucket == hot) > 1
+
+
+def test_create_on_write_then_append_again(spark, scratch, sf_small):
+    src = spark.read.parquet(f"{sf_small}/status_messages.parquet")
+    t = name("on_write")
+    append(spark, src, t, create=True)
+    schema = scan_table(spark, t).schema
+    append(spark, src, t, create=True)
+    assert scan_table(spark, t).schema == schema == src.schema
+    doubled = src.unionAll(src)
+    assert scan_table(spark, t).exceptAll(doubled).count() == 0
+    assert doubled.exceptAll(scan_table(spark, t)).count() == 0
