@@ -128,14 +128,28 @@ def hashtag_firsts(messages: DataFrame, lateness: str = HASHTAG_LATENESS) -> Dat
 HASHTAG_SIGHTING_DDL = "id BIGINT, created_at TIMESTAMP, window_start TIMESTAMP, tag STRING"
 
 
-def count_hashtag_hours(sightings: DataFrame) -> DataFrame:
-    """Messages per (hour, tag) from first sightings: a decomposable count, combined map-side."""
-    return sightings.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("messages"))
+def count_hashtag_hours(sightings: DataFrame, closed_only: bool = False,
+                        lateness: str = HASHTAG_LATENESS) -> DataFrame:
+    """Messages per (hour, tag) from first sightings: a decomposable count, combined map-side.
+
+    With ``closed_only`` only hours the watermark has passed are returned
+    (hour end <= latest creation time among the sightings minus
+    ``lateness``): their counts are final, as a windowed stream would emit
+    them when they close.  Messages without tags leave no sighting, so this
+    cut can only be later than the stream's own watermark, never earlier.
+    """
+    counts = sightings.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("messages"))
+    if not closed_only:
+        return counts
+    watermark = sightings.agg((F.max("created_at") - F.expr(f"INTERVAL {lateness}")).alias("wm"))
+    closed = counts.crossJoin(F.broadcast(watermark)).filter(
+        F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.col("wm"))
+    return closed.drop("wm")
 
 
 def hashtag_hour_counts(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
                         checkpoint: str | None = None, max_files_per_batch: int | None = None,
-                        state_partitions: int | None = None) -> DataFrame:
+                        state_partitions: int | None = None, closed_only: bool = False) -> DataFrame:
     """Distinct messages per hashtag per UTC hour of creation.
 
     The stream keeps only first sightings of (message, tag, hour) -- see
@@ -152,7 +166,7 @@ def hashtag_hour_counts(spark: SparkSession, landing_dir: str, out_dir: str | No
                    options=_source_options(max_files_per_batch))
     streams.drain_to_path(name, out_dir, checkpoint or fresh_dir(spark, "checkpoint"))
     run_to_end(streams, [name])
-    return count_hashtag_hours(spark.read.schema(HASHTAG_SIGHTING_DDL).parquet(out_dir))
+    return count_hashtag_hours(spark.read.schema(HASHTAG_SIGHTING_DDL).parquet(out_dir), closed_only)
 
 
 # ---------------------------------------------------------------------------

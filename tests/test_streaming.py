@@ -167,6 +167,10 @@ def test_hashtag_hours_match_brute_force(spark):
             seen.setdefault((hour, h["text"]), set()).add(r[0])
     assert sorted((r.window_start, r.tag, r.messages) for r in got) == sorted(
         (k[0], k[1], len(v)) for k, v in seen.items())
+    closed = hashtag_hour_counts(spark, landing, closed_only=True).collect()
+    wm = max(r[1] for r in rows if r[6] and r[6]["hashtags"]) - dt.timedelta(hours=12)
+    assert sorted((r.window_start, r.tag, r.messages) for r in closed) == sorted(
+        (k[0], k[1], len(v)) for k, v in seen.items() if k[0] + dt.timedelta(hours=1) <= wm)
 
 
 def test_landed_text_stream_equals_batch_load(spark, sf_small):
