@@ -141,10 +141,10 @@ def count_hashtag_hours(sightings: DataFrame, closed_only: bool = False,
     counts = sightings.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("messages"))
     if not closed_only:
         return counts
-    watermark = sightings.agg((F.max("created_at") - F.expr(f"INTERVAL {lateness}")).alias("wm"))
-    closed = counts.crossJoin(F.broadcast(watermark)).filter(
-        F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.col("wm"))
-    return closed.drop("wm")
+    watermark = sightings.agg((F.max("created_at") - F.expr(f"INTERVAL {lateness}")).alias("wm")).first()["wm"]
+    if watermark is None:
+        return counts.limit(0)
+    return counts.filter(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(watermark))
 
 
 def hashtag_hour_counts(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
