@@ -29,7 +29,7 @@ def create_from_schema_and_load(spark: SparkSession, tables_dir: str) -> DataFra
     name = fresh_table("keyed_column")
     create_table(spark, name, src.schema, kind="column",
                  options={"partition_by": " key1 ", "Buckets": " 8 "}, store=job_store(spark))
-    if scan_table(spark, name).limit(1).count() != 0:
+    if not scan_table(spark, name).isEmpty():
         raise AssertionError("a new table must be empty")
     append(spark, src, name)
     return scan_table(spark, name)

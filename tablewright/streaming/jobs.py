@@ -143,7 +143,7 @@ def count_hashtag_hours(sightings: DataFrame, closed_only: bool = False,
         return counts
     watermark = sightings.agg((F.max("created_at") - F.expr(f"INTERVAL {lateness}")).alias("wm")).first()["wm"]
     if watermark is None:
-        return counts.limit(0)
+        return counts.filter(F.lit(False))
     return counts.filter(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(watermark))
 
 
