@@ -12,6 +12,7 @@ from tablewright.sources.order_csv import parse_order_lines
 from tablewright.tables import scan_table
 from tests.helpers import as_multiset
 
+# Values made up for the test: empty, NULL, quotes, separators, line breaks, padding.
 AWKWARD = [
     (1, "", None, "  padded  "), (2, None, 'a,"b"', "line\nbreak"), (3, "NULL", "\\N", " "),
     (4, "'single'", "tab\there", "crlf\r\nend"), (-5, "ünïcödé 😀", "", None), (None, None, None, None),

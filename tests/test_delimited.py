@@ -5,6 +5,7 @@ import re
 from tablewright.sources.airline import ONTIME_FIELDS, ontime_quarantine, ontime_rows, parse_ontime_lines
 from tests.helpers import as_multiset
 
+# A header and a well-formed line, made up for the test.
 HEADER = ",".join(["Year", "Month", "DayofMonth"] + ["x"] * 26)
 GOOD = "2015,1,2,5,1017,1022,1614,1615,ZB,5791,N632SH,357,353,331,-1,-5,ZLA,FQP,2798,22,4,0,NA,0,NA,NA,NA,NA,NA"
 
@@ -43,6 +44,7 @@ def brute_force(lines):
 
 
 def test_odd_lines_match_brute_force(spark):
+    # Lines made up for the test, most of them deliberately broken.
     bad_lines = [
         GOOD, GOOD + "\r", GOOD + "\r\r", "", "   ", "\r", HEADER, HEADER + "\r",
         GOOD.replace(",-1,", ", -1 ,"), GOOD.replace(",-1,", ",+3,"), GOOD.replace(",-1,", ",3x,"),
