@@ -23,7 +23,7 @@ def _text(c: Column) -> Column:
 
 
 def _utc_ts(c: Column) -> Column:
-    return F.when(c != "", F.to_timestamp(F.concat(c, F.lit("Z")), _TS_FORMAT))
+    return F.when(c != "", F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(_TS_FORMAT)))
 
 
 def parse_order_lines(lines: DataFrame, line_col: str = "line", line_no_col: str = "line_no") -> DataFrame:
@@ -31,19 +31,21 @@ def parse_order_lines(lines: DataFrame, line_col: str = "line", line_no_col: str
 
     Fields follow CSV quoting with ``""`` as an escaped quote; empty fields
     are NULL while the text ``NULL`` stays text; text keeps leading zeros.
+    A number or date field that does not parse (``NULL`` included) is NULL,
+    whatever the session's ANSI setting.
     """
     body = lines.filter(F.col(line_no_col) > 1)
     rec = F.from_csv(F.col(line_col), _RAW_SCHEMA, _CSV_OPTIONS)
     r = body.select(rec.alias("r")).select("r.*")
     return r.select(
-        F.col("OrderID").cast("bigint").alias("order_id"),
+        F.col("OrderID").try_cast("bigint").alias("order_id"),
         _text(F.col("CustomerID")).alias("customer_id"),
-        _text(F.col("EmployeeID")).cast("int").alias("employee_id"),
+        _text(F.col("EmployeeID")).try_cast("int").alias("employee_id"),
         _utc_ts(F.col("OrderDate")).alias("order_date"),
         _utc_ts(F.col("RequiredDate")).alias("required_date"),
         _utc_ts(F.col("ShippedDate")).alias("shipped_date"),
-        _text(F.col("ShipVia")).cast("int").alias("ship_via"),
-        _text(F.col("Freight")).cast("decimal(10,2)").alias("freight"),
+        _text(F.col("ShipVia")).try_cast("int").alias("ship_via"),
+        _text(F.col("Freight")).try_cast("decimal(10,2)").alias("freight"),
         _text(F.col("ShipName")).alias("ship_name"),
         _text(F.col("ShipAddress")).alias("ship_address"),
         _text(F.col("ShipCity")).alias("ship_city"),

@@ -63,7 +63,8 @@ def test_order_line_fields(spark):
     rows = [("f", 1, header),
             ("f", 2, '10,ABC,5,1997-01-17 00:00:00.000,1997-02-14 13:45:10.250,,2,32.38,"Name, Inc.",'
                      '"12 ""Main"" St",City,NULL,01234,Land'),
-            ("f", 3, "11,,,1997-01-18 00:00:00.000,,,,,,,,,,")]
+            ("f", 3, "11,,,1997-01-18 00:00:00.000,,,,,,,,,,"),
+            ("f", 4, "12,XYZ,NULL,1997-01-19 00:00:00.000,NULL,NULL,NULL,NULL,a,b,c,d,e,f")]
     df = spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
     got = {r.order_id: r for r in parse_order_lines(df).collect()}
     a = got[10]
@@ -72,3 +73,5 @@ def test_order_line_fields(spark):
     assert a.required_date.isoformat() == "1997-02-14T13:45:10.250000"
     b = got[11]
     assert b.customer_id is None and b.employee_id is None and b.freight is None and b.ship_country is None
+    c = got[12]
+    assert c.employee_id is None and c.required_date is None and c.ship_via is None and c.freight is None
