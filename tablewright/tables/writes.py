@@ -36,27 +36,34 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def align(df: DataFrame, target: T.StructType, spec: TableSpec) -> DataFrame:
-    """Match input columns to table columns by position and cast to the table's types."""
+    """Match input columns to table columns by position and cast to the table's types.
+
+    A value that does not convert, or a NULL in a required column, fails the
+    load whatever the session's ANSI setting.  The projection is sent to
+    Spark as one list of SQL expressions.
+    """
     if len(df.columns) != len(target.fields):
         raise ValueError(f"{spec.name} has {len(target.fields)} columns but the input has "
                          f"{len(df.columns)}")
     required = set(spec.required)
-    cols: list[SparkColumn] = []
-    for src_field, dst in zip(df.schema.fields, target.fields):
-        c = F.col(_q(src_field.name))
-        if src_field.dataType != dst.dataType:
-            casted = c.try_cast(dst.dataType)
-            # Fail the load on a value that does not convert, whatever ANSI mode says.
-            c = F.when(c.isNotNull() & casted.isNull(),
-                       F.raise_error(F.concat(F.lit(f"value does not convert to {dst.dataType.simpleString()} "
-                                                    f"in column {dst.name} of {spec.name}: "),
-                                              c.cast("string")))).otherwise(casted)
+    exprs = []
+    for src, dst in zip(df.schema.fields, target.fields):
+        e = _q(src.name)
+        if src.dataType != dst.dataType:
+            t = dst.dataType.simpleString()
+            message = _sql_text(f"value does not convert to {t} in column {dst.name} of {spec.name}: ")
+            e = (f"CASE WHEN {e} IS NOT NULL AND try_cast({e} AS {t}) IS NULL "
+                 f"THEN raise_error(concat({message}, CAST({e} AS STRING))) ELSE try_cast({e} AS {t}) END")
         if dst.name in required:
-            c = F.when(c.isNull(), F.raise_error(F.lit(
-                f"NULL in required column {dst.name} of {spec.name}"))).otherwise(c)
-        cols.append(c.alias(dst.name))
-    return df.select(*cols)
+            message = _sql_text(f"NULL in required column {dst.name} of {spec.name}")
+            e = f"CASE WHEN ({e}) IS NULL THEN raise_error({message}) ELSE ({e}) END"
+        exprs.append(f"{e} AS {_q(dst.name)}")
+    return df.selectExpr(*exprs)
 
 
 def bucket_id(spec: TableSpec) -> SparkColumn:
