@@ -81,16 +81,17 @@ def ingest_statuses(spark: SparkSession, landing_dir: str, interval_seconds: flo
 
 def latest_statuses(spark: SparkSession, landing_dir: str, table: str | None = None,
                     checkpoint: str | None = None, max_files_per_batch: int | None = None,
-                    state_partitions: int | None = None) -> DataFrame:
+                    state_partitions: int | None = None, slices: int = MERGE_SLICES) -> DataFrame:
     """Keep one current row per message id while re-deliveries stream in.
 
-    Each micro-batch is merged into a table sliced on ``id``, rewriting only
-    the slices the batch touches: a delivery replaces the stored row when it
-    was received later, or at the same time with a larger retweet count.
+    Each micro-batch is merged into a table sliced on ``id`` (``slices``
+    slices; size them to a few hundred MB each), rewriting only the slices
+    the batch touches: a delivery replaces the stored row when it was
+    received later, or at the same time with a larger retweet count.
     """
     table = table or f"default.{unique_name('status_latest')}"
     create_table(spark, table, LATEST_STATUS_DDL, kind="column",
-                 options={"SLICE_BY": "id", "SLICES": str(MERGE_SLICES)}, if_not_exists=True)
+                 options={"SLICE_BY": "id", "SLICES": str(int(slices))}, if_not_exists=True)
     streams = StreamTables(spark, state_partitions)
     name = unique_name("status_versions")
     declare_status_stream(streams, name, landing_dir, latest_status_rows, LATEST_STATUS_DDL,
