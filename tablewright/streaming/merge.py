@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.tables.catalog import _save_spec, point_slice, switch_version, table_slices, table_spec
+from tablewright.tables.catalog import save_spec, point_slice, switch_version, table_slices, table_spec
 from tablewright.tables.spec import SLICE_COLUMN, TableSpec
 from tablewright.tables.writes import slice_id, write_version
 
@@ -101,7 +101,7 @@ def _merge_slices(spark: SparkSession, spec: TableSpec, batch: DataFrame, batch_
         spec.slice_locations[str(k)] = location
     spark.catalog.refreshTable(spec.name)
     spec.last_batch = batch_id
-    _save_spec(spark, spec)
+    save_spec(spark, spec)
     return True
 
 

@@ -48,7 +48,7 @@ def _ensure_database(spark: SparkSession, db: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
 
 
-def _save_spec(spark: SparkSession, spec: TableSpec) -> None:
+def save_spec(spark: SparkSession, spec: TableSpec) -> None:
     fs.write_text_atomic(spark, spec.spec_path, spec.to_json())
 
 
@@ -95,7 +95,7 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType | str,
                      version=version, **parsed)
     _ensure_database(spark, db)
     fs.mkdirs(spark, spec.location)
-    _save_spec(spark, spec)
+    save_spec(spark, spec)
     spark.sql(spec.create_ddl())
     return spec
 
@@ -134,7 +134,7 @@ def drop_table(spark: SparkSession, name: str, if_exists: bool = False) -> None:
     spark.sql(f"DROP TABLE `{db}`.`{table}`")
     if spec is not None:
         spec.dropped = True
-        _save_spec(spark, spec)
+        save_spec(spark, spec)
 
 
 def detach_table(spark: SparkSession, name: str) -> None:
@@ -210,7 +210,7 @@ def switch_version(spark: SparkSession, spec: TableSpec, version: int, last_batc
     if last_batch is not None:
         spec.last_batch = last_batch
     spark.sql(f"ALTER TABLE {spec.quoted} SET LOCATION '{spec.location}'")
-    _save_spec(spark, spec)
+    save_spec(spark, spec)
     spark.catalog.refreshTable(spec.name)
     return spec
 
