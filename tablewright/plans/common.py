@@ -52,9 +52,9 @@ def store_table(spark: SparkSession, df: DataFrame, name: str, kind: str = "colu
     """Create a table with the DataFrame's schema and load it; returns the table name."""
     if replace:
         drop_table(spark, name, if_exists=True)
-    create_table(spark, name, df.schema, kind=kind, options=options, varchar=varchar,
-                 required=required, store=store or job_store(spark))
-    append(spark, df, name)
+    spec = create_table(spark, name, df.schema, kind=kind, options=options, varchar=varchar,
+                        required=required, store=store or job_store(spark))
+    append(spark, df, name, spec=spec)
     return name
 
 

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.tables.catalog import save_spec, point_slice, switch_version, table_slices, table_spec
+from tablewright.tables.catalog import point_slice, save_spec, switch_version, table_slices, table_spec
 from tablewright.tables.spec import SLICE_COLUMN, TableSpec
 from tablewright.tables.writes import slice_id, write_version
 

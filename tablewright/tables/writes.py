@@ -123,15 +123,17 @@ def prepare(spark: SparkSession, df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def append(spark: SparkSession, df: DataFrame, name: str, create: bool = False,
-           kind: str = "column", options: dict[str, str] | None = None) -> TableSpec:
+           kind: str = "column", options: dict[str, str] | None = None,
+           spec: TableSpec | None = None) -> TableSpec:
     """Append a DataFrame to a table, matching columns by position.
 
     Earlier rows are never changed.  With ``create`` a missing table is first
-    created from the DataFrame's schema (nested columns included).
+    created from the DataFrame's schema (nested columns included).  ``spec``
+    may pass the table's specification when the caller holds it already.
     """
     if create and not table_exists(spark, name):
-        create_table(spark, name, df.schema, kind=kind, options=options)
-    spec = table_spec(spark, name)
+        spec = create_table(spark, name, df.schema, kind=kind, options=options)
+    spec = spec or table_spec(spark, name)
     prepare(spark, df, spec).write.insertInto(spec.quoted)
     return spec
 
