@@ -111,3 +111,18 @@ def test_origin_lookup_reads_one_file(spark, sf_small):
         if leaf.metrics().contains("numFiles"):
             files.append(leaf.metrics().apply("numFiles").value())
     assert files == [1]
+
+
+def test_order_chain_through_the_shuffled_semi_join(spark, odd_dir):
+    from tablewright.operators.order import order_chain
+    from tablewright.tables import scan_table
+    events = scan_table(spark, orders.store_order_events(spark, spark.read.parquet(f"{odd_dir}/order_details.parquet")))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        df = order_chain(events, orders.CHAIN_CUTOFF, orders.CHAIN_SOURCE, orders.CHAIN_TAG, broadcast_keys_max=0)
+        assert_matches_sql(df, orders.ORDER_CHAIN_SQL, odd_dir)
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)

@@ -213,3 +213,19 @@ def test_python_converter_on_a_stream(spark):
                           schema="id BIGINT, position INT, tag STRING, lang STRING")
     want = hashtag_rows(spark.createDataFrame(rows, STATUS_MESSAGE_DDL)).collect()
     assert as_multiset(got.collect()) == as_multiset(want)
+
+
+def test_hashtag_counts_survive_a_restart(spark):
+    landing, out, ck = fresh_dir(spark, "landing"), fresh_dir(spark, "out"), fresh_dir(spark, "ck")
+    rows = sorted(messages(1, 40), key=lambda r: r[2])
+    half = len(rows) // 2
+    land(spark, landing, rows[:half])
+    hashtag_hour_counts(spark, landing, out_dir=out, checkpoint=ck).collect()
+    land(spark, landing, rows[half:])
+    got = hashtag_hour_counts(spark, landing, out_dir=out, checkpoint=ck).collect()
+    seen = {}
+    for r in rows:
+        for h in (r[6] or {}).get("hashtags") or []:
+            seen.setdefault((r[1].replace(minute=0, second=0, microsecond=0), h["text"]), set()).add(r[0])
+    assert sorted((r.window_start, r.tag, r.messages) for r in got) == sorted(
+        (k[0], k[1], len(v)) for k, v in seen.items())
