@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans.common import fresh_table, job_store, read_input
-from tablewright.sources.order_csv import parse_order_lines
+from tablewright.sources.order_csv import order_line_rejects, parse_order_lines
 from tablewright.tables import append, create_table_ddl, scan_table
 
 
@@ -14,6 +14,11 @@ def typed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_order_lines(read_input(spark, tables_dir, "order_csv_lines"))
 
 
+def order_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed order lines that do not parse cleanly (too many fields, bad numbers or dates), with a reason."""
+    return order_line_rejects(read_input(spark, tables_dir, "order_csv_lines"))
+
+
 def lines_default_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store landed lines in a table created from a column list with no kind named (a row table)."""
     name = fresh_table("order_lines")

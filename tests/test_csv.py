@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -75,3 +76,36 @@ def test_order_line_fields(spark):
     assert b.customer_id is None and b.employee_id is None and b.freight is None and b.ship_country is None
     c = got[12]
     assert c.employee_id is None and c.required_date is None and c.ship_via is None and c.freight is None
+
+
+def test_order_line_rejects(spark, odd_dir):
+    from tablewright.sources.order_csv import order_line_rejects
+    # Lines made up for the test, the last three deliberately broken.
+    header = "OrderID,CustomerID,EmployeeID,OrderDate,RequiredDate,ShippedDate,ShipVia,Freight,ShipName," \
+             "ShipAddress,ShipCity,ShipRegion,ShipPostalCode,ShipCountry"
+    good = "10,ABC,5,1997-01-17 00:00:00.000,1997-02-14 00:00:00.000,,2,32.38,N,A,C,NULL,01234,L"
+    rows = [("f", 1, header), ("f", 2, good), ("f", 3, good.replace(",5,", ",NULL,")),
+            ("f", 4, good + ",extra"), ("f", 5, good.replace("32.38", "3x")),
+            ("f", 6, good.replace("1997-01-17", "17/01/1997"))]
+    df = spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
+    got = {r.line_no: r.reason for r in order_line_rejects(df).collect()}
+    assert sorted(got) == [4, 5, 6]
+    assert "fields" in got[4] and "Freight" in got[5] and "OrderDate" in got[6]
+    lines = spark.read.parquet(f"{odd_dir}/order_csv_lines.parquet")
+    want = set()
+    for src, no, line in lines.filter("line_no > 1").collect():
+        f = next(csv.reader(io.StringIO(line)))
+        ok = len(f) <= 14 and re.fullmatch(r"[+-]?[0-9]+", f[0].strip() if f else "") is not None
+        for i in (2, 6):
+            if i < len(f) and f[i] not in ("", "NULL") and not re.fullmatch(r"\s*[+-]?[0-9]+\s*", f[i]):
+                ok = False
+        if len(f) > 7 and f[7] not in ("", "NULL") and not re.fullmatch(r"\s*[+-]?[0-9]*\.?[0-9]+\s*", f[7]):
+            ok = False
+        for i in (3, 4, 5):
+            if i < len(f) and f[i] not in ("", "NULL") and not re.fullmatch(
+                    r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}", f[i]):
+                ok = False
+        if not ok:
+            want.add((src, no))
+    got_odd = {(r.source_file, r.line_no) for r in order_line_rejects(lines).collect()}
+    assert got_odd == want
