@@ -41,6 +41,7 @@ class TableSpec:
     kind: str = DEFAULT_KIND
     bucket_columns: list[str] = field(default_factory=list)
     buckets: int | None = None
+    sort_columns: list[str] = field(default_factory=list)
     max_rows_per_file: int | None = None
     write_partitions: int | None = None
     slice_columns: list[str] = field(default_factory=list)
@@ -91,7 +92,10 @@ class TableSpec:
             ddl.append(f"PARTITIONED BY (`{SLICE_COLUMN}`)")
         if self.bucket_columns:
             keys = ", ".join(f"`{k}`" for k in self.bucket_columns)
-            ddl.append(f"CLUSTERED BY ({keys}) INTO {int(self.buckets)} BUCKETS")
+            sort = ""
+            if self.sort_columns:
+                sort = " SORTED BY (" + ", ".join(f"`{k}`" for k in self.sort_columns) + ")"
+            ddl.append(f"CLUSTERED BY ({keys}){sort} INTO {int(self.buckets)} BUCKETS")
         ddl.append(f"LOCATION '{_sql_text(location or self.location)}'")
         props = {"tablewright.kind": self.kind, "tablewright.root": self.root}
         props.update({f"tablewright.option.{k.lower()}": v for k, v in self.options.items()})
@@ -145,13 +149,16 @@ def parse_options(options: dict[str, str] | None, columns: list[Column]) -> dict
     ``BUCKETS`` is the bucket count, or without a key the number of files
     written per load; ``MAX_ROWS_PER_FILE`` caps the rows of a stored file;
     ``WRITE_PARTITIONS`` spreads a bucketed load over more writer tasks so a
-    hot bucket is written by several tasks.  ``SLICE_BY`` and ``SLICES``
+    hot bucket is written by several tasks.  ``SORT_BY`` sorts the rows of
+    every stored file (``SORTED BY`` on a bucketed table), so Parquet
+    statistics let range filters on those columns skip row groups.
+    ``SLICE_BY`` and ``SLICES``
     store the table in hash slices of a key, one folder per slice, so a merge
     can rewrite only the slices it touches.
     """
     opts = {str(k).strip().upper(): str(v).strip() for k, v in (options or {}).items()}
     by_lower = {c.name.lower(): c.name for c in columns}
-    out: dict = {"bucket_columns": [], "buckets": None, "max_rows_per_file": None,
+    out: dict = {"bucket_columns": [], "buckets": None, "sort_columns": [], "max_rows_per_file": None,
                  "write_partitions": None, "slice_columns": [], "slices": None, "options": opts}
     if opts.get("PARTITION_BY"):
         keys = []
@@ -163,6 +170,15 @@ def parse_options(options: dict[str, str] | None, columns: list[Column]) -> dict
                 raise ValueError(f"PARTITION_BY names unknown column {part.strip()!r}")
             keys.append(by_lower[key])
         out["bucket_columns"] = keys
+    if opts.get("SORT_BY"):
+        keys = []
+        for part in opts["SORT_BY"].split(","):
+            key = part.strip().lower()
+            if key and key not in by_lower:
+                raise ValueError(f"SORT_BY names unknown column {part.strip()!r}")
+            if key:
+                keys.append(by_lower[key])
+        out["sort_columns"] = keys
     if opts.get("SLICE_BY"):
         keys = []
         for part in opts["SLICE_BY"].split(","):

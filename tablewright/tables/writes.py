@@ -98,7 +98,9 @@ def distribute(df: DataFrame, spec: TableSpec) -> DataFrame:
                     .drop("__bucket", "__salt"))
         return df.repartition(spec.buckets, *[F.col(_q(k)) for k in spec.bucket_columns])
     if spec.buckets:
-        return df.repartition(spec.buckets)
+        df = df.repartition(spec.buckets)
+    if spec.sort_columns:
+        df = df.sortWithinPartitions(*[F.col(_q(c)) for c in spec.sort_columns])
     return df
 
 

@@ -285,3 +285,16 @@ def test_create_on_write_then_append_again(spark, scratch, sf_small):
     doubled = src.unionAll(src)
     assert scan_table(spark, t).exceptAll(doubled).count() == 0
     assert doubled.exceptAll(scan_table(spark, t)).count() == 0
+
+
+def test_sort_by_orders_rows_inside_each_file(spark, scratch):
+    for options in ({"PARTITION_BY": "k", "BUCKETS": "3", "SORT_BY": "d"}, {"SORT_BY": "d"}):
+        t = name("sorted")
+        create_table(spark, t, "k INT, d STRING", options=options, store=scratch)
+        rows = spark.range(3000).selectExpr("CAST(id % 7 AS INT) AS k",
+                                            "CAST(pmod(id * 7919, 1000) AS STRING) AS d").repartition(4)
+        append(spark, rows, t)
+        assert scan_table(spark, t).count() == 3000
+        for f in fs.list_files(spark, table_spec(spark, t).location, ".parquet"):
+            values = [r.d for r in spark.read.parquet(f).collect()]
+            assert values == sorted(values)
