@@ -154,7 +154,7 @@ def origin_flights(spark: SparkSession, tables_dir: str, origin: str | None = No
     the most rows, the case where reading one bucket instead of all matters.
     """
     name = store_table(spark, flights(spark, tables_dir), fresh_table("flights_by_origin"),
-                       options={"PARTITION_BY": "origin", "BUCKETS": str(ORIGIN_BUCKETS)})
+                       options={"PARTITION_BY": "origin", "BUCKETS": str(ORIGIN_BUCKETS), "SORT_BY": "origin"})
     if origin is None:
         origin = busiest_origin(scan_table(spark, name))
     return lookup_by_key(spark, name, "origin", origin)

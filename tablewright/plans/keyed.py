@@ -81,9 +81,13 @@ def append_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_lookup(spark: SparkSession, tables_dir: str, key: int = 1) -> DataFrame:
-    """Rows of one key from a table bucketed on the key, the key bound as a parameter."""
+    """Rows of one key from a table bucketed (and sorted) on the key, the key bound as a parameter.
+
+    Only the key's bucket is read, and inside it the sort lets Parquet
+    statistics skip row groups without the key.
+    """
     name = store_table(spark, keyed(spark, tables_dir), fresh_table("keyed_lookup"),
-                       options={"PARTITION_BY": "key1", "BUCKETS": str(KEY_BUCKETS)})
+                       options={"PARTITION_BY": "key1", "BUCKETS": str(KEY_BUCKETS), "SORT_BY": "key1"})
     return lookup_by_key(spark, name, "key1", key)
 
 
