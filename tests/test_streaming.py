@@ -229,3 +229,21 @@ def test_hashtag_counts_survive_a_restart(spark):
             seen.setdefault((r[1].replace(minute=0, second=0, microsecond=0), h["text"]), set()).add(r[0])
     assert sorted((r.window_start, r.tag, r.messages) for r in got) == sorted(
         (k[0], k[1], len(v)) for k, v in seen.items())
+
+
+def test_latest_versions_continue_after_a_restart(spark):
+    landing, ck = fresh_dir(spark, "landing"), fresh_dir(spark, "ck")
+    table = f"default.{unique_name('latest_restart')}"
+    rows = sorted(messages(1, 30), key=lambda r: r[2])
+    half = len(rows) // 2
+    land(spark, landing, rows[:half])
+    latest_statuses(spark, landing, table=table, checkpoint=ck).collect()
+    land(spark, landing, rows[half:])
+    got = latest_statuses(spark, landing, table=table, checkpoint=ck).collect()
+    best = {}
+    for r in rows:
+        if r[0] not in best or (r[2], r[5]) > (best[r[0]][2], best[r[0]][5]):
+            best[r[0]] = r
+    assert sorted((r.id, r.received_at, r.retweets) for r in got) == sorted(
+        (r[0], r[2], r[5]) for r in best.values())
+    assert table_spec(spark, table).last_batch >= 1
