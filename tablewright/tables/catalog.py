@@ -2,7 +2,8 @@
 
 Every table is a Parquet table at an explicit location inside its own table
 folder, ``<store>/<database>.db/<table>``.  The folder holds the data versions
-(``data/vNNNNN``) and ``_table.json``, the specification.  Because the
+(``data/vNNNNN``), for sliced tables the slice folders written by merges
+(``slices/``), and ``_table.json``, the specification.  Because the
 specification travels with the data, a new application can attach the table
 by name without reloading it, whatever catalog it runs with.
 """
