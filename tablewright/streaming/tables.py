@@ -83,7 +83,14 @@ class StreamTables:
         reader = self.spark.readStream.format(source_format).schema(source_schema)
         for key, value in (options or {}).items():
             reader = reader.option(key, value)
-        rows = converter(reader.load(source_dir))
+        return self.create_from(name, reader.load(source_dir), converter, schema, where)
+
+    def create_from(self, name: str, messages: DataFrame, converter: Converter,
+                    schema: T.StructType | str | None = None, where=None) -> DataFrame:
+        """Declare a stream table over any streaming DataFrame of messages (Kafka, files, ...)."""
+        if name in self._defs:
+            raise ValueError(f"stream table {name} already exists")
+        rows = converter(messages)
         if schema is not None:
             declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
             rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])

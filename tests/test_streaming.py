@@ -247,3 +247,21 @@ def test_latest_versions_continue_after_a_restart(spark):
     assert sorted((r.id, r.received_at, r.retweets) for r in got) == sorted(
         (r[0], r[2], r[5]) for r in best.values())
     assert table_spec(spark, table).last_batch >= 1
+
+
+def test_stream_table_over_any_stream(spark):
+    landing = fresh_dir(spark, "landing")
+    rows = messages()
+    land(spark, landing, rows)
+    streams = StreamTables(spark)
+    source = streams.spark.readStream.schema(STATUS_MESSAGE_DDL).parquet(landing)
+    name = unique_name("any_stream")
+    streams.create_from(name, source, status_rows, STATUS_ROW_DDL)
+    out = fresh_dir(spark, "out")
+    streams.drain_to_path(name, out, fresh_dir(spark, "ck"))
+    streams.start()
+    streams.await_drained()
+    streams.stop()
+    streams.drop(name)
+    want = status_rows(spark.createDataFrame(rows, STATUS_MESSAGE_DDL)).collect()
+    assert as_multiset(path_table(spark, STATUS_ROW_DDL, out).collect()) == as_multiset(want)
