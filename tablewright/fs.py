@@ -77,10 +77,22 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
 
 
 def total_size(spark: SparkSession, paths: list[str]) -> int:
-    """Bytes stored under the given files or folders (a listing, no data read)."""
-    total = 0
+    """Bytes of the given files (a listing, no data read).
+
+    Files are grouped by folder and each folder is listed once, so the cost
+    is one listing call per folder, not one call per file.
+    """
+    jvm = spark.sparkContext._jvm
+    wanted: dict[str, set[str]] = {}
     for path in paths:
-        fs, hpath = _path(spark, path)
-        if fs.exists(hpath):
-            total += int(fs.getContentSummary(hpath).getLength())
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        wanted.setdefault(str(hpath.getParent().toString()), set()).add(str(hpath.toString()))
+    total = 0
+    for folder, files in wanted.items():
+        fs, hfolder = _path(spark, folder)
+        if not fs.exists(hfolder):
+            continue
+        for status in fs.listStatus(hfolder):
+            if status.isFile() and str(status.getPath().toString()) in files:
+                total += int(status.getLen())
     return total
