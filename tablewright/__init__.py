@@ -15,7 +15,8 @@ Subpackages:
                     semi-joins, sorts, counts, summaries).
 * ``streaming``  -- stream tables with converters, a repeatable start/stop
                     lifecycle, keyed merges and windowed counts.
-* ``plans``      -- end-to-end jobs over a folder of input tables.
+* ``plans``      -- end-to-end jobs over a folder of input tables
+                    (``python -m tablewright <module>.<job> <folder>``).
 """
 
 __version__ = "0.1.0"

@@ -171,3 +171,12 @@ class StreamTables:
 
     def running(self, name: str) -> bool:
         return any(self._active(k) for k, d in self._drains.items() if d.table == name)
+
+    def __enter__(self) -> "StreamTables":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        """Stop every drain and drop every stream table declared here."""
+        self.stop()
+        for name in list(self._defs):
+            self.drop(name)

@@ -265,3 +265,17 @@ def test_stream_table_over_any_stream(spark):
     streams.drop(name)
     want = status_rows(spark.createDataFrame(rows, STATUS_MESSAGE_DDL)).collect()
     assert as_multiset(path_table(spark, STATUS_ROW_DDL, out).collect()) == as_multiset(want)
+
+
+def test_stream_tables_as_a_context(spark):
+    landing = fresh_dir(spark, "landing")
+    land(spark, landing, messages(1, 6))
+    name = unique_name("ctx")
+    with StreamTables(spark) as streams:
+        declare_status_stream(streams, name, landing)
+        streams.drain_to_path(name, fresh_dir(spark, "out"), fresh_dir(spark, "ck"))
+        streams.start()
+        streams.await_drained()
+        assert streams.running(name)
+    assert not streams.running(name)
+    assert not spark.catalog.tableExists(name)
