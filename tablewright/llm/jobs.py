@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import bpe, host_trust, licenses, mixing, neighbours, repetition, toxicity
+from tablewright.llm import bpe, host_trust, licenses, mixing, near_duplicates as near, neighbours, passages, repetition, toxicity
 from tablewright.llm.host_trust import Rule
 
 # The longest rule that fits a page's host and path decides.
@@ -66,3 +66,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector, by inner product."""
     vectors = table(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document."""
+    return near.find_near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents hold."""
+    return passages.remove_repeats(table(spark, tables_dir, "documents")).drop("kept_text")

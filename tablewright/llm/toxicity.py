@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SAMPLE_ROWS = 12_000          # most labelled texts that a fit reads
 SAMPLE_CHARS = 20_000         # most characters of each that it reads; scoring reads whole texts
@@ -161,24 +162,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     return fit_from_texts([row["text"] for row in rows], [row["label"] for row in rows])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text",
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Score every whole text.
 
-    Returns one row per input row: the key, ``score`` (0 to 1) and ``predicted``
-    (1 from ``THRESHOLD`` on).  Null and empty texts are scored as a text without
-    windows.  Repeated rows get equal scores; other columns are ignored.
+    Returns one row per input row: the key and the columns in ``keep``, then
+    ``score`` (0 to 1) and ``predicted`` (1 from ``THRESHOLD`` on).  Null and empty
+    texts are scored as a text without windows.  Repeated rows get equal scores.
     """
-    source = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
+    columns = list(dict.fromkeys([key, *keep]))
+    source = docs.select(*(docs[name].alias(f"c{i}") for i, name in enumerate(columns)),
+                         docs[text].cast("string").alias("scored_text"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = [_compressor(content or b"\0" * 8) for content in (model.ordinary, model.toxic)]
         for batch in batches:
             if batch.num_rows:
-                features = np.array([features_of(value.as_py() or "", *pair) for value in batch.column("text")])
+                features = np.array([features_of(value.as_py() or "", *pair) for value in batch.column("scored_text")])
                 scores = model.scores(features)
-                yield pa.RecordBatch.from_pydict({
-                    "key": batch.column("key"), "score": pa.array(scores),
-                    "predicted": pa.array((scores >= THRESHOLD).astype(np.int32))})
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:-1], pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32))],
+                    names=[*batch.schema.names[:-1], "score", "predicted"])
 
-    fields = f"key {source.schema['key'].dataType.simpleString()}, score double, predicted int"
-    return source.mapInArrow(scored, fields).withColumnRenamed("key", key)
+    schema = StructType(source.schema.fields[:-1]).add("score", "double").add("predicted", "integer")
+    return source.mapInArrow(scored, schema).toDF(*columns, "score", "predicted")

@@ -19,7 +19,7 @@ _SPACE = np.zeros(256, np.bool_)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, so no power of it loses bits
 
 
@@ -103,7 +103,7 @@ def words_of(texts: Texts, lower: bool = False) -> Words:
     powers = np.full(int(lengths.max()), _STEP, np.uint64)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
-    codes = np.add.reduceat(_BYTE_CODES[letters] * powers[place], at)
+    codes = np.add.reduceat(BYTE_CODES[letters] * powers[place], at)
     return Words(mix(codes + lengths.astype(np.uint64)), first, last, per_row)
 
 
