@@ -94,20 +94,23 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
 
     The sizes are written once to the shared folder, so text is read once.
     """
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "mix")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Rows written to the shared folder; a stored table has a known size, which joins go by."""
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     place = F.shiftrightunsigned(F.xxhash64(docs[key].cast("string")), 64 - LEVELS * LEVEL_BITS)
-    sizes_dir = fresh_dir(spark, "mix-sizes")
-    docs.select(docs[key].alias("key"), docs[source].cast("string").alias("source"),
-                count_words(docs[text].cast("string")).alias("size"), place.alias("hash")
-                ).write.parquet(sizes_dir)
-    sized = spark.read.parquet(sizes_dir)
+    sized = stored(docs.select(
+        docs[key].alias("key"), docs[source].cast("string").alias("source"),
+        count_words(docs[text].cast("string")).alias("size"), place.alias("hash")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = (source_targets(totals, weights, most).withColumn("whole", whole)
-               .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-               .checkpoint())
-    limits = targets.join(_thresholds(sized, targets.select("source", "rest")).withColumnRenamed("source", "s"),
-                          F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    rest = F.col("target") - F.col("whole") * F.col("source_size")
+    targets = stored(source_targets(totals, weights, most).withColumn("whole", whole).withColumn("rest", rest), "targets")
+    below = _thresholds(sized, targets.select("source", "rest")).withColumnRenamed("source", "s")
+    limits = stored(targets.join(below, F.col("source").eqNullSafe(F.col("s"))).drop("s"), "limits")
     copies = F.col("t.whole") + F.when(F.col("d.hash") < F.col("t.below"), 1).otherwise(0)
     return (sized.alias("d").join(limits.alias("t"), F.expr("d.source <=> t.source"))
             .select(F.col("d.key").alias(key), F.col("d.source").alias("source"), "d.size", "t.source_size",
