@@ -74,20 +74,22 @@ def toxic_marks(toxic: list[str], ordinary: list[str]) -> list[str]:
     text add nothing.  It is a mark if it is at least twenty times as frequent
     as in ordinary texts; it is then extended while that loses few uses.
     """
-    seen: set[tuple[str, str]] = set()
-    support: Counter[str] = Counter()
-    for text in toxic:
+    def heads(text: str) -> Iterator[tuple[str, str]]:
         words = _WORD.findall(text.lower())
-        new = {(before, word[:k]) for before, word in zip(["", *words], words)
-               for k in _HEADS if k <= len(word)} - seen
-        seen |= new
-        support.update({head for _, head in new})
-    usual: Counter[str] = Counter()
-    for text in ordinary:
-        usual.update({word[:k] for word in _WORD.findall(text.lower()) for k in _HEADS if k <= len(word)})
+        return ((before, word[:k]) for before, word in zip(["", *words], words) for k in _HEADS if k <= len(word))
+
     least = max(3, len(toxic) / 100)
-    marks = {head for head, n in support.items()
-             if n >= least and usual[head] * 20 * len(toxic) < n * len(ordinary)}
+    uses = Counter(head for text in toxic for _, head in heads(text))
+    uses = Counter({head: n for head, n in uses.items() if n >= least})
+    usual = Counter(head for text in ordinary for _, head in heads(text) if head in uses)
+
+    def typical(counts: Counter[str]) -> set[str]:
+        return {head for head, n in counts.items()
+                if n >= least and usual[head] * 20 * len(toxic) < n * len(ordinary)}
+
+    likely = typical(uses)
+    support = Counter(head for _, head in {pair for text in toxic for pair in heads(text) if pair[1] in likely})
+    marks = typical(support)
     chosen = set()
     for head in marks:
         if any(head[:k] in marks for k in _HEADS if k < len(head)):
