@@ -53,14 +53,11 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        # A rename does not replace on every file system; swap through a backup name.
-        backup = jvm.org.apache.hadoop.fs.Path(f"{path}.{jvm.java.util.UUID.randomUUID().toString()}.old")
-        fs.rename(hpath, backup)
-        fs.rename(tmp, hpath)
-        fs.delete(backup, False)
-    else:
-        fs.rename(tmp, hpath)
+    option = jvm.org.apache.hadoop.fs.Options.Rename
+    replacing = spark.sparkContext._gateway.new_array(option, 1)
+    replacing[0] = option.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    files.rename(fs.makeQualified(tmp), fs.makeQualified(hpath), replacing)
 
 
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.tables.catalog import resolve_name, table_spec
 from tablewright.tables.maintenance import BUCKET_IN_FILE_NAME
+from tablewright.tables.spec import SLICE_COLUMN
 
 # Largest number of distinct keys sent to every task as a broadcast set in a
 # semi-join (about 64 MB for 64-character keys); above it the join shuffles
@@ -53,7 +54,7 @@ def lookup_by_key(spark: SparkSession, table: str, key: str, value) -> DataFrame
         key_type = next(c.type for c in spec.columns if c.name.lower() == key.lower())
         sql += (f" AND CAST(regexp_extract(_metadata.file_name, '{BUCKET_IN_FILE_NAME}', 1) AS INT)"
                 f" = pmod(hash(CAST(:key_value AS {key_type})), {int(spec.buckets)})")
-    return spark.sql(sql, args={"key_value": value})
+    return spark.sql(sql, args={"key_value": value}).drop(SLICE_COLUMN)
 
 
 def _bucket_spec(spark: SparkSession, table: str):

@@ -10,6 +10,7 @@ from tablewright.functions.columns import char_pad, delay_slot, int_to_text, tex
 from tablewright.operators.aggregate import count_matching, count_rows, delay_histogram, sampled_share
 from tablewright.operators.select import lookup_by_key, project_columns, semi_join
 from tablewright.plans.common import fresh_table, job_store, read_input, spread, store_table
+from tablewright.session import unique_name
 from tablewright.sources.airline import ONTIME_DDL, ontime_quarantine, ontime_rows, parse_ontime_lines
 from tablewright.sources.files import read_parquet
 from tablewright.tables import append, create_table_ddl, scan_table
@@ -117,9 +118,10 @@ def late_share_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_by_any_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store flights as ``app.flight_ontime`` and scan them by an upper-case qualified name."""
-    store_table(spark, flights(spark, tables_dir), "app.flight_ontime", replace=True)
-    return scan_table(spark, "APP.FLIGHT_ONTIME")
+    """Store flights as ``flight_ontime`` in a schema of their own and scan them by an upper-case name."""
+    name = f"{unique_name('app')}.flight_ontime"
+    store_table(spark, flights(spark, tables_dir), name)
+    return scan_table(spark, name.upper())
 
 
 def parquet_flights(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright import fs
 from tablewright.session import fresh_dir, unique_name
-from tablewright.tables import append, create_table, drop_table
+from tablewright.tables import append, create_table
 
 
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,12 +46,10 @@ def job_store(spark: SparkSession) -> str:
 
 
 def store_table(spark: SparkSession, df: DataFrame, name: str, kind: str = "column",
-                options: dict[str, str] | None = None, replace: bool = False,
+                options: dict[str, str] | None = None,
                 store: str | None = None, varchar: dict[str, int] | None = None,
                 required: list[str] | None = None) -> str:
     """Create a table with the DataFrame's schema and load it; returns the table name."""
-    if replace:
-        drop_table(spark, name, if_exists=True)
     spec = create_table(spark, name, df.schema, kind=kind, options=options, varchar=varchar,
                         required=required, store=store or job_store(spark))
     append(spark, df, name, spec=spec)

@@ -12,8 +12,9 @@ Two table layouts are supported:
 * Any other table is merged copy-on-write: a whole new data version is
   written and the table is switched to it.
 
-The id of the last merged batch is stored with the table, so a batch that is
-replayed after a failure changes nothing.
+The last merged batch of each stream is stored with the table, so a batch that
+is replayed after a failure changes nothing, and a second stream into the same
+table counts its batches for itself.
 """
 
 from __future__ import annotations
@@ -41,19 +42,13 @@ def pick_one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def combine(current: DataFrame, batch: DataFrame, cols: Sequence[str], keys: Sequence[str],
-            order: Sequence[str] = (), add: Sequence[str] = (), partition_by: str | None = None) -> DataFrame:
+            order: Sequence[str] = (), partition_by: str | None = None) -> DataFrame:
     """Stored rows and batch rows, one row per key, by the merge rule of :func:`merge_into`.
 
     With ``partition_by`` (a column that is part of the keys) the combined
     rows are hash-partitioned on it once; the aggregation then needs no
     shuffle of its own and the result stays partitioned on that column.
     """
-    if add:
-        sums = [F.sum(F.col(f"`{c}`")).cast(current.schema[c].dataType).alias(c) for c in add]
-        both = current.select(*cols).unionByName(batch.select(*cols))
-        if partition_by:
-            both = both.repartition(F.col(partition_by))
-        return both.groupBy(*keys).agg(*sums).select(*cols)
     both = (current.select(*cols, F.lit(1).alias("__new_loses"))
             .unionByName(batch.select(*cols, F.lit(0).alias("__new_loses"))))
     if partition_by:
@@ -66,30 +61,37 @@ def combine(current: DataFrame, batch: DataFrame, cols: Sequence[str], keys: Seq
     return pick_one_per_key(both, keys, ranking).select(*cols)
 
 
+def running_stream(spark: SparkSession) -> str:
+    """The id of the stream whose batch is being handled; it outlives restarts from the checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
 def merge_into(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, keys: Sequence[str],
-               order: Sequence[str] = (), add: Sequence[str] = ()) -> bool:
+               order: Sequence[str] = (), stream: str | None = None) -> bool:
     """Merge a batch into a keyed table; returns False when the batch was merged before.
 
-    With ``add``, those columns are summed per key (stored plus batch).
-    Otherwise a row of the batch replaces the stored row of its key when it
-    is larger on ``order``; with equal ``order`` values the stored row stays,
-    and without ``order`` the batch's row always wins.
+    A row of the batch replaces the stored row of its key when it is larger
+    on ``order``; with equal ``order`` values the stored row stays, and without
+    ``order`` the batch's row always wins.  ``stream`` names whose batches are
+    counted (default: the running stream).
     """
     spec = table_spec(spark, table)
-    if batch_id <= spec.last_batch:
+    stream = running_stream(spark) if stream is None else stream
+    if batch_id <= spec.last_batches.get(stream, -1):
         return False
     if spec.slices:
-        return _merge_slices(spark, spec, batch, batch_id, keys, order, add)
+        return _merge_slices(spark, spec, batch, batch_id, keys, order, stream)
     current = spark.table(spec.quoted)
-    merged = combine(current, batch, current.columns, keys, order, add)
+    merged = combine(current, batch, current.columns, keys, order)
     new_version = spec.version + 1
     write_version(spark, spec, merged, new_version)
-    switch_version(spark, spec, new_version, last_batch=batch_id)
+    spec.last_batches[stream] = batch_id
+    switch_version(spark, spec, new_version)
     return True
 
 
 def _merge_slices(spark: SparkSession, spec: TableSpec, batch: DataFrame, batch_id: int,
-                  keys: Sequence[str], order: Sequence[str], add: Sequence[str]) -> bool:
+                  keys: Sequence[str], order: Sequence[str], stream: str) -> bool:
     stored = spark.table(spec.quoted)
     visible = [c for c in stored.columns if c != SLICE_COLUMN]
     batch = batch.select(*visible).withColumn(SLICE_COLUMN, slice_id(spec))
@@ -98,7 +100,7 @@ def _merge_slices(spark: SparkSession, spec: TableSpec, batch: DataFrame, batch_
     if not touched:
         return False
     current = stored.filter(F.col(SLICE_COLUMN).isin(touched))
-    merged = combine(current, batch, [*visible, SLICE_COLUMN], [*keys, SLICE_COLUMN], order, add,
+    merged = combine(current, batch, [*visible, SLICE_COLUMN], [*keys, SLICE_COLUMN], order,
                      partition_by=SLICE_COLUMN)
     # The touched slices are written afresh beside the table and the table's
     # partitions are pointed at them; earlier files stay for running readers.
@@ -110,13 +112,13 @@ def _merge_slices(spark: SparkSession, spec: TableSpec, batch: DataFrame, batch_
         point_slice(spark, spec, k, location, existing)
         spec.slice_locations[str(k)] = location
     spark.catalog.refreshTable(spec.name)
-    spec.last_batch = batch_id
+    spec.last_batches[stream] = batch_id
     save_spec(spark, spec)
     return True
 
 
 def merge_nonempty(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, keys: Sequence[str],
-                   order: Sequence[str] = (), add: Sequence[str] = ()) -> bool:
+                   order: Sequence[str] = ()) -> bool:
     """:func:`merge_into` for a micro-batch, skipping batches with no rows.
 
     Streams with a watermark run batches without data to move the
@@ -127,6 +129,6 @@ def merge_nonempty(spark: SparkSession, table: str, batch: DataFrame, batch_id:
     try:
         if not table_spec(spark, table).slices and batch.isEmpty():
             return False
-        return merge_into(spark, table, batch, batch_id, keys, order, add)
+        return merge_into(spark, table, batch, batch_id, keys, order)
     finally:
         batch.unpersist()

@@ -205,11 +205,9 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(rows, out)
 
 
-def switch_version(spark: SparkSession, spec: TableSpec, version: int, last_batch: int | None = None) -> TableSpec:
+def switch_version(spark: SparkSession, spec: TableSpec, version: int) -> TableSpec:
     """Point the table at another data version; readers see old or new, never a mix."""
     spec.version = version
-    if last_batch is not None:
-        spec.last_batch = last_batch
     spark.sql(f"ALTER TABLE {spec.quoted} SET LOCATION '{spec.location}'")
     save_spec(spark, spec)
     spark.catalog.refreshTable(spec.name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.fs import list_files
 from tablewright.tables.catalog import switch_version, table_spec
 from tablewright.tables.writes import write_version
 
@@ -18,17 +19,29 @@ def compact(spark: SparkSession, name: str) -> int:
     The current files are read by path (not through the bucketed scan, which
     would keep the small files' layout), repartitioned on the bucket keys and
     written as a new version; then the table is switched to it.  Readers
-    still running keep the previous version, which stays in place.  Returns
-    the new version number.
+    still running keep the previous version, which stays in place.  Files
+    that other writers append meanwhile are carried over.  Returns the new
+    version number.
     """
     spec = table_spec(spark, name)
     if spec.slices:
         raise ValueError(f"{spec.name} is sliced: merges rewrite each touched slice as one "
                          "file per slice, so there is nothing to compact")
-    current = spark.read.schema(spark.table(spec.quoted).schema).parquet(spec.location)
-    new_version = spec.version + 1
+    old, new_version = spec.location, spec.version + 1
+    reader = spark.read.schema(spark.table(spec.quoted).schema)
+    taken = list_files(spark, old, ".parquet")
+    current = reader.parquet(*taken) if taken else reader.parquet(old)
     write_version(spark, spec, current, new_version, one_file_per_bucket=True)
+
+    def carry_over() -> None:
+        while late := sorted(set(list_files(spark, old, ".parquet")) - set(taken)):
+            write_version(spark, spec, reader.parquet(*late), new_version)
+            taken.extend(late)
+
+    carry_over()
     switch_version(spark, spec, new_version)
+    carry_over()            # what arrived just before the switch
+    spark.catalog.refreshTable(spec.name)
     return new_version
 
 

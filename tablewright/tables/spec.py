@@ -50,7 +50,7 @@ class TableSpec:
     options: dict[str, str] = field(default_factory=dict)
     root: str = ""
     version: int = 0
-    last_batch: int = -1
+    last_batches: dict[str, int] = field(default_factory=dict)     # by stream
     dropped: bool = False
 
     @property

@@ -246,7 +246,7 @@ def test_latest_versions_continue_after_a_restart(spark):
             best[r[0]] = r
     assert sorted((r.id, r.received_at, r.retweets) for r in got) == sorted(
         (r[0], r[2], r[5]) for r in best.values())
-    assert table_spec(spark, table).last_batch >= 1
+    assert max(table_spec(spark, table).last_batches.values()) >= 1
 
 
 def test_stream_table_over_any_stream(spark):
