@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DIMENSIONS = 8            # of the projection; even, so that the chi-square sum is finite
-LEAF_ROWS = 64
-SHARD_ROWS = 4096         # vectors indexed together
+LEAF_ROWS = 256
+SHARD_ROWS = 16_384       # vectors indexed together
 BLOCK_QUERIES = 1024      # queries that visit a shard together
 CONFIDENCE = 0.95         # that a nearer point would have been met
 
