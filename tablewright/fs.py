@@ -6,7 +6,7 @@ local disk), so table metadata can sit beside the data files.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -73,23 +73,6 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
-def total_size(spark: SparkSession, paths: list[str]) -> int:
-    """Bytes of the given files (a listing, no data read).
-
-    Files are grouped by folder and each folder is listed once, so the cost
-    is one listing call per folder, not one call per file.
-    """
-    jvm = spark.sparkContext._jvm
-    wanted: dict[str, set[str]] = {}
-    for path in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        wanted.setdefault(str(hpath.getParent().toString()), set()).add(str(hpath.toString()))
-    total = 0
-    for folder, files in wanted.items():
-        fs, hfolder = _path(spark, folder)
-        if not fs.exists(hfolder):
-            continue
-        for status in fs.listStatus(hfolder):
-            if status.isFile() and str(status.getPath().toString()) in files:
-                total += int(status.getLen())
-    return total
+def input_bytes(df: DataFrame) -> int:
+    """Bytes a DataFrame reads, as the plan's statistics estimate them (no data and no file names read)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.select import BROADCAST_KEYS_MAX, literal_star, on_or_after, semi_join
+from tablewright.operators.select import BROADCAST_BYTES_MAX, literal_star, on_or_after, semi_join
 from tablewright.session import shared_root
 
 
 def order_chain(events: DataFrame, cutoff: str, source: str, tag: str, tag_column: str = "srcfl",
                 root: str = "glb_root_order_id", date: str = "trd_date", source_column: str = "src_sys",
-                tiebreak: str | None = None, broadcast_keys_max: int = BROADCAST_KEYS_MAX) -> DataFrame:
+                tiebreak: str | None = None, broadcast_bytes_max: int = BROADCAST_BYTES_MAX) -> DataFrame:
     """Every event, on or after ``cutoff``, of each root order that has an event from ``source`` then.
 
     This is ``SELECT tag, * FROM e WHERE date >= cutoff AND root IN (SELECT
@@ -27,7 +27,7 @@ def order_chain(events: DataFrame, cutoff: str, source: str, tag: str, tag_colum
     """
     period = on_or_after(events, date, cutoff)
     roots = period.filter(F.col(source_column) == F.lit(source)).select(root)
-    chain = semi_join(period, roots, root, broadcast_keys_max=broadcast_keys_max)
+    chain = semi_join(period, roots, root, broadcast_bytes_max=broadcast_bytes_max)
     order = [F.col(root).asc_nulls_first(), F.col(date).asc_nulls_first()]
     if tiebreak:
         order.append(F.col(tiebreak).asc_nulls_first())

@@ -11,10 +11,10 @@ from tablewright.tables.catalog import resolve_name, table_spec
 from tablewright.tables.maintenance import BUCKET_IN_FILE_NAME
 from tablewright.tables.spec import SLICE_COLUMN
 
-# Largest number of distinct keys sent to every task as a broadcast set in a
-# semi-join (about 64 MB for 64-character keys); above it the join shuffles
-# both sides on the key instead.
-BROADCAST_KEYS_MAX = 1_000_000
+# Largest set of distinct keys, in bytes, sent to every task in a semi-join;
+# above it the join shuffles both sides on the key instead.
+BROADCAST_BYTES_MAX = 64 << 20
+ROW_OVERHEAD_BYTES = 32
 
 
 def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -65,18 +65,19 @@ def _bucket_spec(spark: SparkSession, table: str):
 
 
 def semi_join(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None,
-              broadcast_keys_max: int = BROADCAST_KEYS_MAX) -> DataFrame:
+              broadcast_bytes_max: int = BROADCAST_BYTES_MAX) -> DataFrame:
     """Rows of ``left`` whose key is among the keys of ``right`` (an ``IN`` subquery).
 
     Repeated right keys never multiply left rows and NULL keys never match.
-    The distinct right keys are counted first: when there are at most
-    ``broadcast_keys_max`` of them they are broadcast, so the left side is
+    The distinct right keys are measured first: when they take at most
+    ``broadcast_bytes_max`` they are broadcast, so the left side is
     read in place without a shuffle and a hot key costs nothing extra.
     Otherwise both sides are shuffled on the key and adaptive execution
     splits skewed partitions.
     """
     rk = right_key or key
     keys = right.select(F.col(rk).alias(key)).filter(F.col(key).isNotNull()).distinct()
-    if keys.count() <= broadcast_keys_max:
+    size = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + ROW_OVERHEAD_BYTES)).first()[0] or 0
+    if size <= broadcast_bytes_max:
         keys = F.broadcast(keys)
     return left.join(keys, on=key, how="left_semi").select(*[F.col(f"`{c}`") for c in left.columns])

@@ -14,7 +14,7 @@ from tablewright.session import unique_name
 from tablewright.sources.airline import ONTIME_DDL, ontime_quarantine, ontime_rows, parse_ontime_lines
 from tablewright.sources.files import read_parquet
 from tablewright.tables import append, create_table_ddl, scan_table
-from tablewright.tables.catalog import create_table
+from tablewright.tables.catalog import create_table, scan_splits
 from tablewright.tables.maintenance import bucket_stats
 
 DAY_BUCKETS = 7
@@ -118,10 +118,18 @@ def late_share_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_by_any_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store flights as ``flight_ontime`` in a schema of their own and scan them by an upper-case name."""
-    name = f"{unique_name('app')}.flight_ontime"
-    store_table(spark, flights(spark, tables_dir), name)
-    return scan_table(spark, name.upper())
+    """Store flights as ``flight_ontime`` in a schema of their own and scan them by their plain name.
+
+    The schema is the current one of a session of its own, so the plain name
+    and the qualified one, in any case, mean the same table there.
+    """
+    schema = unique_name("app")
+    store_table(spark, flights(spark, tables_dir), f"{schema}.flight_ontime")
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(schema)
+    if scan_table(session, f"{schema}.FLIGHT_ONTIME".upper()).schema != scan_table(session, "flight_ontime").schema:
+        raise AssertionError("the plain and the qualified name mean different tables")
+    return scan_table(session, "flight_ontime")
 
 
 def parquet_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +139,8 @@ def parquet_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flights_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights stored bucketed on origin (7 buckets), one file per bucket per load."""
     name = store_table(spark, flights(spark, tables_dir), fresh_table("flights_by_origin"),
-                       options={"PARTITION_BY": "origin", "BUCKETS": str(ORIGIN_BUCKETS)})
+                       options={"PARTITION_BY": "origin", "BUCKETS": str(ORIGIN_BUCKETS),
+                                "ONE_FILE_PER_BUCKET": "true"})
     return scan_table(spark, name)
 
 
@@ -165,16 +174,35 @@ def origin_flights(spark: SparkSession, tables_dir: str, origin: str | None = No
 def day_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights per day of month and arrival-delay band, from the day-bucketed table.
 
-    Grouping on the bucket column lets Spark aggregate each bucket where it
-    is stored: the plan has no shuffle.
+    The table is read by file splits and counted before one small shuffle of
+    the counts, so the number of buckets does not limit the tasks.
     """
     name = store_table(spark, flights(spark, tables_dir), fresh_table("flights_by_day"),
                        options={"PARTITION_BY": "day_of_month", "BUCKETS": str(DAY_BUCKETS)})
-    return (scan_table(spark, name)
+    return (scan_splits(spark, name)
             .groupBy("day_of_month", delay_slot("arr_delay").alias("arr_delay_slot"))
             .agg(F.count(F.lit(1)).alias("flights")))
 
 
+def carrier_month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly on-time report per carrier: flights, cancellations, late arrivals, minutes lost by cause.
+
+    Repeated records are one flight, and carrier codes that differ only in
+    trailing spaces are one carrier.  The median and 95th percentile of the
+    arrival delay are approximate, within a ten-thousandth of rank.
+    """
+    df = flights(spark, tables_dir).withColumn("unique_carrier", F.rtrim("unique_carrier")).distinct()
+    causes = ("carrier", "weather", "nas", "security", "late_aircraft")
+    return df.groupBy(F.col("unique_carrier").alias("carrier"), "year_i", "month_i").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(F.col("cancelled") == 1).alias("cancelled_flights"),
+        F.count_if(F.col("diverted") == 1).alias("diverted_flights"),
+        F.count_if(F.col("arr_delay") >= 15).alias("late_flights"),
+        *[F.coalesce(F.sum(f"{c}_delay"), F.lit(0).cast("bigint")).alias(f"{c}_minutes") for c in causes],
+        F.percentile_approx("arr_delay", 0.5).alias("median_arr_delay"),
+        F.percentile_approx("arr_delay", 0.95).alias("p95_arr_delay"))
+
+
 def day_bucket_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and distinct days stored in each of the 7 day-of-month buckets."""
     name = store_table(spark, flights(spark, tables_dir), fresh_table("flights_by_day"),
@@ -206,6 +234,19 @@ SELECT count(*) FILTER (WHERE arr_delay > 0) AS matching, count(*) AS total,
 FROM flight_ontime
 """
 
+# The on-time report without its approximate percentiles.
+CARRIER_MONTH_SQL = """
+SELECT carrier, year_i, month_i, count(*) AS flights,
+       count(*) FILTER (WHERE cancelled = 1) AS cancelled_flights,
+       count(*) FILTER (WHERE diverted = 1) AS diverted_flights,
+       count(*) FILTER (WHERE arr_delay >= 15) AS late_flights,
+       coalesce(sum(carrier_delay), 0) AS carrier_minutes, coalesce(sum(weather_delay), 0) AS weather_minutes,
+       coalesce(sum(nas_delay), 0) AS nas_minutes, coalesce(sum(security_delay), 0) AS security_minutes,
+       coalesce(sum(late_aircraft_delay), 0) AS late_aircraft_minutes
+FROM (SELECT DISTINCT rtrim(unique_carrier, ' ') AS carrier, * EXCLUDE (unique_carrier) FROM flight_ontime)
+GROUP BY carrier, year_i, month_i
+"""
+
 # Flights from the busiest origin (ties: first origin in text order).
 ORIGIN_FLIGHTS_SQL = """
 SELECT * FROM flight_ontime

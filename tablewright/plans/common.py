@@ -25,18 +25,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def buckets_for(df: DataFrame, bytes_per_bucket: int = 1 << 30, minimum: int = 8,
-                maximum: int = 32_768) -> int:
+def buckets_for(df: DataFrame, bytes_per_bucket: int = 4 << 30, minimum: int = 8,
+                maximum: int | None = None) -> int:
     """A bucket count for storing ``df``: about ``bytes_per_bucket`` of input per bucket.
 
-    The size is the input files' size on disk (a listing, no data read); the
-    count is rounded up to a power of two and kept between ``minimum`` and
-    ``maximum``.  Small inputs get the minimum; 100 TB gets the maximum, so
-    a load writes tens of thousands of files of a few GB each (and
-    ``WRITE_PARTITIONS`` splits a hot bucket over more writers).
+    The size comes from the plan's statistics; the count is rounded up to a
+    power of two and is at least ``minimum`` (and at most ``maximum``, if
+    given).
     """
-    size = fs.total_size(df.sparkSession, list(df.inputFiles()))
-    n = min(maximum, max(minimum, -(-size // bytes_per_bucket)))
+    n = max(minimum, -(-fs.input_bytes(df) // bytes_per_bucket))
+    n = min(n, maximum or n)
     return 1 << (int(n) - 1).bit_length()
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.fs import input_bytes
 from tablewright.functions.columns import delay_slot
 from tablewright.session import fresh_dir, unique_name
 from tablewright.sources.airline import LINE_KEYS, ONTIME_FIELDS, parse_ontime_lines
@@ -24,7 +25,8 @@ from tablewright.tables import create_table, scan_table
 
 LATEST_STATUS_DDL = ("id BIGINT, received_at TIMESTAMP, text STRING, fullName STRING, country STRING, "
                      "retweets INT, hashtag STRING")
-MERGE_SLICES = 16
+MIN_SLICES = 16
+BYTES_PER_SLICE = 256 << 20
 HASHTAG_LATENESS = "12 hours"
 
 
@@ -35,22 +37,26 @@ def path_table(spark: SparkSession, ddl: str, path: str, name: str | None = None
     return spark.table(name)
 
 
-def _source_options(max_files_per_batch: int | None) -> dict[str, str]:
-    return {"maxFilesPerTrigger": str(int(max_files_per_batch))} if max_files_per_batch else {}
+def _source_options(max_files: int | None, max_bytes: int | None = None) -> dict[str, str]:
+    """File source options that bound a batch by files or by bytes."""
+    if max_bytes:
+        return {"maxBytesPerTrigger": str(int(max_bytes))}
+    return {"maxFilesPerTrigger": str(int(max_files))} if max_files else {}
 
 
 def declare_status_stream(streams: StreamTables, name: str, landing_dir: str,
                           converter: Converter = status_rows, schema: str | None = STATUS_ROW_DDL,
-                          where=None, max_files_per_batch: int | None = None) -> DataFrame:
+                          where=None, max_files_per_batch: int | None = None,
+                          max_bytes_per_batch: int | None = None) -> DataFrame:
     """Declare a stream table of status messages landing as Parquet files in ``landing_dir``."""
     return streams.create(name, landing_dir, STATUS_MESSAGE_DDL, converter, schema=schema, where=where,
-                          options=_source_options(max_files_per_batch))
+                          options=_source_options(max_files_per_batch, max_bytes_per_batch))
 
 
 def run_to_end(streams: StreamTables, drop: list[str] = ()) -> None:
     """Start the drains, wait until all landed data is processed, stop, and drop the tables."""
     try:
-        streams.start()
+        streams.start(until_drained=True)
         streams.await_drained()
     finally:
         streams.stop()
@@ -81,21 +87,25 @@ def ingest_statuses(spark: SparkSession, landing_dir: str, interval_seconds: flo
 
 def latest_statuses(spark: SparkSession, landing_dir: str, table: str | None = None,
                     checkpoint: str | None = None, max_files_per_batch: int | None = None,
-                    state_partitions: int | None = None, slices: int = MERGE_SLICES) -> DataFrame:
+                    state_partitions: int | None = None, slices: int | None = None,
+                    max_bytes_per_batch: int | None = None) -> DataFrame:
     """Keep one current row per message id while re-deliveries stream in.
 
-    Each micro-batch is merged into a table sliced on ``id`` (``slices``
-    slices; size them to a few hundred MB each), rewriting only the slices
-    the batch touches: a delivery replaces the stored row when it was
+    Each micro-batch is merged into a table sliced on ``id``, rewriting only
+    the slices the batch touches.  Without ``slices`` their number follows
+    the size of what has landed; name it where much more is to come.  The rule: a delivery replaces the stored row when it was
     received later, or at the same time with a larger retweet count.
     """
     table = table or f"default.{unique_name('status_latest')}"
+    if slices is None:
+        landed = spark.read.schema(STATUS_MESSAGE_DDL).parquet(landing_dir)
+        slices = max(MIN_SLICES, -(-input_bytes(landed) // BYTES_PER_SLICE))
     create_table(spark, table, LATEST_STATUS_DDL, kind="column",
                  options={"SLICE_BY": "id", "SLICES": str(int(slices))}, if_not_exists=True)
     streams = StreamTables(spark, state_partitions)
     name = unique_name("status_versions")
     declare_status_stream(streams, name, landing_dir, latest_status_rows, LATEST_STATUS_DDL,
-                          max_files_per_batch=max_files_per_batch)
+                          max_files_per_batch=max_files_per_batch, max_bytes_per_batch=max_bytes_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_nonempty(spark, table, batch, batch_id, ["id"], ["received_at", "retweets"])
@@ -230,7 +240,7 @@ class OntimeTextStream:
 
     def run(self) -> None:
         """Process every file landed so far, then stop."""
-        self.streams.start()
+        self.streams.start(until_drained=True)
         try:
             self.streams.await_drained()
         finally:

@@ -42,17 +42,10 @@ def pick_one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def combine(current: DataFrame, batch: DataFrame, cols: Sequence[str], keys: Sequence[str],
-            order: Sequence[str] = (), partition_by: str | None = None) -> DataFrame:
-    """Stored rows and batch rows, one row per key, by the merge rule of :func:`merge_into`.
-
-    With ``partition_by`` (a column that is part of the keys) the combined
-    rows are hash-partitioned on it once; the aggregation then needs no
-    shuffle of its own and the result stays partitioned on that column.
-    """
+            order: Sequence[str] = ()) -> DataFrame:
+    """Stored rows and batch rows, one row per key, by the merge rule of :func:`merge_into`."""
     both = (current.select(*cols, F.lit(1).alias("__new_loses"))
             .unionByName(batch.select(*cols, F.lit(0).alias("__new_loses"))))
-    if partition_by:
-        both = both.repartition(F.col(partition_by))
     if order:
         ranking = [*order, "__new_loses"]
     else:
@@ -100,8 +93,9 @@ def _merge_slices(spark: SparkSession, spec: TableSpec, batch: DataFrame, batch_
     if not touched:
         return False
     current = stored.filter(F.col(SLICE_COLUMN).isin(touched))
-    merged = combine(current, batch, [*visible, SLICE_COLUMN], [*keys, SLICE_COLUMN], order,
-                     partition_by=SLICE_COLUMN)
+    # Keys meet by hash, over as many tasks as any shuffle; a large slice is then written by several.
+    merged = (combine(current, batch, [*visible, SLICE_COLUMN], [*keys, SLICE_COLUMN], order)
+              .hint("rebalance", SLICE_COLUMN))
     # The touched slices are written afresh beside the table and the table's
     # partitions are pointed at them; earlier files stay for running readers.
     out = f"{spec.root}/slices/b{batch_id:09d}-{uuid.uuid4().hex[:8]}"

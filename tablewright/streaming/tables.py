@@ -59,6 +59,7 @@ class StreamTables:
         self._defs: dict[str, DataFrame] = {}
         self._drains: dict[str, Drain] = {}
         self._running: dict[str, StreamingQuery] = {}
+        self._bounded: set[str] = set()
 
     # -- declaration -----------------------------------------------------
     def init(self, interval_seconds: float) -> None:
@@ -127,15 +128,23 @@ class StreamTables:
         q = self._running.get(key)
         return q is not None and q.isActive
 
-    def start(self) -> None:
-        """Start every drain that is not running; running ones are left alone."""
+    def start(self, until_drained: bool = False) -> None:
+        """Start every drain that is not running; running ones are left alone.
+
+        With ``until_drained`` a drain takes what has landed by now, in
+        batches, and ends by itself, even if more keeps arriving.
+        """
         for key, drain in self._drains.items():
             if self._active(key):
                 continue
             writer = (drain.query().writeStream.outputMode(drain.output_mode)
                       .option("checkpointLocation", drain.checkpoint)
                       .queryName(f"drain_{uuid.uuid4().hex[:10]}"))
-            if self.interval_seconds:
+            self._bounded.discard(key)
+            if until_drained:
+                self._bounded.add(key)
+                writer = writer.trigger(availableNow=True)
+            elif self.interval_seconds:
                 writer = writer.trigger(processingTime=f"{self.interval_seconds} seconds")
             if drain.batch_function is not None:
                 writer = writer.foreachBatch(drain.batch_function)
@@ -147,8 +156,10 @@ class StreamTables:
 
     def await_drained(self) -> None:
         """Block until every running drain has processed all data available now."""
-        for q in list(self._running.values()):
-            if q.isActive:
+        for key, q in list(self._running.items()):
+            if key in self._bounded:
+                q.awaitTermination()
+            elif q.isActive:
                 q.processAllAvailable()
             if q.exception() is not None:
                 raise q.exception()

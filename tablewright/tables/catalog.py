@@ -193,6 +193,17 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return df.drop(SLICE_COLUMN) if SLICE_COLUMN in df.columns else df
 
 
+def scan_splits(spark: SparkSession, name: str) -> DataFrame:
+    """All rows of an unsliced table, read by file splits.
+
+    A scan of a bucketed table may read each bucket as one task; here a large
+    bucket is read by many, so use this where the query does not group or
+    join on the whole bucket key.
+    """
+    spec = table_spec(spark, name)
+    return spark.read.schema(spark.table(spec.quoted).schema).parquet(spec.location)
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """One row per column: position, column_name, data_type, nullable."""
     db, table = resolve_name(spark, name)
@@ -215,5 +226,5 @@ def switch_version(spark: SparkSession, spec: TableSpec, version: int) -> TableS
 
 
 __all__ = ["Column", "create_table", "create_table_ddl", "drop_table", "detach_table",
-           "reattach_table", "scan_table", "describe_table", "table_exists", "table_spec",
+           "reattach_table", "scan_table", "scan_splits", "describe_table", "table_exists", "table_spec",
            "resolve_name", "default_store", "switch_version"]

@@ -44,6 +44,7 @@ class TableSpec:
     sort_columns: list[str] = field(default_factory=list)
     max_rows_per_file: int | None = None
     write_partitions: int | None = None
+    one_file_per_bucket: bool = False
     slice_columns: list[str] = field(default_factory=list)
     slices: int | None = None
     slice_locations: dict[str, str] = field(default_factory=dict)
@@ -149,7 +150,8 @@ def parse_options(options: dict[str, str] | None, columns: list[Column]) -> dict
     ``BUCKETS`` is the bucket count, or without a key the number of files
     written per load; ``MAX_ROWS_PER_FILE`` caps the rows of a stored file;
     ``WRITE_PARTITIONS`` spreads a bucketed load over more writer tasks so a
-    hot bucket is written by several tasks.  ``SORT_BY`` sorts the rows of
+    hot bucket is written by several tasks; ``ONE_FILE_PER_BUCKET`` (``true``)
+    makes every load write each bucket as one file.  ``SORT_BY`` sorts the rows of
     every stored file (``SORTED BY`` on a bucketed table), so Parquet
     statistics let range filters on those columns skip row groups.
     ``SLICE_BY`` and ``SLICES``
@@ -159,7 +161,7 @@ def parse_options(options: dict[str, str] | None, columns: list[Column]) -> dict
     opts = {str(k).strip().upper(): str(v).strip() for k, v in (options or {}).items()}
     by_lower = {c.name.lower(): c.name for c in columns}
     out: dict = {"bucket_columns": [], "buckets": None, "sort_columns": [], "max_rows_per_file": None,
-                 "write_partitions": None, "slice_columns": [], "slices": None, "options": opts}
+                 "write_partitions": None, "one_file_per_bucket": False, "slice_columns": [], "slices": None, "options": opts}
     if opts.get("PARTITION_BY"):
         keys = []
         for part in opts["PARTITION_BY"].split(","):
@@ -200,4 +202,5 @@ def parse_options(options: dict[str, str] | None, columns: list[Column]) -> dict
         out["max_rows_per_file"] = int(opts["MAX_ROWS_PER_FILE"])
     if opts.get("WRITE_PARTITIONS"):
         out["write_partitions"] = int(opts["WRITE_PARTITIONS"])
+    out["one_file_per_bucket"] = opts.get("ONE_FILE_PER_BUCKET", "").lower() == "true"
     return out

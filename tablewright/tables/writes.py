@@ -9,6 +9,7 @@ visible, so a rejected load leaves the table as it was.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -18,19 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright import fs
 from tablewright.functions.columns import parse_int32
 from tablewright.tables.catalog import create_table, resolve_name, table_exists, table_spec
 from tablewright.tables.spec import SLICE_COLUMN, TableSpec
 
-# Rows of a hot bucket are spread over this many salt values when a load is
-# written by more tasks than there are buckets.
-_SALT_RANGE = 1024
-
-# Input bytes per writer task above which a bucketed load is spread over
-# more tasks than buckets.
-WRITE_BYTES_PER_TASK = 512 * 1024 * 1024
-
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -43,14 +35,16 @@ def _sql_text(value: str) -> str:
 def align(df: DataFrame, target: T.StructType, spec: TableSpec) -> DataFrame:
     """Match input columns to table columns by position and cast to the table's types.
 
-    A value that does not convert, or a NULL in a required column, fails the
-    load whatever the session's ANSI setting.  The projection is sent to
+    A value that does not convert, a text longer than its ``VARCHAR(n)``
+    (trailing spaces count) or a NULL in a required column fails the load
+    whatever the session's ANSI setting.  The projection is sent to
     Spark as one list of SQL expressions.
     """
     if len(df.columns) != len(target.fields):
         raise ValueError(f"{spec.name} has {len(target.fields)} columns but the input has "
                          f"{len(df.columns)}")
     required = set(spec.required)
+    lengths = {c.name: re.fullmatch(r"varchar\((\d+)\)", c.type.strip().lower()) for c in spec.columns}
     exprs = []
     for src, dst in zip(df.schema.fields, target.fields):
         e = _q(src.name)
@@ -59,6 +53,10 @@ def align(df: DataFrame, target: T.StructType, spec: TableSpec) -> DataFrame:
             message = _sql_text(f"value does not convert to {t} in column {dst.name} of {spec.name}: ")
             e = (f"CASE WHEN {e} IS NOT NULL AND try_cast({e} AS {t}) IS NULL "
                  f"THEN raise_error(concat({message}, CAST({e} AS STRING))) ELSE try_cast({e} AS {t}) END")
+        if lengths.get(dst.name):
+            message = _sql_text(f"value longer than {lengths[dst.name][0]} in column {dst.name} of {spec.name}: ")
+            e = (f"CASE WHEN char_length({e}) > {lengths[dst.name][1]} "
+                 f"THEN raise_error(concat({message}, {e})) ELSE {e} END")
         if dst.name in required:
             message = _sql_text(f"NULL in required column {dst.name} of {spec.name}")
             e = f"CASE WHEN ({e}) IS NULL THEN raise_error({message}) ELSE ({e}) END"
@@ -71,32 +69,26 @@ def bucket_id(spec: TableSpec) -> SparkColumn:
     return F.pmod(F.hash(*[F.col(_q(k)) for k in spec.bucket_columns]), F.lit(spec.buckets))
 
 
-def auto_write_partitions(df: DataFrame, bytes_per_task: int | None = None) -> int:
-    """Writer tasks for a load: its input files' size over ``bytes_per_task`` (a listing only)."""
-    size = fs.total_size(df.sparkSession, list(df.inputFiles()))
-    return int(-(-size // (bytes_per_task or WRITE_BYTES_PER_TASK)))
-
-
 def distribute(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Lay rows out so that each writer task writes few, large files.
 
-    A keyed table is hash-partitioned on its bucket columns into as many
-    tasks as buckets, so a load writes one file per bucket.  When there are
-    more writer tasks than buckets -- ``WRITE_PARTITIONS``, or, without it, a
-    load whose input is larger than ``WRITE_BYTES_PER_TASK`` per bucket --
-    rows are range-partitioned on (bucket, salt) instead: a hot bucket (even
-    a single key holding a third of the rows) is split across several
-    writer tasks while a quiet one still lands in one or two files.  A
-    keyless table with ``BUCKETS n`` is spread evenly over n tasks.
+    The layout is declared with the table.  By default a keyed load is
+    rebalanced on the bucket: adaptive execution puts small buckets together
+    and splits a hot one (even a single key holding a third of the rows) into
+    writer tasks of its advisory partition size.  ``ONE_FILE_PER_BUCKET``
+    instead gives each bucket to one task, and ``WRITE_PARTITIONS`` ranges
+    the rows on (bucket, salt) over that many tasks.  A keyless table with
+    ``BUCKETS n`` is spread evenly over n tasks.
     """
     if spec.bucket_columns:
-        tasks = spec.write_partitions or auto_write_partitions(df)
-        if tasks > spec.buckets:
-            salt = F.pmod(F.xxhash64(*[F.col(_q(c)) for c in df.columns]), F.lit(_SALT_RANGE))
-            return (df.withColumn("__bucket", bucket_id(spec)).withColumn("__salt", salt)
-                    .repartitionByRange(tasks, "__bucket", "__salt")
+        if spec.one_file_per_bucket:
+            return df.repartition(spec.buckets, *[F.col(_q(k)) for k in spec.bucket_columns])
+        placed = df.withColumn("__bucket", bucket_id(spec))
+        if spec.write_partitions:
+            return (placed.withColumn("__salt", F.xxhash64(*[F.col(_q(c)) for c in df.columns]))
+                    .repartitionByRange(spec.write_partitions, "__bucket", "__salt")
                     .drop("__bucket", "__salt"))
-        return df.repartition(spec.buckets, *[F.col(_q(k)) for k in spec.bucket_columns])
+        return placed.hint("rebalance", "__bucket").drop("__bucket")
     if spec.buckets:
         df = df.repartition(spec.buckets)
     if spec.sort_columns:

@@ -12,6 +12,7 @@ CASES = [
     (orders.numbered_events, orders.NUMBERED_EVENTS_SQL),
     (orders.first_events, orders.FIRST_EVENTS_SQL),
     (orders.root_summary, orders.ROOT_SUMMARY_SQL),
+    (orders.open_order_book, orders.OPEN_ORDER_BOOK_SQL),
     (orders.typed_order_load, orders.TYPED_ORDER_LOAD_SQL),
     (airline.load_ontime_table, airline.FLIGHTS_SQL),
     (airline.load_ontime_text, airline.ONTIME_TEXT_LOAD_SQL),
@@ -96,9 +97,41 @@ def test_typed_orders_one_row_per_order(spark, odd_dir):
     assert df.count() == df.select("order_id").distinct().count()
 
 
-def test_day_profile_aggregates_buckets_in_place(spark, sf_small):
-    plan = airline.day_delay_profile(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+def plan_text(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_day_profile_reads_splits_and_shuffles_counts(spark, sf_small):
+    plan = plan_text(airline.day_delay_profile(spark, sf_small))
+    assert "Bucketed: true" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes_max", [0, 1 << 20])
+def test_order_chain_reads_no_bucket_as_one_task(spark, sf_small, broadcast_bytes_max):
+    from tablewright.operators.order import order_chain
+    df = order_chain(orders.order_events(spark, sf_small), orders.CHAIN_CUTOFF, orders.CHAIN_SOURCE,
+                     orders.CHAIN_TAG, broadcast_bytes_max=broadcast_bytes_max)
+    assert "Bucketed: true" not in plan_text(df)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_carrier_month_report(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    report = airline.carrier_month_report(spark, tables_dir)
+    assert_matches_sql(report.drop("median_arr_delay", "p95_arr_delay"), airline.CARRIER_MONTH_SQL, tables_dir)
+    flights = spark.read.parquet(f"{tables_dir}/flight_ontime.parquet").selectExpr(
+        "*", "rtrim(unique_carrier) AS carrier").drop("unique_carrier").distinct()
+    delays = {}
+    for r in flights.where("arr_delay IS NOT NULL").select("carrier", "year_i", "month_i", "arr_delay").collect():
+        delays.setdefault(tuple(r)[:3], []).append(r.arr_delay)
+    for r in report.collect():
+        values = delays.get((r.carrier, r.year_i, r.month_i))
+        for given, share in ((r.median_arr_delay, 0.5), (r.p95_arr_delay, 0.95)):
+            if values is None:
+                assert given is None
+                continue
+            assert sum(v < given for v in values) <= (share + 0.01) * len(values)
+            assert sum(v <= given for v in values) >= (share - 0.01) * len(values)
 
 
 def test_origin_lookup_reads_one_file(spark, sf_small):
@@ -121,7 +154,7 @@ def test_order_chain_through_the_shuffled_semi_join(spark, odd_dir):
     before = spark.conf.get(key)
     spark.conf.set(key, "-1")
     try:
-        df = order_chain(events, orders.CHAIN_CUTOFF, orders.CHAIN_SOURCE, orders.CHAIN_TAG, broadcast_keys_max=0)
+        df = order_chain(events, orders.CHAIN_CUTOFF, orders.CHAIN_SOURCE, orders.CHAIN_TAG, broadcast_bytes_max=0)
         assert_matches_sql(df, orders.ORDER_CHAIN_SQL, odd_dir)
         assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
     finally:

@@ -37,8 +37,8 @@ def test_order_chain_matches_brute_force(spark):
 def test_semi_join_both_strategies(spark):
     left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, "a")], "id int, k string")
     right = spark.createDataFrame([("a",), ("a",), (None,), ("c",)], "k string")
-    for limit in (0, 10):
-        got = semi_join(left, right, "k", broadcast_keys_max=limit)
+    for limit in (0, 1000):
+        got = semi_join(left, right, "k", broadcast_bytes_max=limit)
         assert got.columns == ["id", "k"]
         assert sorted(r.id for r in got.collect()) == [1, 4]
 
@@ -88,3 +88,12 @@ def test_sampled_share_exact_when_small_and_close_when_large(spark):
     r = sampled_share(big, F.col("late")).first()
     assert abs(r.sampled_rows - 20_000) < 0.2 * 20_000
     assert abs(r.estimate - 0.25) < 0.025
+
+
+def test_compare_rows_counts_surplus_copies(spark):
+    from tablewright.operators.compare import compare_rows
+    ddl = "a INT, b ARRAY<STRING>"
+    before = spark.createDataFrame([(1, ["x"]), (1, ["x"]), (None, None), (2, [])], ddl)
+    after = spark.createDataFrame([(1, ["x"]), (None, None), (None, None), (3, ["y"])], ddl)
+    assert tuple(compare_rows(before, after).first()) == (4, 4, 3, 2, 2)
+    assert tuple(compare_rows(before.limit(0), after.limit(0)).first()) == (0, 0, 0, 0, 0)

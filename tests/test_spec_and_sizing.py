@@ -22,14 +22,3 @@ def test_bucket_count_follows_input_size(spark, scratch):
     small = buckets_for(df, bytes_per_bucket=100_000)
     assert small > 8 and small & (small - 1) == 0
     assert buckets_for(df, bytes_per_bucket=1, maximum=64) == 64
-
-
-def test_total_size_counts_only_the_given_files(spark, scratch):
-    import os
-
-    from tablewright import fs
-    spark.range(2000).write.parquet(scratch)
-    files = fs.list_files(spark, scratch, ".parquet")
-    local = [f.replace("file:", "", 1) for f in files]
-    assert fs.total_size(spark, files) == sum(os.path.getsize(p) for p in local)
-    assert fs.total_size(spark, files[:1]) == os.path.getsize(local[0])

@@ -148,6 +148,14 @@ def test_varchar_overflow_rejects_whole_load(spark, scratch):
     assert sorted(r.s for r in scan_table(spark, t).collect()) == ["abc", "é€ü"]
 
 
+def test_trailing_spaces_count_towards_the_declared_length(spark, scratch):
+    t = name()
+    create_table(spark, t, "s STRING", varchar={"s": 3}, store=scratch)
+    with pytest.raises(Exception, match="longer than varchar"):
+        append(spark, spark.createDataFrame([("abc  ",)], "s string"), t)
+    assert scan_table(spark, t).count() == 0
+
+
 def test_insert_rows_in_small_calls(spark, scratch):
     t = name()
     create_table(spark, t, TRIPLE, store=scratch)
@@ -260,15 +268,25 @@ def test_cast_split_quarantines_bad_text(spark, scratch):
     assert scan_table(spark, t).count() == 5 and scan_table(spark, q).count() == 3
 
 
-def test_large_loads_spread_hot_buckets_automatically(spark, scratch, monkeypatch):
-    from tablewright.tables import writes
-    t = name()
+def test_loads_spread_hot_buckets_unless_one_file_is_declared(spark, scratch):
+    t, single = name(), name()
     create_table(spark, t, "k INT, v INT", options={"PARTITION_BY": "k", "BUCKETS": "2"}, store=scratch)
     src = f"{scratch}/src"
     spark.range(6000).selectExpr("CAST(CASE WHEN id % 3 = 0 THEN id ELSE 1 END AS INT) AS k",
                                  "CAST(id AS INT) AS v").write.parquet(src)
-    monkeypatch.setattr(writes, "WRITE_BYTES_PER_TASK", 1024)
-    append(spark, spark.read.parquet(src), t)
+    create_table(spark, single, "k INT, v INT", store=scratch, options={
+        "PARTITION_BY": "k", "BUCKETS": "2", "ONE_FILE_PER_BUCKET": "true"})
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        append_with_quarantine(spark, spark.read.parquet(src), t, name("quarantine"))
+        append(spark, spark.read.parquet(src), single)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert stored_files(spark, single).count() == 2
     files = stored_files(spark, t).collect()
     assert len(files) > 2 and sum(f.rows for f in files) == 6000
     hot = spark.createDataFrame([(1,)], "k int").selectExpr("pmod(hash(k), 2)").first()[0]
