@@ -152,3 +152,14 @@ def test_license_notices(spark):
     mixing.mix_sources, licenses.scan_licenses])
 def test_empty_tables(spark, operation):
     assert operation(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_common_prefixes_hold_where_long_repeats_leave_ties():
+    rng = np.random.default_rng(3)
+    phrases = [rng.integers(97, 99, 90) for _ in range(12)]            # two letters: chance matches are common
+    text = np.concatenate([phrases[i] for i in rng.integers(0, 12, 300)]).astype(np.uint8)
+    order, _, _ = suffix_array(text.astype(np.int64), 1, 50)
+    raw = text.tobytes()
+    same = [len(raw[i:i + 50]) == 50 and raw[i:i + 50] == raw[j:j + 50] for i, j in zip(order[:-1], order[1:])]
+    for lanes in (1, 64, 4096):
+        assert (passages.kasai(text, order, 50, lanes)[order][1:] == 50).tolist() == same
