@@ -120,20 +120,12 @@ def hour_start(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
-def hashtag_firsts(messages: DataFrame, lateness: str = HASHTAG_LATENESS) -> DataFrame:
-    """The first sighting of each (message, hashtag, creation hour) in a stream of messages.
-
-    Re-deliveries and a tag listed twice in one message are dropped here.
-    The de-duplication state is keyed by message, tag and hour, so it spreads
-    over all tasks by hash however popular a tag is, and the watermark on
-    ``created_at`` bounds it: entries older than ``lateness`` are evicted.
-    """
-    tags = (messages.withWatermark("created_at", lateness)
-            .select("id", "created_at", F.explode(F.col("entities.hashtags")).alias("h"))
-            .select("id", "created_at", hour_start(F.col("created_at")).alias("window_start"),
-                    F.col("h.text").alias("tag"))
+def hashtag_sightings(messages: DataFrame) -> DataFrame:
+    """One row per message delivery and hashtag, with the UTC hour the message was created in."""
+    return (messages.select("id", "created_at", hour_start(F.col("created_at")).alias("window_start"),
+                            F.explode("entities.hashtags").alias("h"))
+            .select("id", "created_at", "window_start", F.col("h.text").alias("tag"))
             .filter(F.col("tag").isNotNull()))
-    return tags.dropDuplicatesWithinWatermark(["id", "tag", "window_start"])
 
 
 HASHTAG_SIGHTING_DDL = "id BIGINT, created_at TIMESTAMP, window_start TIMESTAMP, tag STRING"
@@ -141,15 +133,13 @@ HASHTAG_SIGHTING_DDL = "id BIGINT, created_at TIMESTAMP, window_start TIMESTAMP,
 
 def count_hashtag_hours(sightings: DataFrame, closed_only: bool = False,
                         lateness: str = HASHTAG_LATENESS) -> DataFrame:
-    """Messages per (hour, tag) from first sightings: a decomposable count, combined map-side.
+    """Distinct messages per (hour, tag); re-deliveries are reduced map-side.
 
-    With ``closed_only`` only hours the watermark has passed are returned
-    (hour end <= latest creation time among the sightings minus
-    ``lateness``): their counts are final, as a windowed stream would emit
-    them when they close.  Messages without tags leave no sighting, so this
-    cut can only be later than the stream's own watermark, never earlier.
+    With ``closed_only`` only hours that ended at least ``lateness`` before
+    the latest creation time are returned.  A delivery that comes later still
+    counts, and changes its hour the next time the counts are read.
     """
-    counts = sightings.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("messages"))
+    counts = sightings.groupBy("window_start", "tag").agg(F.countDistinct("id").alias("messages"))
     if not closed_only:
         return counts
     watermark = sightings.agg((F.max("created_at") - F.expr(f"INTERVAL {lateness}")).alias("wm")).first()["wm"]
@@ -163,17 +153,15 @@ def hashtag_hour_counts(spark: SparkSession, landing_dir: str, out_dir: str | No
                         state_partitions: int | None = None, closed_only: bool = False) -> DataFrame:
     """Distinct messages per hashtag per UTC hour of creation.
 
-    The stream keeps only first sightings of (message, tag, hour) -- see
-    :func:`hashtag_firsts` -- and drains them through the Parquet file sink,
-    whose commit log stores each micro-batch exactly once, also across
-    restarts.  The counts are an aggregate over the stored sightings; an
-    hour's count is final once the watermark has passed it.  No state or
-    table holds a per-tag set of ids.
+    The stream drains every sighting of a tag (see :func:`hashtag_sightings`)
+    through the Parquet file sink, whose commit log stores each micro-batch
+    exactly once, also across restarts.  It holds no state, so no delivery is
+    too late to count.
     """
     out_dir = out_dir or fresh_dir(spark, "hashtag_sightings")
     streams = StreamTables(spark, state_partitions)
     name = unique_name("status_hashtags")
-    streams.create(name, landing_dir, STATUS_MESSAGE_DDL, hashtag_firsts,
+    streams.create(name, landing_dir, STATUS_MESSAGE_DDL, hashtag_sightings,
                    options=_source_options(max_files_per_batch))
     streams.drain_to_path(name, out_dir, checkpoint or fresh_dir(spark, "checkpoint"))
     run_to_end(streams, [name])

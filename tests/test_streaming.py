@@ -279,3 +279,15 @@ def test_stream_tables_as_a_context(spark):
         assert streams.running(name)
     assert not streams.running(name)
     assert not spark.catalog.tableExists(name)
+
+
+def test_hashtag_counts_hold_deliveries_of_any_lateness(spark):
+    landing = fresh_dir(spark, "landing")
+    rows = sorted(messages(1, 40), key=lambda r: r[1], reverse=True)       # the newest messages arrive first
+    assert rows[0][1] - rows[-1][1] > dt.timedelta(hours=13)
+    for k in range(0, len(rows), 12):
+        land(spark, landing, rows[k:k + 12])
+    got = hashtag_hour_counts(spark, landing, max_files_per_batch=1).collect()
+    tagged = {(r[0], r[1].replace(minute=0, second=0, microsecond=0), h["text"])
+              for r in rows for h in (r[6] or {}).get("hashtags") or []}
+    assert sum(r.messages for r in got) == len(tagged)
