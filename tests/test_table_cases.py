@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.order import order_chain
 from tablewright.plans.common import fresh_table
-from tablewright.plans.orders import wide_order_columns
+from tablewright.plans.orders import WIDE_ORDER_DDL
 from tablewright.sources.csv import declare_csv_table, export_csv
 from tablewright.tables import (
     append, create_table, create_table_ddl, insert_values, scan_table,
@@ -90,10 +90,9 @@ def test_small_csv_round_trip(spark, scratch):
     assert scan_table(spark, t).count() == 3
 
 
-def test_order_chain_runs_on_an_empty_wide_table(spark, scratch, sf_small):
-    events = spark.read.parquet(f"{sf_small}/order_details.parquet")
+def test_order_chain_runs_on_an_empty_wide_table(spark, scratch):
     t = name("wide")
-    create_table_ddl(spark, t, wide_order_columns(events.schema), store=scratch)
+    create_table_ddl(spark, t, WIDE_ORDER_DDL, store=scratch)
     wide = scan_table(spark, t)
     assert len(wide.columns) == 194 and wide.count() == 0
     assert order_chain(wide, "20160413", "CRIO", "T").count() == 0
