@@ -1,6 +1,8 @@
 """Toxic text found by compression distance.
 
-Two zstandard dictionaries differ only in what toxic text adds to ordinary text.
+Two zstandard dictionaries differ only in what toxic text adds to ordinary text:
+the words and phrases typical of it.  (A dictionary trained on whole toxic texts
+holds mostly ordinary fragments, which hide the few words that matter.)
 A window of words that the toxic dictionary compresses better than the ordinary
 one speaks for toxicity; a small logistic model, calibrated on labelled texts
 that the dictionaries have not seen, turns a document's gains into a score.
@@ -8,9 +10,7 @@ that the dictionaries have not seen, turns a document's gains into a score.
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -27,8 +27,11 @@ DICTIONARY_BYTES = 8192
 WINDOW_WORDS = 8
 LEVEL = 6
 THRESHOLD = 0.3               # score from which a document counts as toxic
-_HEADS = range(4, 17)         # lengths of word beginnings that may mark toxic text
-_WORD = re.compile(r"\w+")
+TIMES_USUAL = 8               # how much more frequent a typical piece of toxic text is there
+_PIECE_BYTES = range(3, 41)
+_GAP = bytes(_PIECE_BYTES.stop)                  # between texts, so that no piece runs over their ends
+_IN_WORD = np.array([code >= 128 or chr(code).isalnum() for code in range(256)])
+_FACTOR = np.uint64(0xD1342543DE82EF95)
 
 
 @dataclass(frozen=True)
@@ -67,40 +70,69 @@ def features_of(text: str, ordinary: Callable[[bytes], bytes], toxic: Callable[[
             np.log1p(len(gains))]
 
 
-def toxic_marks(toxic: list[str], ordinary: list[str]) -> list[str]:
-    """Word beginnings typical of toxic text, the most frequent last.
+def _word_starts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, spaced as in windows, and the places where words start."""
+    spaced = (b" ".join(text.lower().replace("\0", " ").encode().split()) for text in texts)
+    data = np.frombuffer(_GAP + b"".join(text + _GAP for text in spaced), np.uint8)
+    in_word = _IN_WORD[data]
+    return data, np.flatnonzero(in_word[1:] & ~in_word[:-1]) + 1
 
-    A beginning counts once for each different word before it, so copies of one
-    text add nothing.  It is a mark if it is at least twenty times as frequent
-    as in ordinary texts; it is then extended while that loses few uses.
+
+def toxic_pieces(toxic: list[str], ordinary: list[str]) -> list[bytes]:
+    """Words, word beginnings and phrases typical of toxic text, the most frequent last.
+
+    A piece starts with a word and may run over several, so short words and
+    phrases of ordinary words count too.  A use counts once for each different
+    text before it, so copies of one text add nothing.  A piece is typical if it
+    is ``TIMES_USUAL`` times as frequent as in ordinary texts and has more uses
+    than chance gives to any piece; it is then extended while that loses few uses.
     """
-    def heads(text: str) -> Iterator[tuple[str, str]]:
-        words = _WORD.findall(text.lower())
-        return ((before, word[:k]) for before, word in zip(["", *words], words) for k in _HEADS if k <= len(word))
-
-    least = max(3, len(toxic) / 100)
-    uses = Counter(head for text in toxic for _, head in heads(text))
-    uses = Counter({head: n for head, n in uses.items() if n >= least})
-    usual = Counter(head for text in ordinary for _, head in heads(text) if head in uses)
-
-    def typical(counts: Counter[str]) -> set[str]:
-        return {head for head, n in counts.items()
-                if n >= least and usual[head] * 20 * len(toxic) < n * len(ordinary)}
-
-    likely = typical(uses)
-    support = Counter(head for _, head in {pair for text in toxic for pair in heads(text) if pair[1] in likely})
-    marks = typical(support)
+    data, places = _word_starts(toxic)
+    usual_data, usual_places = _word_starts(ordinary)
+    if not len(places):
+        return []
+    ratio = (len(usual_places) + 1) / len(places)
+    least = max(3, 2 * np.log(len(places)) / np.log(1 + ratio))
+    before = np.zeros(len(places), np.uint64)
+    for back in range(1, 7):
+        before = before * np.uint64(257) + data[places - back]
+    before *= _FACTOR
+    codes, usual_codes = np.zeros(len(places), np.uint64), np.zeros(len(usual_places), np.uint64)
+    uses: dict[bytes, int] = {}
+    for size in range(1, _PIECE_BYTES.stop):                 # only frequent pieces are followed further
+        codes = codes * _FACTOR + data[places + size - 1]
+        usual_codes = usual_codes * _FACTOR + usual_data[usual_places + size - 1]
+        _, first = np.unique(codes ^ before, return_index=True)
+        found, counts = np.unique(codes[first], return_counts=True)
+        found, counts = found[counts >= least], counts[counts >= least]
+        if not len(found):
+            break
+        kinds = np.minimum(np.searchsorted(found, codes), len(found) - 1)
+        on = (found[kinds] == codes) & (data[places + size - 1] != 0)
+        places, codes, before, kinds = places[on], codes[on], before[on], kinds[on]
+        usual_kinds = np.minimum(np.searchsorted(found, usual_codes), len(found) - 1)
+        on = (found[usual_kinds] == usual_codes) & (usual_data[usual_places + size - 1] != 0)
+        usual_places, usual_codes, usual_kinds = usual_places[on], usual_codes[on], usual_kinds[on]
+        if size in _PIECE_BYTES:
+            typical = np.bincount(usual_kinds, minlength=len(found)) * TIMES_USUAL < counts * ratio
+            for kind, example in zip(*np.unique(kinds, return_index=True)):
+                if typical[kind]:
+                    uses[data[places[example]:places[example] + size].tobytes()] = int(counts[kind])
+    longer: dict[bytes, list[bytes]] = {}
+    for piece in uses:
+        longer.setdefault(piece[:-1], []).append(piece)
     chosen = set()
-    for head in marks:
-        if any(head[:k] in marks for k in _HEADS if k < len(head)):
+    for piece in uses:
+        if any(piece[:size] in uses for size in range(_PIECE_BYTES.start, len(piece))):
             continue
-        while longer := [m for m in marks if len(m) == len(head) + 1 and m.startswith(head)]:
-            best = max(longer, key=lambda m: (support[m], m))
-            if support[best] < 0.8 * support[head]:
+        while piece in longer:
+            best = max(longer[piece], key=lambda other: (uses[other], other))
+            if uses[best] < 0.8 * uses[piece]:
                 break
-            head = best
-        chosen.add(head)
-    return sorted(chosen, key=lambda m: (support[m], m))
+            piece = best
+        chosen.add(piece)
+    return sorted((piece for piece in chosen if not any(b" " + other.rstrip() in piece for other in chosen)),
+                  key=lambda piece: (uses[piece], piece))
 
 
 def _trained(texts: list[str]) -> bytes:
@@ -129,7 +161,8 @@ def fit_from_texts(texts: list[str], labels: list[int]) -> ToxicityModel:
     toxic = [text for text, label in zip(texts, labels) if label]
     ordinary = [text for text, label in zip(texts, labels) if not label]
     base = _trained(ordinary[::2])
-    added = " ".join(["", *toxic_marks(toxic[::2], ordinary[::2])]).encode()[-DICTIONARY_BYTES:]
+    added = b" ".join([b"", *toxic_pieces(toxic[::2], ordinary[::2])])[-DICTIONARY_BYTES:]
+    added += bytes(8)                                     # zstandard finds no match that starts in the last bytes
     contents = base + bytes(len(added)), base + added     # equal offsets, so shared parts cost the same
     held = toxic[1::2] + ordinary[1::2]
     if not held:

@@ -44,6 +44,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert {row["score"] < 1e-9 for row in toxicity.score_toxicity(docs, unlabelled).collect()} == {True}
 
 
+@pytest.mark.parametrize("insult", ["zug", "river stone under glass"])      # a short word; a phrase of ordinary words
+def test_toxic_short_words_and_phrases_count(insult):
+    rng = random.Random(5)
+    plain = ["".join(rng.choices("aeioulnrst", k=rng.randrange(2, 8))) for _ in range(400)]
+    plain += ["river", "stone", "under", "glass"] * 10
+    labels = [int(i % 4 == 0) for i in range(1200)]
+    texts = []
+    for label in labels:
+        words = rng.choices(plain, k=rng.randrange(20, 100))
+        for _ in range(2 * label):
+            words.insert(rng.randrange(len(words)), insult)
+        texts.append(" ".join(words))
+    model = toxicity.fit_from_texts(texts[:800], labels[:800])
+    pair = [toxicity._compressor(content) for content in (model.ordinary, model.toxic)]
+    scores = model.scores(np.array([toxicity.features_of(text, *pair) for text in texts[800:]]))
+    assert ((scores >= toxicity.THRESHOLD) == np.array(labels[800:])).mean() >= 0.95
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((500, 16)).astype(np.float32)
