@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SAMPLE_ROWS = 12_000          # most labelled texts that a fit reads
-SAMPLE_CHARS = 20_000         # most characters of each that it reads; scoring reads whole texts
+SAMPLE_ROWS = 12_000          # most labelled texts that a fit reads, each whole
 DICTIONARY_BYTES = 8192
 WINDOW_WORDS = 8
 LEVEL = 6
@@ -139,7 +138,7 @@ def _trained(texts: list[str]) -> bytes:
     """A zstandard dictionary of the texts; their last bytes where they are too few to train one."""
     samples = [window for text in texts for window in text_windows(text)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples[:100_000]).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
         return b"".join(samples)[-DICTIONARY_BYTES:]
 
@@ -190,9 +189,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     chosen = (known.where(F.col("key").isNotNull() & F.col("label").isNotNull() & ~held_out(F.col("key")))
               .groupBy("key").agg(F.max("label").alias("label"))
               .orderBy(F.xxhash64("key"), "key").limit(SAMPLE_ROWS))
-    rows = (docs.select(docs[key].alias("key"), F.substring(docs[text].cast("string"), 1, SAMPLE_CHARS).alias("text"))
+    rows = (docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
             .join(F.broadcast(chosen), "key").where("text IS NOT NULL")
-            .dropDuplicates(["key"]).collect())           # at most SAMPLE_ROWS bounded texts
+            .dropDuplicates(["key"]).collect())           # at most SAMPLE_ROWS texts
     rows.sort(key=lambda row: (zlib.crc32(str(row["key"]).encode()), str(row["key"])))
     return fit_from_texts([row["text"] for row in rows], [row["label"] for row in rows])
 

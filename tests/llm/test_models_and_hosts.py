@@ -62,6 +62,17 @@ def test_toxic_short_words_and_phrases_count(insult):
     assert ((scores >= toxicity.THRESHOLD) == np.array(labels[800:])).mean() >= 0.95
 
 
+def test_toxic_passages_late_in_long_texts_are_learnt(spark):
+    rng = random.Random(6)
+    plain = ["".join(rng.choices("aeioulnrst", k=rng.randrange(2, 8))) for _ in range(400)]
+    rows = [(i, " ".join(rng.choices(plain, k=4500) + ["zugwarp", *rng.choices(plain, k=3)] * (5 * (i % 3 == 0))),
+             int(i % 3 == 0)) for i in range(150)]                  # over 20,000 characters before the insults
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs)
+    got = toxicity.score_toxicity(docs, model, keep=["toxic"]).collect()
+    assert sum(row["predicted"] == row["toxic"] for row in got) >= 0.95 * len(got)
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((500, 16)).astype(np.float32)
