@@ -36,7 +36,7 @@ class Spread:
 
     damping: float = 0.85
     rounds: int = 8
-    least_distrust: float = 0.05
+    least_distrust: float = 0.05     # share of blocked pages that suffices without links
     distrust_ratio: float = 2.0      # distrust must exceed this many times the trust
 
 
@@ -84,7 +84,8 @@ def spread_scores(seeds: DataFrame, links: DataFrame, spread: Spread = Spread())
     """Personalised PageRank of trust along links and of distrust against them.
 
     ``seeds`` holds (host, trust, distrust), the restart weights.  Returns the
-    same columns for every host that either reaches.
+    same columns for every host that either reaches.  A host keeps its whole seed
+    and adds what links bring, so links between other hosts do not change it.
     """
     def flows(start: str, end: str, kind: str) -> DataFrame:
         total = links.groupBy(start).agg(F.sum("links").alias("total"))
@@ -97,11 +98,10 @@ def spread_scores(seeds: DataFrame, links: DataFrame, spread: Spread = Spread())
         F.lit("trust"), F.col("trust"), F.lit("distrust"), F.col("distrust"))).alias("kind", "score")
     ).where("score > 0").checkpoint()
     ranks = restart
-    for _ in range(spread.rounds if not edges.isEmpty() else 0):
+    for _ in range(spread.rounds):
         moved = edges.join(ranks, ["kind", "host"]).select(
             F.col("next").alias("host"), "kind", (F.col("share") * F.col("score")).alias("score"))
-        started = restart.select("host", "kind", ((1 - spread.damping) * F.col("score")).alias("score"))
-        ranks = (moved.unionByName(started).groupBy("host", "kind")
+        ranks = (moved.unionByName(restart.select("host", "kind", "score")).groupBy("host", "kind")
                  .agg(F.sum("score").alias("score")).checkpoint())
     return ranks.groupBy("host").agg(*(F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0))
                                        .alias(kind) for kind in ("trust", "distrust")))

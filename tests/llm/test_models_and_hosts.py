@@ -126,6 +126,17 @@ def test_rules_and_spread_of_distrust(spark):
     assert got[4]["distrust"] > got[5]["distrust"] * 0.9 and got[5]["trust"] > 0
 
 
+def test_links_between_other_hosts_change_no_verdict(spark):
+    pages = [(i, f"http://mixed.com/{i}", "") for i in range(9)] + [(9, "http://mixed.com/bad/", "")]
+    others = [(10, "http://one.com/", '<a href="http://two.com/">x</a>'), (11, "http://two.com/", "")]
+    rules = [Rule("mixed.com", "/bad/", "block")]
+    schema = "page_id long, url string, html string"
+    alone, linked = ({tuple(row) for row in host_trust.judge_urls(spark.createDataFrame(rows, schema), rules)
+                      .where("host = 'mixed.com'").select("page_id", "verdict", "distrust").collect()}
+                     for rows in (pages, pages + others))
+    assert alone == linked == {(i, "block", 0.1) for i in range(10)}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_vectors(spark, rows):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
