@@ -16,6 +16,8 @@ from tablewright.llm import bpe, mixing, near_duplicates, passages, toxicity
 from tablewright.llm.jobs import table
 from tablewright.session import fresh_dir
 
+LEAST_SIMILAR_PERCENT = 80    # from which documents count as near copies
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the toxicity score does not reject."""
@@ -26,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
-    found = near_duplicates.find_near_duplicates(docs)
+    found = near_duplicates.find_near_duplicates(docs, least_percent=LEAST_SIMILAR_PERCENT)
     return docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

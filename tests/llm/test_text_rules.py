@@ -67,7 +67,8 @@ def test_repetition_counts(docs):
         assert not (got[i]["kept"] and got[i]["base_failed"])
 
 
-def test_near_duplicates_match_all_pairs(docs):
+@pytest.mark.parametrize("percent", [85, 80, 60])
+def test_near_duplicates_match_all_pairs(docs, percent):
     sets = {}
     for i, text in enumerate(texts()):
         words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode().split()
@@ -76,9 +77,9 @@ def test_near_duplicates_match_all_pairs(docs):
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     first[a] = first[b] = min(first[a], first[b])
-    got = near_duplicates.find_near_duplicates(docs).collect()
+    got = near_duplicates.find_near_duplicates(docs, least_percent=percent).collect()
     assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in got} == {
         i: (len(sets[i]), first[i]) for i in sets}
     assert all(row["kept"] == (row["doc_id"] == row["component_id"]) for row in got)
