@@ -1,21 +1,24 @@
-"""Licence notices found in text by the Dice coefficient over word bigrams.
+"""Licence notices and texts found by the Dice coefficient over word bigrams.
 
-Lines and paragraphs are normalised and compared with licence templates.  Two
-texts with very different numbers of bigrams cannot be similar, so most
-passages are set aside by their size alone.
+Windows of words slide over every text and are compared with licence templates.
+Only texts with words that a template cannot lack are looked at closely, and a
+running count gives the bigrams that each window shares with a template.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from functools import reduce
 from operator import or_
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
 
-# Usual licence notices, and the grant of the MIT license.
+# Usual licence notices, the grant of the MIT license, and whole licence texts.
 TEMPLATES = {
     "MIT": "Released under the MIT License.",
     "MIT (grant)": (
@@ -25,22 +28,26 @@ TEMPLATES = {
         "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
         "subject to the following conditions:"),
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
     "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "BSD-2-Clause": "Licensed under the BSD 2-Clause License.",
     "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    **{f"{path.stem} (text)": path.read_text("utf-8")
+       for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))},
 }
+_NUMBERED = {"version", "v", "by", "sa", "nc", "bsd"}      # words that a version number follows
+_VERSION = 1 << 20                                         # what a template's version adds to a count of bigrams
 
 
-def normal_words(text: Column, most: int = -1) -> Column:
-    """Lower-case words; everything but letters and digits separates them.
-
-    From ``most`` words on, the rest of the text stays together as the last word.
-    """
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+", most), lambda word: word != "")
+def normal_words(text: Column) -> Column:
+    """Lower-case words; everything but letters and digits separates them."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
 def bigrams(words: Column) -> Column:
@@ -48,46 +55,95 @@ def bigrams(words: Column) -> Column:
                       lambda a, b: F.concat_ws(" ", a, b))
 
 
-def shared_bigrams(left: Column, right: Column) -> Column:
-    """How many bigrams two passages share, repeats counted as often as both have them."""
-    def count(grams: Column, gram: Column) -> Column:
-        return F.size(F.filter(grams, lambda other: other == gram))
+def window_sizes(size: int, least: float) -> list[int]:
+    """Numbers of bigrams that a passage similar to a template of ``size`` may have; nine of them for long ones."""
+    low, high = math.ceil(size * least / (2 - least) - 1e-9), math.floor(size * (2 - least) / least + 1e-9)
+    steps = range(low, high + 1)
+    return list(steps) if len(steps) <= 16 else sorted({size, *(low + (high - low) * i // 7 for i in range(8))})
+
+
+def telling_words(grams: list[str], least: float, usual: Counter[str]) -> list[str]:
+    """Words of a template of which every similar passage has at least one.
+
+    Without them, more bigrams are missing than a similar passage may lack.
+    """
+    spare = len(grams) - math.ceil(len(grams) * least / (2 - least) - 1e-9)
+    words = Counter(word for gram in grams for word in set(gram.split(" ")))
+    chosen: set[str] = set()
+    for word in sorted(words, key=lambda w: (len(w) < 6, -words[w] if len(w) >= 6 else usual[w], w)):
+        chosen.add(word)
+        if sum(not chosen.isdisjoint(gram.split(" ")) for gram in grams) > spare:
+            break
+    return sorted(chosen)
+
 
-    return F.aggregate(F.array_intersect(left, right), F.lit(0),
-                       lambda total, gram: total + F.least(count(left, gram), count(right, gram)))
+def _apart(matches: Column) -> Column:
+    """The best matches that do not overlap; ``matches`` come best first."""
+    return F.aggregate(matches, F.slice(matches, 1, 0), lambda taken, match: F.when(
+        F.exists(taken, lambda other: (match["start"] < other["stop"]) & (other["start"] < match["stop"])), taken
+    ).otherwise(F.concat(taken, F.array(match))))
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = LEAST_DICE,
                   key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Find licence notices in every line and every paragraph.
+    """Find licence notices and licence texts anywhere in a text.
 
     Returns one row per key and licence found: the key, ``license``, the best
     ``dice`` and ``passages``, the number of passages that match this licence
-    best.  A passage goes to its most similar template, ties to the first name.
-    Null, empty and unlicensed texts have no row; rows that repeat a key are
-    reported together; other columns are ignored.  Templates need two words.
+    best.  Where matches overlap, the one that shares most bigrams counts, ties
+    go to the higher Dice and the first name.  A template that names a version
+    matches only passages with that version.  Null, empty and unlicensed texts
+    have no row; rows that repeat a key are reported together; other columns are
+    ignored.  Templates need two words.
     """
     spark = docs.sparkSession
-    known = (spark.createDataFrame(sorted(templates.items()), "license string, text string")
-             .select("license", bigrams(normal_words(F.col("text"))).alias("grams")).collect())
-    table = F.array(*(F.struct(F.lit(row["license"]).alias("license"), F.lit(len(row["grams"])).alias("size"),
-                               F.array(*map(F.lit, row["grams"])).alias("grams")) for row in known))
-    low, high = least / (2 - least), (2 - least) / least
-    sizes = [len(row["grams"]) for row in known]
-    value = docs[text].cast("string")
-    paragraphs = F.filter(F.split(value, r"\n\s*\n"), lambda part: part.contains("\n"))
-    passages = (docs.select(docs[key].alias("key"), F.explode(F.concat(F.split(value, "\n"), paragraphs)).alias("passage"))
-                .where(F.length("passage") >= 2 * low * min(sizes))       # a bigram adds a letter and a gap at least
-                .select("key", normal_words(F.col("passage"), int(high * max(sizes)) + 4).alias("words"))
-                .where(reduce(or_, ((F.size("words") - 1).between(low * n, high * n) for n in set(sizes))))
-                .select("key", (F.size("words") - 1).alias("size"), bigrams(F.col("words")).alias("grams")))
-    near = F.filter(table, lambda t: (t["size"] >= low * F.col("size")) & (t["size"] <= high * F.col("size"))
-                    & F.arrays_overlap(t["grams"], F.col("grams")))
-    scored = F.transform(near, lambda t: F.struct(
-        (2.0 * shared_bigrams(F.col("grams"), t["grams"]) / (t["size"] + F.col("size"))).alias("dice"),
-        t["license"].alias("license")))
-    best = F.reduce(scored, F.lit(None).cast("struct<dice:double,license:string>"),
-                    lambda a, b: F.when(a.isNull() | (b["dice"] > a["dice"]), b).otherwise(a))
-    return (passages.select("key", best.alias("best")).where(F.col("best.dice") >= least)
-            .groupBy(F.col("key").alias(key), F.col("best.license").alias("license"))
-            .agg(F.max("best.dice").alias("dice"), F.count("*").alias("passages")))
+    known = {row["license"]: row["grams"] for row in
+             spark.createDataFrame(sorted(templates.items()), "license string, text string")
+             .select("license", bigrams(normal_words(F.col("text"))).alias("grams")).collect()}
+    usual = Counter(gram.split(" ")[0] for grams in known.values() for gram in grams)
+    rows, likely = [], {}
+    for name, grams in known.items():
+        version = next((gram for gram in grams if gram.split(" ")[0] in _NUMBERED and gram.split(" ")[1].isdigit()), None)
+        rows += [(name, gram, count, len(grams), version is not None, gram == version, window_sizes(len(grams), least))
+                 for gram, count in Counter(grams).items()]
+        shortest = 2 * window_sizes(len(grams), least)[0]             # a bigram adds a letter and a gap at least
+        for word in telling_words(grams, least, usual):
+            likely[word] = min(shortest, likely.get(word, shortest))
+    table = spark.createDataFrame(rows, (
+        "license string, gram string, most int, size int, versioned boolean, is_version boolean, widths array<int>"))
+
+    lower = docs.select(docs[key].alias("key"), F.monotonically_increasing_id().alias("row"),
+                        F.lower(docs[text].cast("string")).alias("text"))
+    words = (lower.where(reduce(or_, (F.col("text").contains(word) & (F.length("text") >= shortest)
+                                      for word, shortest in sorted(likely.items()))))
+             .select("key", "row", normal_words(F.col("text")).alias("words")))
+    found = (words.select("key", "row", F.posexplode(bigrams(F.col("words"))).alias("place", "gram"))
+             .join(F.broadcast(table), "gram")
+             .groupBy("key", "row", "license", "gram", "most", "size", "versioned", "is_version", "widths")
+             .agg(F.sort_array(F.collect_list("place")).alias("places")))
+    template = Window.partitionBy("row", "license")
+    enough = (found.withColumn("shared", F.sum(F.least(F.size("places"), F.col("most"))).over(template))
+              .withColumn("has_version", F.max("is_version").over(template) | ~F.col("versioned"))
+              .where(F.col("has_version") & (F.col("shared") >= least / (2 - least) * F.col("size") - 1e-9)))
+
+    # A bigram counts in the windows that hold it and fewer than ``most`` earlier uses of it.
+    before = F.expr("""transform(places, (place, i) -> struct(
+        greatest(place - width, if(i >= most, places[i - most], -width - 1)) + 1 AS first, place + 1 AS last))""")
+    weight = F.lit(1) + F.when(F.col("is_version"), _VERSION).otherwise(0)
+    spans = (enough.withColumn("width", F.explode("widths")).withColumn("span", F.explode(before))
+             .select("key", "row", "license", "size", "versioned", "width", F.explode(F.array(
+                 F.struct(F.col("span.first").alias("start"), weight.cast("long").alias("change")),
+                 F.struct(F.col("span.last").alias("start"), (-weight).cast("long").alias("change")))).alias("e"))
+             .groupBy("key", "row", "license", "size", "versioned", "width", "e.start").agg(F.sum("e.change").alias("change")))
+    held = F.sum("change").over(Window.partitionBy("row", "license", "width").orderBy("start"))
+    dice = 2.0 * F.col("shared") / (F.col("size") + F.col("width"))
+    matches = (spans.withColumn("held", held).withColumn("shared", F.col("held") % _VERSION).withColumn("dice", dice)
+               .where((F.col("dice") >= least) & (~F.col("versioned") | (F.col("held") >= _VERSION)))
+               .groupBy("key", "row", "license", "start")
+               .agg(F.max(F.struct("shared", "dice", "width")).alias("best"))
+               .groupBy("key", "row").agg(F.sort_array(F.collect_list(F.struct(
+                   (-F.col("best.shared")).alias("order"), (-F.col("best.dice")).alias("unlike"), "license", "start",
+                   (F.col("start") + F.col("best.width") + 1).alias("stop")))).alias("matches")))
+    return (matches.select("key", F.explode(_apart(F.col("matches"))).alias("match"))
+            .groupBy(F.col("key").alias(key), F.col("match.license").alias("license"))
+            .agg(F.max(-F.col("match.unlike")).alias("dice"), F.count("*").alias("passages")))

@@ -148,6 +148,18 @@ def test_license_notices(spark):
     assert got == {(1, "Apache-2.0"): 1.0, (2, "Apache-2.0"): 1.0, (3, "MIT (grant)"): 1.0}
 
 
+def test_license_notices_inside_lines_and_whole_texts(spark):
+    gpl = "This work is licensed under the GNU General Public License, version {}."
+    bsd = licenses.TEMPLATES["BSD-3-Clause (text)"]
+    rows = [(1, "This project is released under the MIT License."), (2, gpl.format(2)), (3, gpl.format(3)),
+            (4, gpl.format(9)), (5, f"Copyright someone.\n\n{bsd}\nint main;"), (6, licenses.TEMPLATES["GPL-2.0 (text)"]),
+            (7, "Released under the MIT License.\n" * 3), (8, "Terms of the Mozilla Public License, v. 2.0.")]
+    got = {(row["doc_id"], row["license"], row["passages"]) for row in licenses.scan_licenses(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(1, "MIT", 1), (2, "GPL-2.0", 1), (3, "GPL-3.0", 1), (5, "BSD-3-Clause (text)", 1),
+                   (6, "GPL-2.0 (text)", 1), (7, "MIT", 3)}
+
+
 @pytest.mark.parametrize("operation", [
     repetition.judge_repetition, near_duplicates.find_near_duplicates, passages.remove_repeats,
     mixing.mix_sources, licenses.scan_licenses])
