@@ -34,17 +34,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages that an earlier document also has; documents left without text go."""
-    kept = passages.remove_repeats(docs).select("doc_id", "kept_text", "n_removed", "n_bytes")
-    rest = docs.drop("text", "n_chars").join(kept, "doc_id").where("n_removed < n_bytes OR n_bytes = 0")
-    return rest.withColumnRenamed("kept_text", "text").withColumn(
+    others = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
+    kept = passages.remove_repeats(docs, keep=others).where("n_removed < n_bytes OR n_bytes = 0")
+    return kept.withColumnRenamed("kept_text", "text").withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
+    copies = (mixing.mix_sources(docs).where("copies > 0")        # equal for rows with the same id and source
+              .select(F.col("doc_id").alias("id"), F.col("source").alias("origin"), "copies").distinct())
+    same = docs["doc_id"].eqNullSafe(F.col("id")) & docs["source"].eqNullSafe(F.col("origin"))
     repeated = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.join(copies, "doc_id").withColumn("copy", repeated).select(docs.columns)
+    return docs.join(copies, same).withColumn("copy", repeated).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
