@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import bpe, host_trust, licenses, mixing, near_duplicates as near, neighbours, passages, repetition, toxicity
+from tablewright.llm import (
+    bpe, fill_middle, host_trust, licenses, mixing, near_duplicates as near, neighbours, passages, quality, repetition,
+    toxicity, whitening)
 from tablewright.llm.host_trust import Rule
 
 # The longest rule that fits a page's host and path decides.
@@ -76,3 +78,30 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages that earlier documents hold."""
     return passages.remove_repeats(table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def fill_middle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cuts and form of every document as a fill-in-middle text, with digests of it and of the text rebuilt from it."""
+    formed = fill_middle.fill_in_middle(table(spark, tables_dir, "documents"))
+    rebuilt = fill_middle.restored(F.col("output"), F.col("form"))
+    return formed.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                         F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitened components of every vector, one row each, with the share of the variance that they explain."""
+    vectors = table(spark, tables_dir, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    shares = F.lit([float(share) for share in model.explained] or [0.0])
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+                       F.col("deviation").cast("long").alias("deviation"), "whitened",
+                       F.get(shares, "at").alias("explained"),
+                       F.lit(whitening.identity_error(vectors, model)).alias("identity_error"))
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; ``held_out`` rows lent no label to the fit."""
+    docs = table(spark, tables_dir, "documents")
+    scored = quality.score_quality(docs, quality.fit_quality(docs, table(spark, tables_dir, "labels")))
+    return scored.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
