@@ -6,6 +6,7 @@ local disk), so table metadata can sit beside the data files.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,6 +44,33 @@ def read_text(spark: SparkSession, path: str) -> str:
     return str(data)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file."""
+    fs, hpath = _path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def remove_file(spark: SparkSession, path: str) -> None:
+    """Remove a file that the caller wrote."""
+    fs, hpath = _path(spark, path)
+    fs.delete(hpath, False)
+
+
+def modified(spark: SparkSession, path: str) -> float | None:
+    """When a file was last written, in seconds; None if it is gone."""
+    fs, hpath = _path(spark, path)
+    try:
+        return fs.getFileStatus(hpath).getModificationTime() / 1000
+    except Py4JJavaError as error:
+        if "FileNotFoundException" in str(error.java_exception):
+            return None
+        raise
+
+
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file so that readers see the old or the new content."""
     fs, hpath = _path(spark, path)

@@ -16,10 +16,12 @@ from tablewright.sources.files import read_parquet
 from tablewright.tables import append, create_table_ddl, scan_table
 from tablewright.tables.catalog import create_table, scan_splits
 from tablewright.tables.maintenance import bucket_stats
+from tablewright.tables.writes import pending_rows
 
 DAY_BUCKETS = 7
 ORIGIN_BUCKETS = 7
 ROWS_PER_FILE_CAP = 100_000
+PENDING_ROWS = 1000
 
 
 def flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,6 +47,24 @@ def _parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_ontime_lines(spread(read_input(spark, tables_dir, "flight_lines")))
 
 
+def monthly_loads(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """Append the flights month by month to a table that compacts itself above 1000 pending rows.
+
+    Per append: its rows, the rows then pending, and whether that set off a compaction.
+    """
+    name, src = name or fresh_table("flights_by_month"), flights(spark, tables_dir)
+    spec = create_table(spark, name, src.schema, options={"COLUMN_MAX_DELTA_ROWS": str(PENDING_ROWS)},
+                        store=job_store(spark))
+    months = src.groupBy("year_i", "month_i").count().orderBy("year_i", "month_i").collect()
+    report = []
+    for year, month, rows in months:
+        pending, tier = pending_rows(spark, name) + rows, spec.tier
+        spec = append(spark, src.where((F.col("year_i") == year) & (F.col("month_i") == month)), name)
+        report.append((year, month, rows, pending, spec.tier > tier))
+    return spark.createDataFrame(
+        report, "year_i INT, month_i INT, appended_rows BIGINT, pending_rows BIGINT, compacted BOOLEAN")
+
+
 def load_ontime_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse landed airline lines, append accepted rows to the airline table, quarantine the rest.
 
@@ -325,3 +345,16 @@ ONTIME_TEXT_LOAD_SQL = _ontime_text_sql(rejected=False)
 
 # Rejected landed lines with the reason.
 ONTIME_TEXT_REJECTS_SQL = _ontime_text_sql(rejected=True)
+
+# Monthly appends; rows stay pending until they exceed 1000, then none are left.
+MONTHLY_LOADS_SQL = """
+WITH RECURSIVE months AS (
+  SELECT year_i, month_i, count(*) AS n, row_number() OVER (ORDER BY year_i, month_i) AS k
+  FROM flight_ontime GROUP BY year_i, month_i),
+loads AS (
+  SELECT k, year_i, month_i, n, n AS pending FROM months WHERE k = 1
+  UNION ALL
+  SELECT m.k, m.year_i, m.month_i, m.n, m.n + CASE WHEN l.pending > 1000 THEN 0 ELSE l.pending END
+  FROM loads l JOIN months m ON m.k = l.k + 1)
+SELECT year_i, month_i, n AS appended_rows, pending AS pending_rows, pending > 1000 AS compacted FROM loads
+"""

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.tables.catalog import point_slice, save_spec, switch_version, table_slices, table_spec
+from tablewright.tables.loads import switching
 from tablewright.tables.spec import SLICE_COLUMN, TableSpec
 from tablewright.tables.writes import slice_id, write_version
 
@@ -72,14 +73,17 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, batch_id: int,
     stream = running_stream(spark) if stream is None else stream
     if batch_id <= spec.last_batches.get(stream, -1):
         return False
-    if spec.slices:
-        return _merge_slices(spark, spec, batch, batch_id, keys, order, stream)
-    current = spark.table(spec.quoted)
-    merged = combine(current, batch, current.columns, keys, order)
-    new_version = spec.version + 1
-    write_version(spark, spec, merged, new_version)
-    spec.last_batches[stream] = batch_id
-    switch_version(spark, spec, new_version)
+    if spec.max_pending_rows:
+        raise ValueError(f"{spec.name} compacts itself and takes appends only")
+    with switching(spark, spec):                # a merge replaces what it has read, so nobody else may write
+        spec = table_spec(spark, table)
+        if spec.slices:
+            return _merge_slices(spark, spec, batch, batch_id, keys, order, stream)
+        current = spark.table(spec.quoted)
+        folder = spec.new_folder()
+        write_version(spark, spec, combine(current, batch, current.columns, keys, order), f"{spec.root}/data/{folder}")
+        spec.last_batches[stream] = batch_id
+        switch_version(spark, spec, folder)
     return True
 
 

@@ -2,14 +2,16 @@
 
 Every table is a Parquet table at an explicit location inside its own table
 folder, ``<store>/<database>.db/<table>``.  The folder holds the data versions
-(``data/vNNNNN``), for sliced tables the slice folders written by merges
-(``slices/``), and ``_table.json``, the specification.  Because the
+(``data/``, one folder per attempt to write one), the slices and tiers written
+anew (``slices/``), and ``_table.json``, the specification.  Because the
 specification travels with the data, a new application can attach the table
 by name without reloading it, whatever catalog it runs with.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -54,13 +56,19 @@ def save_spec(spark: SparkSession, spec: TableSpec) -> None:
 
 
 def table_spec(spark: SparkSession, name: str) -> TableSpec:
-    """The specification of a table created by this package."""
+    """The specification of a table created by this package.
+
+    If another application has turned the table to a new version, this one's catalog follows.
+    """
     db, table = resolve_name(spark, name)
-    rows = spark.sql(f"SHOW TBLPROPERTIES `{db}`.`{table}` ('tablewright.root')").collect()
-    root = rows[0][1] if rows else None
-    if not root or "does not have property" in str(root):
+    properties = {row[0]: row[1] for row in spark.sql(f"SHOW TBLPROPERTIES `{db}`.`{table}`").collect()}
+    root = properties.get("tablewright.root")
+    if not root:
         raise ValueError(f"{db}.{table} was not created by tablewright")
-    return TableSpec.from_json(fs.read_text(spark, f"{root}/_table.json"))
+    spec = TableSpec.from_json(fs.read_text(spark, f"{root}/_table.json"))
+    if properties.get("tablewright.folder", "") != spec.folder and not spec.dropped:
+        point_table(spark, spec)
+    return spec
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType | str,
@@ -93,7 +101,7 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType | str,
         # A dropped table of the same name: start a new data version beside it.
         version = TableSpec.from_json(fs.read_text(spark, f"{root}/_table.json")).version + 1
     spec = TableSpec(database=db, table=table, columns=columns, kind=kind, root=root,
-                     version=version, **parsed)
+                     version=version, folder=f"v{version:05d}-{uuid.uuid4().hex[:12]}", **parsed)
     _ensure_database(spark, db)
     fs.mkdirs(spark, spec.location)
     save_spec(spark, spec)
@@ -159,7 +167,7 @@ def reattach_table(spark: SparkSession, name: str, store: str | None = None) ->
     if not spark.catalog.tableExists(f"{db}.{table}"):
         _ensure_database(spark, db)
         spark.sql(spec.create_ddl(if_not_exists=True))
-        if spec.slices:
+        if spec.partitioned:
             spark.sql(f"ALTER TABLE {spec.quoted} RECOVER PARTITIONS")
             for k, location in spec.slice_locations.items():
                 point_slice(spark, spec, int(k), location)
@@ -194,7 +202,7 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def scan_splits(spark: SparkSession, name: str) -> DataFrame:
-    """All rows of an unsliced table, read by file splits.
+    """All rows of a table without hidden partitions, read by file splits.
 
     A scan of a bucketed table may read each bucket as one task; here a large
     bucket is read by many, so use this where the query does not group or
@@ -216,12 +224,18 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(rows, out)
 
 
-def switch_version(spark: SparkSession, spec: TableSpec, version: int) -> TableSpec:
-    """Point the table at another data version; readers see old or new, never a mix."""
-    spec.version = version
+def point_table(spark: SparkSession, spec: TableSpec) -> None:
+    """Make this application's catalog read the version that the specification names."""
     spark.sql(f"ALTER TABLE {spec.quoted} SET LOCATION '{spec.location}'")
-    save_spec(spark, spec)
+    spark.sql(f"ALTER TABLE {spec.quoted} SET TBLPROPERTIES ('tablewright.folder' = '{spec.folder}')")
     spark.catalog.refreshTable(spec.name)
+
+
+def switch_version(spark: SparkSession, spec: TableSpec, folder: str) -> TableSpec:
+    """Turn the table to a folder written by ``write_version``; readers see old or new, never a mix."""
+    spec.version, spec.folder = spec.version + 1, folder
+    save_spec(spark, spec)                  # from here on the new version holds, also after a crash
+    point_table(spark, spec)
     return spec
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewright.fs import list_files
 from tablewright.tables.catalog import switch_version, table_spec
-from tablewright.tables.writes import write_version
+from tablewright.tables.loads import switching
+from tablewright.tables.writes import compact_pending, write_version
 
 # Spark names bucketed files part-<task>-<job uuid>_<bucket, five digits>.c<n>...
 BUCKET_IN_FILE_NAME = r"_([0-9]{5})[.]c[0-9]+[.]"
@@ -20,29 +21,36 @@ def compact(spark: SparkSession, name: str) -> int:
     would keep the small files' layout), repartitioned on the bucket keys and
     written as a new version; then the table is switched to it.  Readers
     still running keep the previous version, which stays in place.  Files
-    that other writers append meanwhile are carried over.  Returns the new
-    version number.
+    that loads append meanwhile are carried over, and the switch waits for
+    loads that are still running.  A compaction that dies leaves the table as it
+    was.  A table that compacts itself gets its pending rows rewritten.  Returns
+    the new version number.
     """
     spec = table_spec(spark, name)
+    if spec.max_pending_rows:
+        return compact_pending(spark, name).version
     if spec.slices:
         raise ValueError(f"{spec.name} is sliced: merges rewrite each touched slice as one "
                          "file per slice, so there is nothing to compact")
-    old, new_version = spec.location, spec.version + 1
+    old, folder = spec.location, spec.new_folder()
+    location = f"{spec.root}/data/{folder}"
     reader = spark.read.schema(spark.table(spec.quoted).schema)
     taken = list_files(spark, old, ".parquet")
     current = reader.parquet(*taken) if taken else reader.parquet(old)
-    write_version(spark, spec, current, new_version, one_file_per_bucket=True)
+    write_version(spark, spec, current, location, one_file_per_bucket=True)
 
     def carry_over() -> None:
         while late := sorted(set(list_files(spark, old, ".parquet")) - set(taken)):
-            write_version(spark, spec, reader.parquet(*late), new_version)
+            write_version(spark, spec, reader.parquet(*late), location)
             taken.extend(late)
 
     carry_over()
-    switch_version(spark, spec, new_version)
-    carry_over()            # what arrived just before the switch
-    spark.catalog.refreshTable(spec.name)
-    return new_version
+    with switching(spark, spec):
+        if table_spec(spark, name).location != old:
+            raise RuntimeError(f"{spec.name} was rewritten by another job meanwhile; it stays as that job left it")
+        carry_over()        # of the loads that ended last
+        spec = switch_version(spark, spec, folder)
+    return spec.version
 
 
 def stored_files(spark: SparkSession, name: str) -> DataFrame:

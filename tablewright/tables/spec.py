@@ -8,6 +8,7 @@ so that another application can attach the table again by name.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql.types import StructType
@@ -18,12 +19,13 @@ KINDS = ("column", "row")
 DEFAULT_KIND = "row"
 DEFAULT_BUCKETS = 8
 
-# Hidden partition column of a sliced table: the hash slice of its key.
+# Hidden partition column: the hash slice of a row's key in a sliced table, the
+# number of the tier that holds the row in a table that compacts itself.
 SLICE_COLUMN = "__slice"
 
 # Options that only describe the original store's in-memory layout.  They are
 # kept with the table for reference and change nothing about the stored rows.
-RECORDED_ONLY = ("COLUMN_BATCH_SIZE", "COLUMN_MAX_DELTA_ROWS", "REDUNDANCY", "PERSISTENT")
+RECORDED_ONLY = ("COLUMN_BATCH_SIZE", "REDUNDANCY", "PERSISTENT")
 
 
 @dataclass
@@ -47,10 +49,13 @@ class TableSpec:
     one_file_per_bucket: bool = False
     slice_columns: list[str] = field(default_factory=list)
     slices: int | None = None
-    slice_locations: dict[str, str] = field(default_factory=dict)
+    slice_locations: dict[str, str] = field(default_factory=dict)     # of slices and tiers written anew
+    max_pending_rows: int | None = None
+    tier: int = 0                # that appends go to
     options: dict[str, str] = field(default_factory=dict)
     root: str = ""
     version: int = 0
+    folder: str = ""             # of the current version; every attempt to write one has its own
     last_batches: dict[str, int] = field(default_factory=dict)     # by stream
     dropped: bool = False
 
@@ -64,7 +69,16 @@ class TableSpec:
 
     @property
     def location(self) -> str:
-        return f"{self.root}/data/v{self.version:05d}"
+        return f"{self.root}/data/{self.folder or f'v{self.version:05d}'}"
+
+    def new_folder(self) -> str:
+        """A folder name for the next version that no other attempt uses."""
+        return f"v{self.version + 1:05d}-{uuid.uuid4().hex[:12]}"
+
+    @property
+    def partitioned(self) -> bool:
+        """Whether rows carry the hidden partition column."""
+        return bool(self.slices or self.max_pending_rows)
 
     @property
     def spec_path(self) -> str:
@@ -78,18 +92,18 @@ class TableSpec:
         parts = []
         for c in self.columns:
             parts.append(f"`{c.name}` {c.type}{'' if c.nullable else ' NOT NULL'}")
-        if self.slices:
-            parts.append(f"`{SLICE_COLUMN}` INT")
         return ", ".join(parts)
 
     def create_ddl(self, name: str | None = None, location: str | None = None,
                    if_not_exists: bool = False) -> str:
-        target = name or self.quoted
-        ddl = [f"CREATE TABLE {'IF NOT EXISTS ' if if_not_exists else ''}{target} ({self.column_ddl()})",
+        """The table's statement; with a ``name``, that of a table for one version's or one tier's files."""
+        target, partitioned = name or self.quoted, self.partitioned and not name
+        columns = self.column_ddl() + (f", `{SLICE_COLUMN}` INT" if partitioned else "")
+        ddl = [f"CREATE TABLE {'IF NOT EXISTS ' if if_not_exists else ''}{target} ({columns})",
                "USING parquet"]
         if self.max_rows_per_file:
             ddl.append(f"OPTIONS ('maxRecordsPerFile' '{int(self.max_rows_per_file)}')")
-        if self.slices:
+        if partitioned:
             ddl.append(f"PARTITIONED BY (`{SLICE_COLUMN}`)")
         if self.bucket_columns:
             keys = ", ".join(f"`{k}`" for k in self.bucket_columns)
@@ -98,7 +112,7 @@ class TableSpec:
                 sort = " SORTED BY (" + ", ".join(f"`{k}`" for k in self.sort_columns) + ")"
             ddl.append(f"CLUSTERED BY ({keys}){sort} INTO {int(self.buckets)} BUCKETS")
         ddl.append(f"LOCATION '{_sql_text(location or self.location)}'")
-        props = {"tablewright.kind": self.kind, "tablewright.root": self.root}
+        props = {"tablewright.kind": self.kind, "tablewright.root": self.root, "tablewright.folder": self.folder}
         props.update({f"tablewright.option.{k.lower()}": v for k, v in self.options.items()})
         ddl.append("TBLPROPERTIES (" + ", ".join(
             f"'{_sql_text(k)}' = '{_sql_text(v)}'" for k, v in props.items()) + ")")
@@ -156,12 +170,15 @@ def parse_options(options: dict[str, str] | None, columns: list[Column]) -> dict
     statistics let range filters on those columns skip row groups.
     ``SLICE_BY`` and ``SLICES``
     store the table in hash slices of a key, one folder per slice, so a merge
-    can rewrite only the slices it touches.
+    can rewrite only the slices it touches.  ``COLUMN_MAX_DELTA_ROWS`` makes the
+    table compact itself: when appends bring more rows than that since the last
+    time, their files are rewritten as a tier of few large ones.
     """
     opts = {str(k).strip().upper(): str(v).strip() for k, v in (options or {}).items()}
     by_lower = {c.name.lower(): c.name for c in columns}
     out: dict = {"bucket_columns": [], "buckets": None, "sort_columns": [], "max_rows_per_file": None,
-                 "write_partitions": None, "one_file_per_bucket": False, "slice_columns": [], "slices": None, "options": opts}
+                 "write_partitions": None, "one_file_per_bucket": False, "slice_columns": [], "slices": None,
+                 "max_pending_rows": None, "options": opts}
     if opts.get("PARTITION_BY"):
         keys = []
         for part in opts["PARTITION_BY"].split(","):
@@ -200,6 +217,12 @@ def parse_options(options: dict[str, str] | None, columns: list[Column]) -> dict
         out["buckets"] = DEFAULT_BUCKETS
     if opts.get("MAX_ROWS_PER_FILE"):
         out["max_rows_per_file"] = int(opts["MAX_ROWS_PER_FILE"])
+    if opts.get("COLUMN_MAX_DELTA_ROWS"):
+        out["max_pending_rows"] = int(opts["COLUMN_MAX_DELTA_ROWS"])
+        if out["max_pending_rows"] < 1:
+            raise ValueError("COLUMN_MAX_DELTA_ROWS must be at least 1")
+        if out["slices"]:
+            raise ValueError("a sliced table is rewritten by merges and does not compact itself")
     if opts.get("WRITE_PARTITIONS"):
         out["write_partitions"] = int(opts["WRITE_PARTITIONS"])
     out["one_file_per_bucket"] = opts.get("ONE_FILE_PER_BUCKET", "").lower() == "true"

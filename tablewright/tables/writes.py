@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.columns import parse_int32
-from tablewright.tables.catalog import create_table, resolve_name, table_exists, table_spec
+from tablewright.tables.catalog import (
+    create_table, point_slice, resolve_name, save_spec, scan_table, table_exists, table_spec,
+)
+from tablewright.tables.loads import loading, switching
 from tablewright.tables.spec import SLICE_COLUMN, TableSpec
 
 
@@ -103,17 +106,17 @@ def slice_id(spec: TableSpec) -> SparkColumn:
 
 def with_slice(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the hidden slice column to rows shaped like the table's visible columns."""
-    if not spec.slices or SLICE_COLUMN in df.columns:
+    if SLICE_COLUMN in df.columns:
         return df
     return df.withColumn(SLICE_COLUMN, slice_id(spec)).repartition(F.col(SLICE_COLUMN))
 
 
 def prepare(spark: SparkSession, df: DataFrame, spec: TableSpec) -> DataFrame:
-    target = spark.table(spec.quoted).schema
+    aligned = align(df, scan_table(spark, spec.name).schema, spec)
     if spec.slices:
-        visible = T.StructType([f for f in target.fields if f.name != SLICE_COLUMN])
-        return with_slice(align(df, visible, spec), spec)
-    return distribute(align(df, target, spec), spec)
+        return with_slice(aligned, spec)
+    laid_out = distribute(aligned, spec)
+    return laid_out.withColumn(SLICE_COLUMN, F.lit(spec.tier)) if spec.max_pending_rows else laid_out
 
 
 def append(spark: SparkSession, df: DataFrame, name: str, create: bool = False,
@@ -123,12 +126,51 @@ def append(spark: SparkSession, df: DataFrame, name: str, create: bool = False,
 
     Earlier rows are never changed.  With ``create`` a missing table is first
     created from the DataFrame's schema (nested columns included).  ``spec``
-    may pass the table's specification when the caller holds it already.
+    may pass the table's specification when the caller has just created it.
+    A table with ``COLUMN_MAX_DELTA_ROWS`` is compacted when the append brings
+    its pending rows above that.
     """
     if create and not table_exists(spark, name):
         spec = create_table(spark, name, df.schema, kind=kind, options=options)
     spec = spec or table_spec(spark, name)
-    prepare(spark, df, spec).write.insertInto(spec.quoted)
+    with loading(spark, spec):
+        spec = table_spec(spark, spec.name)            # as it is now that nothing can change it
+        prepare(spark, df, spec).write.insertInto(spec.quoted)
+    if spec.max_pending_rows and pending_rows(spark, name) > spec.max_pending_rows:
+        spec = compact_pending(spark, name)
+    return spec
+
+
+def pending_rows(spark: SparkSession, name: str) -> int:
+    """Rows appended to a self-compacting table since its last compaction, counted from their own files."""
+    spec = table_spec(spark, name)
+    return spark.table(spec.quoted).where(F.col(SLICE_COLUMN) == spec.tier).count()
+
+
+def compact_pending(spark: SparkSession, name: str) -> TableSpec:
+    """Rewrite the rows appended since the last compaction into few large files.
+
+    The tier that holds them is closed first, so appends go on in the next one;
+    earlier tiers stay as they lie.  Readers see the tier's old or its new files.
+    """
+    spec = table_spec(spark, name)
+    tier = spec.tier
+    with switching(spark, spec):                       # no load writes to the tier any more
+        spec = table_spec(spark, name)
+        if spec.tier != tier:                          # another append has closed it meanwhile
+            return spec
+        spec.tier += 1
+        save_spec(spark, spec)
+    closed = spark.table(spec.quoted).where(F.col(SLICE_COLUMN) == tier).inputFiles()
+    rows = spark.read.schema(scan_table(spark, name).schema).parquet(*closed)      # by path, as ``compact`` reads
+    location = write_version(spark, spec, rows, f"{spec.root}/slices/t{tier:06d}-{uuid.uuid4().hex[:8]}",
+                             one_file_per_bucket=True)
+    with switching(spark, spec):
+        spec = table_spec(spark, name)
+        spec.slice_locations[str(tier)] = location
+        save_spec(spark, spec)
+        point_slice(spark, spec, tier, location)
+    spark.catalog.refreshTable(spec.name)
     return spec
 
 
@@ -171,23 +213,24 @@ def insert_values(spark: SparkSession, name: str, values_sql: str,
     append(spark, given.select(*cols), name)
 
 
-def write_version(spark: SparkSession, spec: TableSpec, df: DataFrame, version: int,
+def write_version(spark: SparkSession, spec: TableSpec, df: DataFrame, location: str,
                   one_file_per_bucket: bool = False) -> str:
-    """Write rows as a new data version of a table, bucketed like the table.
+    """Write rows as a new version or part of a table, laid out like the table.
 
-    The rows go through a staging table that has the same definition and the
-    new version's location; the table itself is not touched.  With
-    ``one_file_per_bucket`` each bucket is written by exactly one task.
+    The rows go through a staging table that has the same columns and buckets
+    and the given location; the table itself is not touched.  With
+    ``one_file_per_bucket`` each bucket is written by exactly one task, and
+    rows without buckets go to few large files.
     """
     db, _ = resolve_name(spark, spec.name)
-    staging = f"`{db}`.`{spec.table}__v{version:05d}_{uuid.uuid4().hex[:6]}`"
-    location = f"{spec.root}/data/v{version:05d}"
+    staging = f"`{db}`.`{spec.table}__{uuid.uuid4().hex[:12]}`"
     spark.sql(spec.create_ddl(name=staging, location=location))
     try:
-        target = spark.table(spec.quoted).schema
-        aligned = align(df, target, spec)
+        aligned = align(df, spark.table(staging).schema, spec)
         if one_file_per_bucket and spec.bucket_columns:
             laid_out = aligned.repartition(spec.buckets, *[F.col(_q(k)) for k in spec.bucket_columns])
+        elif one_file_per_bucket and not spec.buckets:
+            laid_out = aligned.hint("rebalance")
         else:
             laid_out = distribute(aligned, spec)
         laid_out.write.insertInto(staging)

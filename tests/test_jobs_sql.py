@@ -15,6 +15,7 @@ CASES = [
     (orders.open_order_book, orders.OPEN_ORDER_BOOK_SQL),
     (orders.typed_order_load, orders.TYPED_ORDER_LOAD_SQL),
     (airline.load_ontime_table, airline.FLIGHTS_SQL),
+    (airline.monthly_loads, airline.MONTHLY_LOADS_SQL),
     (airline.load_ontime_text, airline.ONTIME_TEXT_LOAD_SQL),
     (airline.ontime_text_rejects, airline.ONTIME_TEXT_REJECTS_SQL),
     (airline.routes, airline.ROUTES_SQL),
