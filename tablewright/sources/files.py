@@ -1,18 +1,10 @@
-"""File sources: Parquet with the file's own schema, and rows from the program."""
+"""File sources: Parquet with the file's own schema."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet files with the schema stored in their footers."""
     return spark.read.parquet(path)
-
-
-def rows_to_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
-    """Records handed over by the program as a typed DataFrame."""
-    return spark.createDataFrame(list(rows), schema)

@@ -1,5 +1,4 @@
-"""Stream jobs: drains of converted status messages, keyed merges, windowed
-counts and the landed airline text load.
+"""Stream jobs: drains of converted status messages, keyed merges and hashtag sightings.
 
 Every job reads files as they land in a folder, so it can run continuously
 (with a processing-time trigger) or drain what is there and stop; the
@@ -8,14 +7,11 @@ checkpoint lets a later run continue where the last one ended.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.fs import input_bytes
-from tablewright.functions.columns import delay_slot
 from tablewright.session import fresh_dir, unique_name
-from tablewright.sources.airline import LINE_KEYS, ONTIME_FIELDS, parse_ontime_lines
 from tablewright.streaming.converters import (
     STATUS_MESSAGE_DDL, STATUS_ROW_DDL, Converter, latest_status_rows, status_rows,
 )
@@ -27,7 +23,6 @@ LATEST_STATUS_DDL = ("id BIGINT, received_at TIMESTAMP, text STRING, fullName ST
                      "retweets INT, hashtag STRING")
 MIN_SLICES = 16
 BYTES_PER_SLICE = 256 << 20
-HASHTAG_LATENESS = "12 hours"
 
 
 def path_table(spark: SparkSession, ddl: str, path: str, name: str | None = None) -> DataFrame:
@@ -129,118 +124,3 @@ def hashtag_sightings(messages: DataFrame) -> DataFrame:
 
 
 HASHTAG_SIGHTING_DDL = "id BIGINT, created_at TIMESTAMP, window_start TIMESTAMP, tag STRING"
-
-
-def count_hashtag_hours(sightings: DataFrame, closed_only: bool = False,
-                        lateness: str = HASHTAG_LATENESS) -> DataFrame:
-    """Distinct messages per (hour, tag); re-deliveries are reduced map-side.
-
-    With ``closed_only`` only hours that ended at least ``lateness`` before
-    the latest creation time are returned.  A delivery that comes later still
-    counts, and changes its hour the next time the counts are read.
-    """
-    counts = sightings.groupBy("window_start", "tag").agg(F.countDistinct("id").alias("messages"))
-    if not closed_only:
-        return counts
-    watermark = sightings.agg((F.max("created_at") - F.expr(f"INTERVAL {lateness}")).alias("wm")).first()["wm"]
-    if watermark is None:
-        return counts.filter(F.lit(False))
-    return counts.filter(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(watermark))
-
-
-def hashtag_hour_counts(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
-                        checkpoint: str | None = None, max_files_per_batch: int | None = None,
-                        state_partitions: int | None = None, closed_only: bool = False) -> DataFrame:
-    """Distinct messages per hashtag per UTC hour of creation.
-
-    The stream drains every sighting of a tag (see :func:`hashtag_sightings`)
-    through the Parquet file sink, whose commit log stores each micro-batch
-    exactly once, also across restarts.  It holds no state, so no delivery is
-    too late to count.
-    """
-    out_dir = out_dir or fresh_dir(spark, "hashtag_sightings")
-    streams = StreamTables(spark, state_partitions)
-    name = unique_name("status_hashtags")
-    streams.create(name, landing_dir, STATUS_MESSAGE_DDL, hashtag_sightings,
-                   options=_source_options(max_files_per_batch))
-    streams.drain_to_path(name, out_dir, checkpoint or fresh_dir(spark, "checkpoint"))
-    run_to_end(streams, [name])
-    return count_hashtag_hours(spark.read.schema(HASHTAG_SIGHTING_DDL).parquet(out_dir), closed_only)
-
-
-# ---------------------------------------------------------------------------
-# Landed airline text files
-
-_LINE_STATUS = "status"
-
-
-def landed_lines(files: DataFrame) -> DataFrame:
-    """Whole landed files (``source_file``, ``value``) as numbered lines.
-
-    Each file is split on line feeds only, so a carriage return before a
-    line feed stays part of the line; the empty piece after a final line
-    feed is not a line.
-    """
-    pieces = files.select("source_file", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"),
-                          F.size(F.split("value", "\n", -1)).alias("pieces"))
-    return (pieces.filter(~((F.col("pos") == F.col("pieces") - 1) & (F.col("line") == "")))
-            .select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
-
-
-def ontime_text_outcomes(files: DataFrame) -> DataFrame:
-    """Parsed lines of landed files with their outcome, ready to store partitioned by status."""
-    parsed = parse_ontime_lines(landed_lines(files))
-    names = [n for n, _ in ONTIME_FIELDS]
-    return parsed.select(*LINE_KEYS, *names, delay_slot("arr_delay").alias("arr_delay_slot"),
-                         "line", "reason", _LINE_STATUS)
-
-
-ONTIME_TEXT_DDL = ("source_file STRING, line_no BIGINT, "
-                   + ", ".join(f"{n} {'INT' if k == 'int' else 'STRING'}" for n, k in ONTIME_FIELDS)
-                   + ", arr_delay_slot INT, line STRING, reason STRING, status STRING")
-
-
-class OntimeTextStream:
-    """Airline text files landing in a folder, one file per landed source file.
-
-    Files are expected as ``<landing>/source_file=<name>/<file>``; each file
-    is read whole, split into numbered lines, parsed and stored with its
-    outcome, partitioned by status.  The file source's log makes a file that
-    was processed before a stop not be read again after a restart.
-
-    Reading a file whole is what gives exact line numbers and keeps carriage
-    returns; it also means one task holds one file, so landed files should
-    stay well below the 2 GB a single text value can hold (split larger
-    exports upstream).  Many files are read in parallel.
-    """
-
-    def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                 interval_seconds: float | None = None, state_partitions: int | None = None):
-        self.spark = spark
-        self.out_dir = out_dir
-        self.streams = StreamTables(spark, state_partitions)
-        if interval_seconds:
-            self.streams.init(interval_seconds)
-        self.name = unique_name("ontime_text")
-        self.streams.create(self.name, landing_dir, "value STRING, source_file STRING", ontime_text_outcomes,
-                            source_format="text", options={"wholetext": "true"})
-        self.streams.drain_to_path(self.name, out_dir, checkpoint, partition_by=(_LINE_STATUS,))
-
-    def run(self) -> None:
-        """Process every file landed so far, then stop."""
-        self.streams.start(until_drained=True)
-        try:
-            self.streams.await_drained()
-        finally:
-            self.streams.stop()
-
-    def outcomes(self) -> DataFrame:
-        return self.spark.read.schema(ONTIME_TEXT_DDL).parquet(self.out_dir)
-
-    def accepted(self) -> DataFrame:
-        names = [n for n, _ in ONTIME_FIELDS]
-        return (self.outcomes().filter(F.col(_LINE_STATUS) == "accepted")
-                .select(*LINE_KEYS, *names, "arr_delay_slot"))
-
-    def rejected(self) -> DataFrame:
-        return self.outcomes().filter(F.col(_LINE_STATUS) == "rejected").select(*LINE_KEYS, "line", "reason")

@@ -1,4 +1,4 @@
-"""Merging micro-batches into a keyed table.
+"""Micro-batches into tables, each exactly once: merged by key, or appended.
 
 Two table layouts are supported:
 
@@ -87,6 +87,36 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, batch_id: int,
     return True
 
 
+def append_once(spark: SparkSession, table: str, batch: DataFrame, batch_id: int,
+                notes: dict[str, int | None] | None = None, stream: str | None = None) -> bool:
+    """Append a batch to a table kept in tiers; returns False when it was appended before.
+
+    The rows become a tier of their own, written to a folder that only this
+    attempt uses.  One change of the table's specification then adds the tier,
+    counts the batch and keeps ``notes``, so a batch counts whole or not at all.
+    """
+    stream = running_stream(spark) if stream is None else stream
+    spec = table_spec(spark, table)
+    if not spec.max_pending_rows:
+        raise ValueError(f"{spec.name} is not kept in tiers; create it with COLUMN_MAX_DELTA_ROWS")
+    if batch_id <= spec.last_batches.get(stream, -1):
+        existing = table_slices(spark, spec)            # the run that ended here may have left its catalog behind
+        for tier in sorted(set(map(int, spec.slice_locations)) - existing):
+            point_slice(spark, spec, tier, spec.slice_locations[str(tier)], existing)
+        return False
+    location = write_version(spark, spec, batch, f"{spec.root}/slices/b{batch_id:09d}-{uuid.uuid4().hex[:8]}")
+    with switching(spark, spec):
+        spec = table_spec(spark, table)
+        tier = spec.new_tier()
+        spec.slice_locations[str(tier)] = location
+        spec.last_batches[stream] = batch_id
+        spec.notes |= notes or {}
+        save_spec(spark, spec)
+        point_slice(spark, spec, tier, location)
+    spark.catalog.refreshTable(spec.name)
+    return True
+
+
 def _merge_slices(spark: SparkSession, spec: TableSpec, batch: DataFrame, batch_id: int,
                   keys: Sequence[str], order: Sequence[str], stream: str) -> bool:
     stored = spark.table(spec.quoted)

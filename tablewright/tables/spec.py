@@ -57,6 +57,7 @@ class TableSpec:
     version: int = 0
     folder: str = ""             # of the current version; every attempt to write one has its own
     last_batches: dict[str, int] = field(default_factory=dict)     # by stream
+    notes: dict[str, int | None] = field(default_factory=dict)     # what a stream keeps from batch to batch
     dropped: bool = False
 
     @property
@@ -75,6 +76,10 @@ class TableSpec:
         """A folder name for the next version that no other attempt uses."""
         return f"v{self.version + 1:05d}-{uuid.uuid4().hex[:12]}"
 
+    def new_tier(self) -> int:
+        """The next number that no tier has."""
+        return max([self.tier, *map(int, self.slice_locations)]) + 1
+
     @property
     def partitioned(self) -> bool:
         """Whether rows carry the hidden partition column."""

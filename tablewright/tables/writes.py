@@ -159,7 +159,7 @@ def compact_pending(spark: SparkSession, name: str) -> TableSpec:
         spec = table_spec(spark, name)
         if spec.tier != tier:                          # another append has closed it meanwhile
             return spec
-        spec.tier += 1
+        spec.tier = spec.new_tier()
         save_spec(spark, spec)
     closed = spark.table(spec.quoted).where(F.col(SLICE_COLUMN) == tier).inputFiles()
     rows = spark.read.schema(scan_table(spark, name).schema).parquet(*closed)      # by path, as ``compact`` reads

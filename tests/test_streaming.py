@@ -1,20 +1,23 @@
 """Stream tables: lifecycle, exactly-once drains, keyed merges, windowed counts, landed text."""
 
 import datetime as dt
+import random
 
 import pytest
 
 from pyspark.sql import functions as F
 
+from tablewright import fs
 from tablewright.session import fresh_dir, unique_name
 from tablewright.sources.airline import ontime_rows, parse_ontime_lines
+from tablewright.streaming import merge
 from tablewright.streaming.converters import STATUS_MESSAGE_DDL, STATUS_ROW_DDL, hashtag_rows, status_rows
-from tablewright.streaming.jobs import (
-    OntimeTextStream, declare_status_stream, hashtag_hour_counts, ingest_statuses, latest_statuses, path_table,
-)
-from tablewright.streaming.merge import merge_into
+from tablewright.streaming.event_time import HashtagHours, LateStatuses
+from tablewright.streaming.jobs import declare_status_stream, ingest_statuses, latest_statuses, path_table
+from tablewright.streaming.merge import append_once, merge_into
 from tablewright.streaming.tables import StreamTables
-from tablewright.tables import create_table, detach_table, reattach_table, scan_table, table_spec
+from tablewright.streaming.text import OntimeTextStream, RecordDelayAlerts, numbered_lines, split_lines
+from tablewright.tables import append, create_table, detach_table, reattach_table, scan_table, table_spec
 from tablewright.tables.maintenance import compact
 from tests.helpers import as_multiset
 
@@ -154,30 +157,119 @@ def test_sliced_merge_rewrites_only_touched_slices(spark):
     assert {r.id: r.v for r in scan_table(spark, table).collect()} == want
 
 
-def test_hashtag_hours_match_brute_force(spark):
-    landing = fresh_dir(spark, "landing")
-    rows = sorted(messages(1, 40), key=lambda r: r[2])
-    for k in range(0, len(rows), 12):
-        land(spark, landing, rows[k:k + 12])
-    got = hashtag_hour_counts(spark, landing, max_files_per_batch=1).collect()
+def tag_hours(rows):
+    """Distinct messages per hour of creation and tag."""
     seen = {}
     for r in rows:
         for h in (r[6] or {}).get("hashtags") or []:
-            hour = r[1].replace(minute=0, second=0, microsecond=0)
-            seen.setdefault((hour, h["text"]), set()).add(r[0])
-    assert sorted((r.window_start, r.tag, r.messages) for r in got) == sorted(
-        (k[0], k[1], len(v)) for k, v in seen.items())
-    closed = hashtag_hour_counts(spark, landing, closed_only=True).collect()
-    wm = max(r[1] for r in rows if r[6] and r[6]["hashtags"]) - dt.timedelta(hours=12)
-    assert sorted((r.window_start, r.tag, r.messages) for r in closed) == sorted(
-        (k[0], k[1], len(v)) for k, v in seen.items() if k[0] + dt.timedelta(hours=1) <= wm)
+            seen.setdefault((r[1].replace(minute=0, second=0, microsecond=0), h["text"]), set()).add(r[0])
+    return {key: len(ids) for key, ids in seen.items()}
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_hashtag_hours_are_emitted_as_they_close(spark, newest_first):
+    rows = sorted(messages(1, 40), key=lambda r: r[1] if newest_first else r[2], reverse=newest_first)
+    landing, ck, table = fresh_dir(spark, "landing"), fresh_dir(spark, "ck"), f"default.{unique_name('hours')}"
+    for k in range(0, len(rows), 16):
+        land(spark, landing, rows[k:k + 16])
+        hours = HashtagHours(spark, landing, checkpoint=ck, table=table)          # a restart each time
+        hours.run()
+        arrived = rows[:k + 16]
+        closed = max(r[1] for r in arrived) - dt.timedelta(hours=13)
+        got = {(r.window_start, r.tag): r.messages for r in hours.counts().collect()}
+        assert got == {key: n for key, n in tag_hours(arrived).items() if key[0] <= closed}
+    hours.finish()
+    assert {(r.window_start, r.tag): r.messages for r in hours.counts().collect()} == tag_hours(rows)
+
+
+def late_deliveries(rows, hour=dt.timedelta(hours=1)):
+    found = []
+    for r in rows:
+        earlier = [other[1] for other in rows if other[2] < r[2]]
+        if earlier and r[1] < max(earlier) - hour:
+            found.append((r[0], r[2], max(earlier)))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("size", [7, 25, 1000])
+def test_late_statuses_do_not_depend_on_batches(spark, size):
+    rows = messages(1, 60)
+    rows += [(900, T0, rows[30][2], "", None, 0, None), (901, T0, rows[30][2], "", None, 0, None)]     # one instant
+    rows += [(902, rows[40][1] - dt.timedelta(hours=5), rows[40][2], "", None, 0, None)] * 2           # an exact repeat
+    rows.sort(key=lambda r: r[2])
+    landing, ck = fresh_dir(spark, "landing"), fresh_dir(spark, "ck")
+    tables = {"late_table": f"default.{unique_name('late')}", "on_time_table": f"default.{unique_name('on_time')}"}
+    for k in range(0, len(rows), size):
+        land(spark, landing, rows[k:k + size])
+        statuses = LateStatuses(spark, landing, checkpoint=ck, **tables)
+        statuses.run()
+    late = statuses.late().collect()
+    assert sorted((r.id, r.received_at, r.newest_before) for r in late) == late_deliveries(rows) and late
+    assert sorted(r.id for r in [*late, *statuses.on_time().collect()]) == sorted(r[0] for r in rows)
+
+
+def test_a_replayed_batch_is_appended_once(spark, monkeypatch):
+    table = f"default.{unique_name('once')}"
+    create_table(spark, table, "id bigint", options={"COLUMN_MAX_DELTA_ROWS": "100"})
+    assert append_once(spark, table, spark.range(5), 0, {"last": 4}, stream="s")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(merge, "point_slice", lambda *args: 1 // 0)                 # dies after the batch counted
+        append_once(spark, table, spark.range(5, 8), 1, {"last": 7}, stream="s")
+    assert not append_once(spark, table, spark.range(5, 8), 1, {"last": 99}, stream="s")
+    append(spark, spark.range(8, 10), table)
+    assert sorted(r.id for r in scan_table(spark, table).collect()) == list(range(10))
+    assert table_spec(spark, table).notes == {"last": 7}
+
+
+def test_lines_are_numbered_across_splits(spark):
+    rng, landing = random.Random(1), fresh_dir(spark, "landing")
+    texts = {"a": "".join(rng.choice(["x\r\n", "\n", "ab,c\n", "long " * 9 + "\n"]) for _ in range(3000)) + "no end",
+             "b": "", "c": "\n\n", "d": "one line"}
+    for name, text in texts.items():
+        fs.write_text(spark, f"{landing}/source_file={name}/part.txt", text)
+    with_splits = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
+    before = {key: spark.conf.get(key) for key in with_splits}
+    for key, value in with_splits.items():
+        spark.conf.set(key, value)
+    try:
+        lines = split_lines(spark.read.schema("value string, source_file string").option("lineSep", "\n").text(landing))
+        assert lines.select("path", "start").distinct().count() > 10
+        got = {(r.source_file, r.line_no): r.line for r in numbered_lines(lines).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    want = {}
+    for name, text in texts.items():
+        pieces = text.split("\n")
+        want |= {(name, i + 1): piece for i, piece in enumerate(pieces[:-1] if pieces[-1] == "" else pieces)}
+    assert got == want
+
+
+def test_record_delay_alerts_survive_a_restart(spark, sf_small):
+    lines = spark.read.parquet(f"{sf_small}/flight_lines.parquet").where("source_file IS NOT NULL")
+    stored = spark.read.parquet(f"{sf_small}/flight_ontime.parquet")
+    landing, ck, table = fresh_dir(spark, "landing"), fresh_dir(spark, "ck"), f"default.{unique_name('alerts')}"
+    for wave in range(2):
+        (lines.where(F.pmod(F.hash("source_file"), F.lit(2)) == wave).repartition("source_file")
+         .sortWithinPartitions("source_file", "line_no").select("source_file", "line")
+         .write.mode("append").partitionBy("source_file").text(landing))
+        watch = RecordDelayAlerts(spark, landing, stored, table=table, checkpoint=ck)
+        watch.run()
+    watch.run()
+    record = {}
+    for r in stored.where("arr_delay IS NOT NULL").collect():
+        record[r.origin, r.dest] = max(r.arr_delay, record.get((r.origin, r.dest), r.arr_delay))
+    want = sorted((r.source_file, r.line_no, r.arr_delay, record[r.origin, r.dest])
+                  for r in ontime_rows(parse_ontime_lines(lines)).collect()
+                  if r.arr_delay is not None and r.arr_delay > record.get((r.origin, r.dest), r.arr_delay))
+    assert want == sorted((r.source_file, r.line_no, r.arr_delay, r.record_delay) for r in watch.alerts().collect())
 
 
 def test_landed_text_stream_equals_batch_load(spark, sf_small):
     lines = spark.read.parquet(f"{sf_small}/flight_lines.parquet")
     files = sorted(r[0] for r in lines.select("source_file").distinct().collect())
     landing = fresh_dir(spark, "landing")
-    stream = OntimeTextStream(spark, landing, fresh_dir(spark, "out"), fresh_dir(spark, "ck"))
+    stream = OntimeTextStream(spark, landing, checkpoint=fresh_dir(spark, "ck"))
 
     def land_files(names):
         (lines.filter(F.col("source_file").isin(names)).repartition("source_file")
@@ -215,22 +307,6 @@ def test_python_converter_on_a_stream(spark):
     assert as_multiset(got.collect()) == as_multiset(want)
 
 
-def test_hashtag_counts_survive_a_restart(spark):
-    landing, out, ck = fresh_dir(spark, "landing"), fresh_dir(spark, "out"), fresh_dir(spark, "ck")
-    rows = sorted(messages(1, 40), key=lambda r: r[2])
-    half = len(rows) // 2
-    land(spark, landing, rows[:half])
-    hashtag_hour_counts(spark, landing, out_dir=out, checkpoint=ck).collect()
-    land(spark, landing, rows[half:])
-    got = hashtag_hour_counts(spark, landing, out_dir=out, checkpoint=ck).collect()
-    seen = {}
-    for r in rows:
-        for h in (r[6] or {}).get("hashtags") or []:
-            seen.setdefault((r[1].replace(minute=0, second=0, microsecond=0), h["text"]), set()).add(r[0])
-    assert sorted((r.window_start, r.tag, r.messages) for r in got) == sorted(
-        (k[0], k[1], len(v)) for k, v in seen.items())
-
-
 def test_latest_versions_continue_after_a_restart(spark):
     landing, ck = fresh_dir(spark, "landing"), fresh_dir(spark, "ck")
     table = f"default.{unique_name('latest_restart')}"
@@ -279,15 +355,3 @@ def test_stream_tables_as_a_context(spark):
         assert streams.running(name)
     assert not streams.running(name)
     assert not spark.catalog.tableExists(name)
-
-
-def test_hashtag_counts_hold_deliveries_of_any_lateness(spark):
-    landing = fresh_dir(spark, "landing")
-    rows = sorted(messages(1, 40), key=lambda r: r[1], reverse=True)       # the newest messages arrive first
-    assert rows[0][1] - rows[-1][1] > dt.timedelta(hours=13)
-    for k in range(0, len(rows), 12):
-        land(spark, landing, rows[k:k + 12])
-    got = hashtag_hour_counts(spark, landing, max_files_per_batch=1).collect()
-    tagged = {(r[0], r[1].replace(minute=0, second=0, microsecond=0), h["text"])
-              for r in rows for h in (r[6] or {}).get("hashtags") or []}
-    assert sum(r.messages for r in got) == len(tagged)
