@@ -20,10 +20,16 @@ LEAST_SIMILAR_PERCENT = 80    # from which documents count as near copies
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that the toxicity score does not reject."""
+    """Keep the documents below the toxicity model's own cut.
+
+    Empty and null texts are scored as texts without words; without labels
+    every document stays.
+    """
     model = toxicity.fit_toxicity(docs, table(spark, tables_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, model, keep=docs.columns)
-    return scored.where("predicted = 0").select(docs.columns)
+    names = ["doc_id", *(name for name in docs.columns if name != "doc_id")]
+    places = [f"c{i}" for i in range(len(names))]              # the documents may have a column named score
+    scored = toxicity.score_toxicity(docs, model, keep=names).toDF(*places, "score", "predicted")
+    return scored.where(F.col("score") < model.cut).select(*places).toDF(*names).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

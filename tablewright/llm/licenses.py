@@ -16,6 +16,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.session import shared_root
+
 LEAST_DICE = 0.8
 
 # Usual licence notices, the grant of the MIT license, and whole licence texts.
@@ -55,11 +57,14 @@ def bigrams(words: Column) -> Column:
                       lambda a, b: F.concat_ws(" ", a, b))
 
 
-def window_sizes(size: int, least: float) -> list[int]:
-    """Numbers of bigrams that a passage similar to a template of ``size`` may have; nine of them for long ones."""
+def window_sizes(size: int, least: float) -> tuple[list[int], int]:
+    """Numbers of bigrams that a passage similar to a template of ``size`` may have, and the step between them.
+
+    Of more than 16 only every few are listed, the largest among them.
+    """
     low, high = math.ceil(size * least / (2 - least) - 1e-9), math.floor(size * (2 - least) / least + 1e-9)
-    steps = range(low, high + 1)
-    return list(steps) if len(steps) <= 16 else sorted({size, *(low + (high - low) * i // 7 for i in range(8))})
+    step = 1 if high - low < 16 else -(-(high - low) // 7)
+    return sorted({low, *([size] if low <= size <= high else []), *range(high, low, -step)}), step
 
 
 def telling_words(grams: list[str], least: float, usual: Counter[str]) -> list[str]:
@@ -84,6 +89,50 @@ def _apart(matches: Column) -> Column:
     ).otherwise(F.concat(taken, F.array(match))))
 
 
+def _windows(enough: DataFrame) -> DataFrame:
+    """Bigrams that the windows of each of the ``widths`` share with a template, wherever that number changes."""
+    # A bigram counts in the windows that hold it and fewer than ``most`` earlier uses of it.
+    before = F.expr("""transform(places, (place, i) -> struct(
+        greatest(place - width, if(i >= most, places[i - most], -width - 1)) + 1 AS first, place + 1 AS last))""")
+    weight = F.lit(1) + F.when(F.col("is_version"), _VERSION).otherwise(0)
+    window = ["key", "row", "license", "size", "versioned", "step", "width"]
+    spans = (enough.withColumn("width", F.explode("widths")).withColumn("span", F.explode(before))
+             .select(*window, F.explode(F.array(
+                 F.struct(F.col("span.first").alias("start"), weight.cast("long").alias("change")),
+                 F.struct(F.col("span.last").alias("start"), (-weight).cast("long").alias("change")))).alias("e"))
+             .groupBy(*window, "e.start").agg(F.sum("e.change").alias("change")))
+    held = F.sum("change").over(Window.partitionBy("row", "license", "width").orderBy("start"))
+    return (spans.withColumn("held", held).where(~F.col("versioned") | (F.col("held") >= _VERSION))
+            .withColumn("shared", F.col("held") % _VERSION)
+            .withColumn("dice", 2.0 * F.col("shared") / (F.col("size") + F.col("width"))))
+
+
+def _similar(enough: DataFrame, least: float) -> DataFrame:
+    """Windows of any width whose Dice coefficient is ``least`` or more, for every text and template that have one.
+
+    A window shares no more than a wider one around it.  So where no listed width
+    is similar enough, the widths below one are tried only if its shared bigrams
+    would be enough for the narrowest of them: first a few, then every one.
+    """
+    found = []
+    for last in (False, False, True):
+        windows = _windows(enough)
+        if not last:
+            windows = windows.checkpoint()                     # few rows: of likely texts and listed widths
+        found.append(windows.where(F.col("dice") >= least))
+        if last:
+            break
+        narrowest = F.col("size") + F.col("width") - F.col("step") + 1
+        near = (windows.where(2.0 * F.col("shared") / narrowest >= least).select("row", "license", "width", "step")
+                .distinct().join(found[-1].select("row", "license").distinct(), ["row", "license"], "left_anti"))
+        finer = F.lit(1) if len(found) == 2 else F.ceil(F.sqrt("step")).cast("int")
+        widths = F.sequence(F.col("width"), F.col("width") - F.col("step") + 1, -finer)
+        near = (near.where("step > 1").select("row", "license", F.explode(widths).alias("width"), finer.alias("step"))
+                .groupBy("row", "license", "step").agg(F.collect_set("width").alias("widths")))
+        enough = enough.drop("widths", "step").join(near, ["row", "license"])
+    return reduce(DataFrame.unionByName, found)
+
+
 def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = LEAST_DICE,
                   key: str = "doc_id", text: str = "text") -> DataFrame:
     """Find licence notices and licence texts anywhere in a text.
@@ -104,13 +153,13 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least:
     rows, likely = [], {}
     for name, grams in known.items():
         version = next((gram for gram in grams if gram.split(" ")[0] in _NUMBERED and gram.split(" ")[1].isdigit()), None)
-        rows += [(name, gram, count, len(grams), version is not None, gram == version, window_sizes(len(grams), least))
+        rows += [(name, gram, count, len(grams), version is not None, gram == version, *window_sizes(len(grams), least))
                  for gram, count in Counter(grams).items()]
-        shortest = 2 * window_sizes(len(grams), least)[0]             # a bigram adds a letter and a gap at least
+        shortest = 2 * window_sizes(len(grams), least)[0][0]             # a bigram adds a letter and a gap at least
         for word in telling_words(grams, least, usual):
             likely[word] = min(shortest, likely.get(word, shortest))
     table = spark.createDataFrame(rows, (
-        "license string, gram string, most int, size int, versioned boolean, is_version boolean, widths array<int>"))
+        "license string, gram string, most int, size int, versioned boolean, is_version boolean, widths array<int>, step int"))
 
     lower = docs.select(docs[key].alias("key"), F.monotonically_increasing_id().alias("row"),
                         F.lower(docs[text].cast("string")).alias("text"))
@@ -119,26 +168,15 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least:
              .select("key", "row", normal_words(F.col("text")).alias("words")))
     found = (words.select("key", "row", F.posexplode(bigrams(F.col("words"))).alias("place", "gram"))
              .join(F.broadcast(table), "gram")
-             .groupBy("key", "row", "license", "gram", "most", "size", "versioned", "is_version", "widths")
+             .groupBy("key", "row", "license", "gram", "most", "size", "versioned", "is_version", "widths", "step")
              .agg(F.sort_array(F.collect_list("place")).alias("places")))
     template = Window.partitionBy("row", "license")
     enough = (found.withColumn("shared", F.sum(F.least(F.size("places"), F.col("most"))).over(template))
               .withColumn("has_version", F.max("is_version").over(template) | ~F.col("versioned"))
               .where(F.col("has_version") & (F.col("shared") >= least / (2 - least) * F.col("size") - 1e-9)))
 
-    # A bigram counts in the windows that hold it and fewer than ``most`` earlier uses of it.
-    before = F.expr("""transform(places, (place, i) -> struct(
-        greatest(place - width, if(i >= most, places[i - most], -width - 1)) + 1 AS first, place + 1 AS last))""")
-    weight = F.lit(1) + F.when(F.col("is_version"), _VERSION).otherwise(0)
-    spans = (enough.withColumn("width", F.explode("widths")).withColumn("span", F.explode(before))
-             .select("key", "row", "license", "size", "versioned", "width", F.explode(F.array(
-                 F.struct(F.col("span.first").alias("start"), weight.cast("long").alias("change")),
-                 F.struct(F.col("span.last").alias("start"), (-weight).cast("long").alias("change")))).alias("e"))
-             .groupBy("key", "row", "license", "size", "versioned", "width", "e.start").agg(F.sum("e.change").alias("change")))
-    held = F.sum("change").over(Window.partitionBy("row", "license", "width").orderBy("start"))
-    dice = 2.0 * F.col("shared") / (F.col("size") + F.col("width"))
-    matches = (spans.withColumn("held", held).withColumn("shared", F.col("held") % _VERSION).withColumn("dice", dice)
-               .where((F.col("dice") >= least) & (~F.col("versioned") | (F.col("held") >= _VERSION)))
+    shared_root(spark)                                            # makes sure a checkpoint folder is set
+    matches = (_similar(enough.checkpoint(), least)
                .groupBy("key", "row", "license", "start")
                .agg(F.max(F.struct("shared", "dice", "width")).alias("best"))
                .groupBy("key", "row").agg(F.sort_array(F.collect_list(F.struct(

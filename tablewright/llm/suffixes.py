@@ -55,7 +55,7 @@ def suffix_array(first_keys: np.ndarray, first_depth: int = 1, enough: int | Non
     suffix's rank (the slot where its group starts), and the ranks at every
     depth on the way, for measuring common prefixes.
     """
-    order = np.argsort(first_keys, kind="stable")
+    order = np.argsort(first_keys)
     starts = group_starts(first_keys[order])
     rank = np.empty(len(order), np.int64)
     rank[order] = starts

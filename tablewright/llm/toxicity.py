@@ -12,21 +12,23 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SAMPLE_ROWS = 12_000          # most labelled texts that a fit reads, each whole
+SAMPLE_ROWS = 12_000          # most labelled texts that a fit reads, each whole,
+SAMPLE_BYTES = 32 << 20       # and most bytes of text; the driver holds them
 DICTIONARY_BYTES = 8192
 WINDOW_WORDS = 8
 LEVEL = 6
 THRESHOLD = 0.3               # score from which a document counts as toxic
-TIMES_USUAL = 8               # how much more frequent a typical piece of toxic text is there
+MOST_CLEAN_LOST = 0.05        # share of ordinary texts beyond a model's own cut
+TIMES_USUAL = 12              # how much more frequent a typical piece of toxic text is there
 _PIECE_BYTES = range(3, 41)
 _GAP = bytes(_PIECE_BYTES.stop)                  # between texts, so that no piece runs over their ends
 _IN_WORD = np.array([code >= 128 or chr(code).isalnum() for code in range(256)])
@@ -42,6 +44,7 @@ class ToxicityModel:
     centre: np.ndarray
     scale: np.ndarray
     weights: np.ndarray        # the first is the constant
+    cut: float = THRESHOLD     # score from which a filter rejects texts, losing few ordinary ones
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         sums = self.weights[0] + (features - self.centre) / self.scale @ self.weights[1:]
@@ -169,7 +172,9 @@ def fit_from_texts(texts: list[str], labels: list[int]) -> ToxicityModel:
     pair = [_compressor(content or b"\0" * 8) for content in contents]
     features = np.array([features_of(text, *pair) for text in held])
     truth = np.r_[np.ones(len(toxic[1::2])), np.zeros(len(ordinary[1::2]))]
-    return ToxicityModel(*contents, *_calibrated(features, truth))
+    model = ToxicityModel(*contents, *_calibrated(features, truth))
+    usual = model.scores(features[truth == 0])
+    return replace(model, cut=float(np.quantile(usual, 1 - MOST_CLEAN_LOST)) + 1e-9) if len(usual) else model
 
 
 def held_out(key: Column) -> Column:
@@ -179,10 +184,11 @@ def held_out(key: Column) -> Column:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                  label: str = "toxic") -> ToxicityModel:
-    """Fit on at most ``SAMPLE_ROWS`` labelled documents outside the held-out quarter.
+    """Fit on labelled documents outside the held-out quarter: ``SAMPLE_ROWS`` and ``SAMPLE_BYTES`` at most.
 
     The sample follows a hash of the key, so it is the same again and spread
-    over the table.  Rows without a key, label or text are left out.  Without
+    over the table.  Rows without a key, label or text are left out; of repeated
+    keys the highest label and the first text in sort order count.  Without
     labelled texts every score is 0.
     """
     known = labels.select(labels[key].alias("key"), labels[label].cast("int").alias("label"))
@@ -191,7 +197,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
               .orderBy(F.xxhash64("key"), "key").limit(SAMPLE_ROWS))
     rows = (docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
             .join(F.broadcast(chosen), "key").where("text IS NOT NULL")
-            .dropDuplicates(["key"]).collect())           # at most SAMPLE_ROWS texts
+            .groupBy("key", "label").agg(F.min("text").alias("text"))
+            .withColumn("upto", F.sum(F.octet_length("text")).over(Window.orderBy(F.xxhash64("key"), "key")))
+            .where(F.col("upto") <= SAMPLE_BYTES).select("key", "label", "text").collect())
     rows.sort(key=lambda row: (zlib.crc32(str(row["key"]).encode()), str(row["key"])))
     return fit_from_texts([row["text"] for row in rows], [row["label"] for row in rows])
 

@@ -160,6 +160,40 @@ def test_license_notices_inside_lines_and_whole_texts(spark):
                    (6, "GPL-2.0 (text)", 1), (7, "MIT", 3)}
 
 
+def dice_of(words: list[str], grams: Counter, least: float) -> float:
+    """The best Dice coefficient of any window of words, by trying them all."""
+    pairs, size, best = list(zip(words, words[1:])), sum(grams.values()), 0.0
+    for start in range(len(pairs)):
+        held, shared = Counter(), 0
+        for end in range(start, min(len(pairs), start + int(size * (2 - least) / least) + 1)):
+            held[pairs[end]] += 1
+            shared += held[pairs[end]] <= grams[pairs[end]]
+            best = max(best, 2 * shared / (size + end - start + 1))
+    return best
+
+
+def test_license_windows_of_every_width(spark):
+    rng = random.Random(8)
+    template = [rng.choice(["grant", "terms", "copy", "notice", "holder", "liable", "work"]) + str(rng.randrange(30)) for _ in range(150)]
+    grams, rows = Counter(zip(template, template[1:])), []
+    for i in range(150):                                         # words dropped, and others put in, around the limit
+        words = [word for word in template if rng.random() > 0.04 * (i % 5)]
+        for _ in range(rng.randrange(60)):
+            words.insert(rng.randrange(len(words)), f"filler{rng.randrange(9)}")
+        rows.append((i, " ".join(["before"] * (i % 7) + words + ["after"] * (i % 11))))
+    got = {row["doc_id"]: row["dice"] for row in licenses.scan_licenses(
+        spark.createDataFrame(rows, "doc_id long, text string"), {"made up": " ".join(template)}).collect()}
+    best = {i: dice_of(text.split(), grams, 0.8) for i, text in rows}
+    assert set(got) == {i for i, dice in best.items() if dice >= 0.8} and 20 < len(got) < 130
+    assert any(best[i] < 0.81 for i in got) and all(0.8 <= dice <= best[i] + 1e-9 for i, dice in got.items())
+
+
+def test_texts_shorter_than_a_repeated_passage(spark):
+    short = spark.createDataFrame([(1, "short"), (2, "short"), (3, None), (4, "")], "doc_id long, text string")
+    got = {row["doc_id"]: (row["n_bytes"], row["n_removed"], row["kept_text"]) for row in passages.remove_repeats(short).collect()}
+    assert got == {1: (5, 0, "short"), 2: (5, 0, "short"), 3: (0, 0, ""), 4: (0, 0, "")}
+
+
 @pytest.mark.parametrize("operation", [
     repetition.judge_repetition, near_duplicates.find_near_duplicates, passages.remove_repeats,
     mixing.mix_sources, licenses.scan_licenses])
