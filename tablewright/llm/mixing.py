@@ -111,7 +111,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     targets = stored(source_targets(totals, weights, most).withColumn("whole", whole).withColumn("rest", rest), "targets")
     below = _thresholds(sized, targets.select("source", "rest")).withColumnRenamed("source", "s")
     limits = stored(targets.join(below, F.col("source").eqNullSafe(F.col("s"))).drop("s"), "limits")
-    copies = F.col("t.whole") + F.when(F.col("d.hash") < F.col("t.below"), 1).otherwise(0)
+    # A full source has nothing left to add, but its documents without words always fit.
+    copies = F.least(F.col("t.whole") + F.when(F.col("d.hash") < F.col("t.below"), 1).otherwise(0), F.lit(most))
     return (sized.alias("d").join(limits.alias("t"), F.expr("d.source <=> t.source"))
             .select(F.col("d.key").alias(key), F.col("d.source").alias("source"), "d.size", "t.source_size",
                     "t.target", copies.cast("int").alias("copies"),

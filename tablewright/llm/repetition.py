@@ -34,7 +34,7 @@ class Limits:
     min_words: int = 20
     repeat_words: int = 8              # shortest repeat that counts, in words
     max_base_percent: int = 30         # repeated words, as a first coarse rule
-    max_covered: float = 0.3           # repeated words, as the suffix-array rule
+    max_covered: float = 0.25          # repeated words, as the stricter suffix-array rule
     max_longest: float = 0.1           # words of the longest repeat, as a share of the document
     long_repeat: int = 50              # shorter repeats never count as too long
 

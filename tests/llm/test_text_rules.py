@@ -55,6 +55,36 @@ def test_suffix_array_sorts_all_suffixes():
     assert common_prefix(levels, np.array([0]), np.array([15])).tolist() == [6]
 
 
+def longest_repeat(words: list[str]) -> int:
+    """The most words that occur twice in a row of the same order, or 0 below eight."""
+    best = 0
+    for size in range(8, len(words)):
+        found = Counter(tuple(words[i:i + size]) for i in range(len(words) - size + 1))
+        if max(found.values()) < 2:
+            break
+        best = size
+    return best
+
+
+def test_repetition_verdict(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(80):                                              # one passage twice, in texts of many lengths
+        passage = [f"p{rng.randrange(10**6)}" for _ in range(rng.choice([7, 8, 12, 49, 50, 51, 70]))]
+        rest = [f"r{rng.randrange(10**6)}" for _ in range(rng.choice([10, 60, 300, 480, 700]))]
+        rows.append((i, " ".join([*passage, *rest, *passage])))
+    got = {row["doc_id"]: row for row in repetition.judge_repetition(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    reasons = Counter()
+    for i, text in rows:
+        words = text.split()
+        longest, covered = longest_repeat(words), repeated(words, 8) / len(words)
+        assert got[i]["longest_repeat"] == longest
+        too_long, too_much = longest > 50 and longest > 0.1 * len(words), covered > 0.25
+        assert got[i]["kept"] == (not got[i]["base_failed"] and not too_long and not too_much)
+        reasons[got[i]["base_failed"], too_much, too_long] += 1
+    assert {(False, False, False), (False, True, False), (False, False, True), (True, True, True)} <= set(reasons)
+
+
 def test_repetition_counts(docs):
     got = {row["doc_id"]: row for row in repetition.judge_repetition(docs).collect()}
     for i, text in enumerate(texts()):
@@ -128,7 +158,14 @@ def test_mix_reaches_targets(docs):
         rows = [row for row in got if row["source"] == source]
         assert rows[0]["source_size"] == sum(row["size"] for row in rows)
         assert abs(sum(row["taken"] for row in rows) - rows[0]["target"]) <= max(row["size"] for row in rows) / 2 + 1
-        assert all(row["taken"] <= 3 * row["size"] for row in rows)
+        assert all(row["taken"] <= 3 * row["size"] and 0 <= row["copies"] <= 3 for row in rows)
+
+
+def test_documents_without_words_stay_within_the_most_repeats(spark):
+    rows = [(i, "" if i % 2 else "a few words", "small" if i < 40 else "large") for i in range(2000)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 50)).collect()
+    assert {row["copies"] for row in got if row["source"] == "small"} == {3}
+    assert all(row["copies"] <= 3 for row in got)
 
 
 def test_full_sources_pass_their_excess_on(spark):
