@@ -10,9 +10,13 @@ from tablewright.functions.columns import char_pad, delay_slot, int_to_text, tex
 from tablewright.operators.aggregate import count_matching, count_rows, delay_histogram, sampled_share
 from tablewright.operators.select import lookup_by_key, project_columns, semi_join
 from tablewright.plans.common import fresh_table, job_store, read_input, spread, store_table
-from tablewright.session import unique_name
-from tablewright.sources.airline import ONTIME_DDL, ontime_quarantine, ontime_rows, parse_ontime_lines
+from tablewright.session import fresh_dir, unique_name
+from tablewright.sources.airline import (
+    ONTIME_DDL, ONTIME_FIELDS, ONTIME_TEXT_LAYOUT, ontime_quarantine, ontime_rows, parse_ontime_lines,
+)
+from tablewright.sources.delimited import accepted_rows
 from tablewright.sources.files import read_parquet
+from tablewright.streaming.merge import replace_groups
 from tablewright.tables import append, create_table_ddl, scan_table
 from tablewright.tables.catalog import create_table, scan_splits
 from tablewright.tables.maintenance import bucket_stats
@@ -88,6 +92,31 @@ def load_ontime_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_table(spark, table)
 
 
+def refile_days(spark: SparkSession, table: str, parsed: DataFrame, quarantine: str) -> None:
+    """Load refiled lines over a table of flights: each station day delivered replaces what is stored for it.
+
+    A station day is one carrier at one origin on one date; spaces after the
+    carrier do not count.  Rejected lines go to the quarantine table with their
+    reason and replace nothing.  The table turns to its new files in one step, so
+    readers see it before or after the load, and a load that fails leaves it as it
+    was.  The lines are judged once and kept as files while both tables take them.
+    Every load rewrites the table, so collect refiled days into one delivery.
+    """
+    judged = fresh_dir(spark, "judged_lines")
+    parsed.write.partitionBy("status").parquet(judged)
+    outcome = spark.read.schema(parsed.schema).parquet(judged)
+    station_day = [F.col("year_i"), F.col("month_i"), F.col("day_of_month"), F.rtrim("unique_carrier"), F.col("origin")]
+    replace_groups(spark, table, accepted_rows(outcome, (), ONTIME_TEXT_LAYOUT), 0, station_day, stream=judged)
+    append(spark, ontime_quarantine(outcome), quarantine, create=True, kind="row")
+
+
+def load_refiled_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the flights, load the landed lines over them as refiled station days, and scan the table."""
+    table = store_table(spark, flights(spark, tables_dir), fresh_table("flights_refiled"))
+    refile_days(spark, table, _parsed_lines(spark, tables_dir), fresh_table("flights_refiled_quarantine"))
+    return scan_table(spark, table)
+
+
 def ontime_text_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed airline lines the text load rejects, with the reason."""
     return ontime_quarantine(_parsed_lines(spark, tables_dir))
@@ -358,3 +387,14 @@ loads AS (
   FROM loads l JOIN months m ON m.k = l.k + 1)
 SELECT year_i, month_i, n AS appended_rows, pending AS pending_rows, pending > 1000 AS compacted FROM loads
 """
+
+# The stored flights after the accepted lines have replaced their station days.
+REFILED_DAYS_SQL = f"""
+WITH delivered AS (SELECT {', '.join(name for name, _ in ONTIME_FIELDS)} FROM ({ONTIME_TEXT_LOAD_SQL}))
+SELECT * FROM flight_ontime f WHERE NOT EXISTS (
+  SELECT 1 FROM delivered d
+  WHERE (d.year_i, d.month_i, d.day_of_month) = (f.year_i, f.month_i, f.day_of_month)
+    AND rtrim(d.unique_carrier, ' ') IS NOT DISTINCT FROM rtrim(f.unique_carrier, ' ')
+    AND d.origin IS NOT DISTINCT FROM f.origin)
+UNION ALL SELECT * FROM delivered
+"""

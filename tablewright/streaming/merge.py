@@ -1,4 +1,4 @@
-"""Micro-batches into tables, each exactly once: merged by key, or appended.
+"""Batches into tables, each exactly once: merged by key, in place of whole groups, or appended.
 
 Two table layouts are supported:
 
@@ -20,9 +20,9 @@ table counts its batches for itself.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.tables.catalog import point_slice, save_spec, switch_version, table_slices, table_spec
@@ -30,6 +30,9 @@ from tablewright.tables.loads import switching
 from tablewright.tables.spec import SLICE_COLUMN, TableSpec
 from tablewright.tables.writes import slice_id, write_version
 
+# Makes the new rows of a table from its stored rows, a batch and the columns to keep.
+Rule = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def pick_one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the one with the largest ``order`` values (ties: any one).
@@ -55,6 +58,15 @@ def combine(current: DataFrame, batch: DataFrame, cols: Sequence[str], keys: Seq
     return pick_one_per_key(both, keys, ranking).select(*cols)
 
 
+def without_groups(current: DataFrame, batch: DataFrame, cols: Sequence[str], keys: Sequence[Column]) -> DataFrame:
+    """The batch, and the stored rows of the groups that it does not hold; NULL equals NULL in ``keys``."""
+    names = [f"__key{i}" for i in range(len(keys))]
+    keyed = current.select(*cols, *[k.alias(n) for k, n in zip(keys, names)]).alias("stored")
+    groups = batch.select(*[k.alias(n) for k, n in zip(keys, names)]).distinct().alias("groups")
+    same = [F.col(f"stored.{n}").eqNullSafe(F.col(f"groups.{n}")) for n in names]
+    return keyed.join(groups, same, "left_anti").select(*cols).unionByName(batch.select(*cols))
+
+
 def running_stream(spark: SparkSession) -> str:
     """The id of the stream whose batch is being handled; it outlives restarts from the checkpoint."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
@@ -69,6 +81,28 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, batch_id: int,
     ``order`` the batch's row always wins.  ``stream`` names whose batches are
     counted (default: the running stream).
     """
+    def one_per_key(current: DataFrame, batch: DataFrame, cols: Sequence[str]) -> DataFrame:
+        # Rows of one key share their slice, so the slice may be one of the keys.
+        return combine(current, batch, cols, [*keys, *({SLICE_COLUMN} & set(cols))], order)
+
+    return _rewrite(spark, table, batch, batch_id, one_per_key, stream)
+
+
+def replace_groups(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, keys: Sequence[Column],
+                   stream: str | None = None) -> bool:
+    """Put the batch in place of all stored rows of the groups that it holds.
+
+    A group is made of the rows that are equal in ``keys``, expressions over the
+    table's columns in which NULL equals NULL.  Groups that the batch does not hold
+    keep their rows, and repeated rows stay repeated.  In a sliced table the keys
+    must include the slice columns.  Returns False when the batch was taken before.
+    """
+    return _rewrite(spark, table, batch, batch_id,
+                    lambda current, batch, cols: without_groups(current, batch, cols, keys), stream)
+
+
+def _rewrite(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, rule: Rule, stream: str | None) -> bool:
+    """Store what ``rule`` makes of the stored rows and the batch, once per batch."""
     spec = table_spec(spark, table)
     stream = running_stream(spark) if stream is None else stream
     if batch_id <= spec.last_batches.get(stream, -1):
@@ -78,10 +112,10 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, batch_id: int,
     with switching(spark, spec):                # a merge replaces what it has read, so nobody else may write
         spec = table_spec(spark, table)
         if spec.slices:
-            return _merge_slices(spark, spec, batch, batch_id, keys, order, stream)
+            return _rewrite_slices(spark, spec, batch, batch_id, rule, stream)
         current = spark.table(spec.quoted)
         folder = spec.new_folder()
-        write_version(spark, spec, combine(current, batch, current.columns, keys, order), f"{spec.root}/data/{folder}")
+        write_version(spark, spec, rule(current, batch, current.columns), f"{spec.root}/data/{folder}")
         spec.last_batches[stream] = batch_id
         switch_version(spark, spec, folder)
     return True
@@ -117,8 +151,8 @@ def append_once(spark: SparkSession, table: str, batch: DataFrame, batch_id: int
     return True
 
 
-def _merge_slices(spark: SparkSession, spec: TableSpec, batch: DataFrame, batch_id: int,
-                  keys: Sequence[str], order: Sequence[str], stream: str) -> bool:
+def _rewrite_slices(spark: SparkSession, spec: TableSpec, batch: DataFrame, batch_id: int, rule: Rule,
+                    stream: str) -> bool:
     stored = spark.table(spec.quoted)
     visible = [c for c in stored.columns if c != SLICE_COLUMN]
     batch = batch.select(*visible).withColumn(SLICE_COLUMN, slice_id(spec))
@@ -128,8 +162,7 @@ def _merge_slices(spark: SparkSession, spec: TableSpec, batch: DataFrame, batch_
         return False
     current = stored.filter(F.col(SLICE_COLUMN).isin(touched))
     # Keys meet by hash, over as many tasks as any shuffle; a large slice is then written by several.
-    merged = (combine(current, batch, [*visible, SLICE_COLUMN], [*keys, SLICE_COLUMN], order)
-              .hint("rebalance", SLICE_COLUMN))
+    merged = rule(current, batch, [*visible, SLICE_COLUMN]).hint("rebalance", SLICE_COLUMN)
     # The touched slices are written afresh beside the table and the table's
     # partitions are pointed at them; earlier files stay for running readers.
     out = f"{spec.root}/slices/b{batch_id:09d}-{uuid.uuid4().hex[:8]}"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablewright.plans import airline, keyed, messages, order_csv, orders, partsupp
+from tablewright.plans import airline, keyed, messages, order_csv, order_reviews, orders, partsupp, punctuality
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -18,6 +18,10 @@ CASES = [
     (airline.monthly_loads, airline.MONTHLY_LOADS_SQL),
     (airline.load_ontime_text, airline.ONTIME_TEXT_LOAD_SQL),
     (airline.ontime_text_rejects, airline.ONTIME_TEXT_REJECTS_SQL),
+    (airline.load_refiled_days, airline.REFILED_DAYS_SQL),
+    (punctuality.missed_connections, punctuality.MISSED_CONNECTIONS_SQL),
+    (order_reviews.execution_quality, order_reviews.EXECUTION_QUALITY_SQL),
+    (order_reviews.order_families, order_reviews.ORDER_FAMILIES_SQL),
     (airline.routes, airline.ROUTES_SQL),
     (airline.flights_of_diverted_aircraft, airline.DIVERTED_AIRCRAFT_SQL),
     (airline.flight_count, airline.FLIGHT_COUNT_SQL),
