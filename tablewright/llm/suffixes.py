@@ -55,7 +55,12 @@ def suffix_array(first_keys: np.ndarray, first_depth: int = 1, enough: int | Non
     suffix's rank (the slot where its group starts), and the ranks at every
     depth on the way, for measuring common prefixes.
     """
-    order = np.argsort(first_keys, kind="stable")            # ties in text order keep later prefix walks short
+    if 0 < len(first_keys) <= LONGEST and first_keys.min() >= 0 and first_keys.max() >> (63 - _FIELD) == 0:
+        packed = (first_keys.astype(np.int64) << _FIELD) | np.arange(len(first_keys))      # key and place in one word
+        packed.sort()
+        order = packed & ((1 << _FIELD) - 1)
+    else:
+        order = np.argsort(first_keys, kind="stable")        # ties in text order keep later prefix walks short
     starts = group_starts(first_keys[order])
     rank = np.empty(len(order), np.int64)
     rank[order] = starts
