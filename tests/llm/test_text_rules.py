@@ -139,6 +139,24 @@ def test_repeated_passages_match_brute_force(docs):
             len(raw), sum(gone), runs, hashlib.sha256(kept).hexdigest())
 
 
+def test_many_shards_cut_the_same_passages(docs, monkeypatch):
+    whole = {tuple(row) for row in passages.remove_repeats(docs).collect()}
+    monkeypatch.setattr(passages, "SHARD_BYTES", 2000)
+    assert {tuple(row) for row in passages.remove_repeats(docs).collect()} == whole
+
+
+def test_only_text_that_may_repeat_is_sorted(monkeypatch):
+    rng = np.random.default_rng(4)
+    text, strings, keys = rng.integers(97, 123, 50 * 100, dtype=np.uint8), np.full(50, 51), np.arange(50)
+    text[4020:4090] = text[310:380]                              # one passage of 70 bytes in stretches 3 and 40
+    text[[309, 380, 4019, 4090]] = [97, 97, 98, 98]
+    sorted_sizes, sort = [], passages.suffix_array
+    monkeypatch.setattr(passages, "suffix_array", lambda keys, *args: sorted_sizes.append(len(keys)) or sort(keys, *args))
+    least = passages.smallest_keys(text, strings, keys).reshape(50, 51)
+    assert sorted_sizes == [200]
+    assert (least[40] == 3).sum() == 21 and (np.delete(least, 40, 0) == np.delete(keys, 40)[:, None]).all()
+
+
 def test_pieces_of_text_merge_to_the_same_keys():
     rng = np.random.default_rng(2)
     passage = rng.integers(97, 123, 80, dtype=np.uint8)
