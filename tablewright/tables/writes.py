@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark import StorageLevel
 from pyspark.sql import Column as SparkColumn
@@ -99,6 +100,29 @@ def distribute(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df
 
 
+@contextmanager
+def one_bucket_a_task(spark: SparkSession) -> Iterator[None]:
+    """Write rows as they come, where each task holds a single bucket.
+
+    Spark otherwise sorts every task by bucket before writing, in memory that
+    grows with the largest bucket.  A task that does meet a second bucket still
+    sorts what is left, so loads at the same time stay right under this setting.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def insert(spark: SparkSession, df: DataFrame, name: str, spec: TableSpec, one_file_per_bucket: bool) -> None:
+    """Insert rows that are laid out for the table."""
+    with one_bucket_a_task(spark) if one_file_per_bucket and spec.bucket_columns else nullcontext():
+        df.write.insertInto(name)
+
+
 def slice_id(spec: TableSpec) -> SparkColumn:
     """The hash slice of a row of a sliced table."""
     return F.pmod(F.hash(*[F.col(_q(k)) for k in spec.slice_columns]), F.lit(spec.slices))
@@ -135,7 +159,7 @@ def append(spark: SparkSession, df: DataFrame, name: str, create: bool = False,
     spec = spec or table_spec(spark, name)
     with loading(spark, spec):
         spec = table_spec(spark, spec.name)            # as it is now that nothing can change it
-        prepare(spark, df, spec).write.insertInto(spec.quoted)
+        insert(spark, prepare(spark, df, spec), spec.quoted, spec, spec.one_file_per_bucket)
     if spec.max_pending_rows and pending_rows(spark, name) > spec.max_pending_rows:
         spec = compact_pending(spark, name)
     return spec
@@ -233,7 +257,7 @@ def write_version(spark: SparkSession, spec: TableSpec, df: DataFrame, location:
             laid_out = aligned.hint("rebalance")
         else:
             laid_out = distribute(aligned, spec)
-        laid_out.write.insertInto(staging)
+        insert(spark, laid_out, staging, spec, one_file_per_bucket or spec.one_file_per_bucket)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
     return location

@@ -15,7 +15,7 @@ from tablewright.tables import (
 )
 from tablewright.tables.maintenance import bucket_stats, compact, stored_files
 from tablewright.tables.spec import Column, parse_options
-from tablewright.tables.writes import append_with_quarantine, split_castable
+from tablewright.tables.writes import append_with_quarantine, one_bucket_a_task, prepare, split_castable
 from tests.helpers import as_multiset
 
 SEEDS = [(1, 2, 3), (7, 8, 9), (9, 2, 3), (4, 2, 3), (5, 6, 7)]
@@ -227,6 +227,19 @@ def test_reattach_from_another_application(spark, scratch):
     assert line and line[0] == f"ROWS {sorted(SEEDS)}", out.stderr[-2000:]
 
 
+def test_tasks_with_one_bucket_write_without_sorting_it(spark, scratch):
+    t, rows = name("unsorted"), spark.range(500).selectExpr("id % 40 AS k", "id AS v")
+    spec = create_table(spark, t, rows.schema, store=scratch, options={
+        "PARTITION_BY": "k", "BUCKETS": "4", "ONE_FILE_PER_BUCKET": "true"})
+    prepare(spark, rows, spec).createOrReplaceTempView("laid_out")
+    with one_bucket_a_task(spark):
+        plan = spark.sql(f"EXPLAIN INSERT INTO {spec.quoted} SELECT * FROM laid_out").first()[0]
+    assert "Exchange" in plan and "Sort" not in plan
+    append(spark, rows, t)
+    assert as_multiset(scan_table(spark, t).collect()) == as_multiset(rows.collect())
+    assert stored_files(spark, t).count() == 4
+
+
 def test_compaction_keeps_rows_and_leaves_one_file_per_bucket(spark, scratch):
     t = name()
     create_table(spark, t, "k INT, v STRING", options={"PARTITION_BY": "k", "BUCKETS": "4"}, store=scratch)
